@@ -65,3 +65,39 @@ def schema_of_columns(columns: list[tuple[str, str]]) -> T.StructType:
     return T.StructType(
         [T.StructField(name, dt.STORED_SPARK_TYPE[dt.parse_dest_type(dest)], True) for name, dest in columns]
     )
+
+
+def flatten_nested(df: DataFrame, sep: str = "_") -> DataFrame:
+    """Make a frame publishable: struct fields become ``parent_child`` columns, and
+    arrays and maps become their JSON text. Other columns are kept as they are."""
+    out = []
+
+    def visit(prefix: str, path: Column, dtype: T.DataType):
+        if isinstance(dtype, T.StructType):
+            for f in dtype.fields:
+                visit(f"{prefix}{sep}{f.name}", path.getField(f.name), f.dataType)
+        elif isinstance(dtype, (T.ArrayType, T.MapType)):
+            out.append(F.to_json(path).alias(prefix))
+        else:
+            out.append(path.alias(prefix))
+
+    df = distinct_names(df)
+    for f in df.schema.fields:
+        visit(f.name, F.col(f"`{f.name}`"), f.dataType)
+    return df.select(out)
+
+
+def distinct_names(df: DataFrame) -> DataFrame:
+    """Rename columns whose names repeat ignoring case (``name``, ``Name``) to ``Name_2`` and so on.
+
+    Files written by Spark and most dashboards compare column names without
+    case, so such columns cannot be stored side by side. Renaming is by
+    position, which needs no name resolution.
+    """
+    seen: dict[str, int] = {}
+    names = []
+    for name in df.columns:
+        k = name.lower()
+        seen[k] = seen.get(k, 0) + 1
+        names.append(name if seen[k] == 1 else f"{name}_{seen[k]}")
+    return df.toDF(*names) if names != df.columns else df

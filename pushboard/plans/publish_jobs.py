@@ -18,7 +18,7 @@ from pushboard.operators.conform import column_list, conform
 from pushboard.operators.evolve import evolve_table as evolve_stored_table
 from pushboard.operators.retention import keep_newest as keep_newest_rows
 from pushboard.operators.retention import keep_newest_per
-from pushboard.session import fresh_dir, read_table
+from pushboard.session import checkpointed, fresh_dir, read_table
 from pushboard.sinks.publish import (
     publish,
     publish_dataset as publish_tables,
@@ -327,7 +327,7 @@ def keep_newest_dataset_tables(
     for s in stored[1:]:
         union = union.unionByName(s, allowMissingColumns=True)
     order = [F.col("created_at").desc_nulls_last(), F.col("id").desc(), F.col("tag").asc()]
-    kept = keep_newest_per(union, n, "table_name", order).checkpoint()
+    kept = checkpointed(keep_newest_per(union, n, "table_name", order))
     for t, s in zip(tables, stored):
         target.write_version(kept.where(F.col("table_name") == t).select(*s.columns).drop("table_name"), dataset, t)
     out = [target.read(spark, dataset, t).withColumn("table_name", F.lit(t)) for t in tables]

@@ -57,3 +57,9 @@ def table_path(sf_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, sf_dir: str, name: str):
     """Read one input table ``<sf_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(sf_dir, name))
+
+
+def checkpointed(df):
+    """``df`` materialised in the shared folder with its lineage cut (survives lost executors)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
