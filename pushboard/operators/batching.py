@@ -14,6 +14,9 @@ most ``batch_size`` rows per call. Two forms are offered:
   lane, a tiny prefix sum over those counts gives every partition its starting
   offset, and a row's position is that offset plus its index in the partition.
   A lane holding a third of all rows is therefore spread over many tasks.
+  The ranged rows are checkpointed to the shared folder before counting:
+  Spark samples range bounds afresh for every evaluation of a plan, so the
+  counts and the rows must come from one stored copy to agree.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pushboard.session import checkpointed
+
 DEFAULT_BATCH_SIZE = 10_000
 DEFAULT_MAX_PARTITIONS = 5
 
@@ -72,7 +77,7 @@ def lane_positions(
     tie = F.xxhash64(*data_cols) if data_cols else F.lit(0)
     keyed = df.withColumn("lane", lane).withColumn("_tie", tie)
     sort_keys = [F.col("lane"), *order, F.col("_tie")]
-    ranged = (
+    ranged = checkpointed(
         keyed.repartitionByRange(n_parts, *sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn("_mid", F.monotonically_increasing_id())
