@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from pushboard.session import ship_package
 from pushboard.sinks.push import RECEIPT_FIELDS, PushTarget, Reply, reply_error
 
 ON_ERROR = ("raise", "record")
@@ -93,6 +94,7 @@ def deliver(
         [pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields]
     )
     run = _sender(url, target.send, target.timeout, on_error, carry, arrow_schema)
+    ship_package(batches.sparkSession)
     lanes = (
         batches.select("lane", "batch_no", "n_rows", "body", *carry)
         .repartition(max_lanes, "lane")
@@ -170,5 +172,6 @@ def deliver_partitions(
         rows = (v for rb in it for v in rb.column(0).to_pylist())
         yield from sender(cut_stream(rows, lane, batch_size))
 
+    ship_package(encoded.sparkSession)
     encoded.select(json_col).mapInArrow(run, schema).write.mode("errorifexists").parquet(receipts_path)
     return encoded.sparkSession.read.parquet(receipts_path)

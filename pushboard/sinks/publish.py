@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pushboard.operators.conform import conform
+from pushboard.session import ship_package
 from pushboard.sinks.table_target import TableExistsError, TableTarget
 
 SAVE_MODES = ("append", "overwrite", "errorifexists", "ignore")
@@ -201,6 +202,7 @@ def record_schema(record_type) -> T.StructType:
 def records_frame(spark: SparkSession, records, record_type) -> DataFrame:
     """A frame of typed records (an RDD or a local list) with columns from the record type."""
     schema = record_schema(record_type)
+    ship_package(spark)
     if dataclasses.is_dataclass(record_type):
         names = schema.fieldNames()
         rows = records.map(lambda r: tuple(getattr(r, n) for n in names)) if hasattr(records, "map") else [

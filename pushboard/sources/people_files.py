@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from pushboard.session import ship_package
+
 # Characters up to U+0020 (blanks, tabs, carriage returns) around the age field.
 _CONTROL_OR_BLANK = r"^[\x{0000}-\x{0020}]+|[\x{0000}-\x{0020}]+$"
 _SIGNED_DIGITS = r"^[+-]?[0-9]+$"
@@ -129,6 +131,7 @@ def _parse_person_json_udf(docs: pd.Series) -> pd.DataFrame:
 
 def parse_json_lines(lines: DataFrame, doc_col: str = "doc") -> DataFrame:
     """Adds ``status`` (ok, blank, rejected), ``name``, ``age`` and ``birthday`` (date) per line."""
+    ship_package(lines.sparkSession)
     parsed = lines.select("*", _parse_person_json_udf(F.col(doc_col)).alias("_p"))
     return parsed.select(*lines.columns, "_p.status", "_p.name", "_p.age", "_p.birthday")
 
