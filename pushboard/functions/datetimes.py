@@ -64,3 +64,8 @@ def window_start(ts: Column, seconds: int) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, with the fraction."""
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)
+
+
+def utc_instant(ntz: Column) -> Column:
+    """A UTC wall-clock ``timestamp_ntz`` as the zoned instant it names."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), ntz))

@@ -216,3 +216,22 @@ def approx_distinct_authors(messages: DataFrame, keywords=TRACKED_KEYWORDS, rsd:
         F.count_distinct("msg_id").alias("n_posts"),
         F.approx_count_distinct("author_id", rsd).alias("authors"),
     )
+
+
+def keyword_window_counts(
+    messages: DataFrame, keywords=TRACKED_KEYWORDS, window: str = "5 minutes", lateness: str = "3 days"
+) -> DataFrame:
+    """Posts per keyword per event-time window; works on streams and on batch frames.
+
+    Each msg_id counts once (the first arrival seen); posts more than
+    ``lateness`` behind the newest event time may be dropped, which bounds the
+    state a stream keeps. Columns: window_start (timestamp), keyword, n_posts.
+    """
+    deduped = messages.withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(["msg_id"])
+    hits = deduped.select(
+        F.window("created_at", window).alias("w"),
+        F.explode(_keywords_of_mask(_keyword_mask(F.col("text"), keywords), keywords)).alias("keyword"),
+    )
+    return hits.groupBy("w", "keyword").agg(F.count(F.lit(1)).alias("n_posts")).select(
+        F.col("w.start").alias("window_start"), "keyword", "n_posts"
+    )
