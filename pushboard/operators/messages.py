@@ -4,50 +4,40 @@ A feed delivers some posts more than once: exact repeated rows, and
 redeliveries with a later ``received_at``. Most reports count each post once,
 as its first arrival (earliest ``received_at``; rows tying there are copies).
 
-Two ways to keep the first arrival are used, picked by the columns needed:
+Two ways to keep the first arrival are used:
 
-* when every needed column has a fixed width (numbers, booleans, timestamps),
-  ``groupBy(msg_id)`` with ``min_by(column, received_at)`` runs as a hash
-  aggregate with a map-side partial step, so repeated rows are dropped before
-  the shuffle;
-* otherwise (text, arrays, structs) a ``row_number`` window over ``msg_id``
-  ordered by ``received_at`` keeps one row, at the cost of one sort.
+* in general, a ``row_number`` window over ``msg_id`` ordered by
+  ``received_at`` (then by the needed columns, so that ties are settled the
+  same way every run) keeps one whole row, at the cost of one sort after the
+  shuffle;
+* when a report needs one small integer per post (a keyword bit mask), the
+  arrival time and the value are packed into one long and ``min`` over
+  ``groupBy(msg_id)`` runs as a hash aggregate with a map-side step.
 
-Report-specific values that are fixed-width (keyword bit masks, flags) are
-computed before the dedupe so that the cheaper path applies.
+Only the columns a report needs are carried into the dedupe.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from pushboard.functions.datetimes import seconds_between, utc_date, utc_hour, utc_hour_ntz
 from pushboard.functions.text import HASHTAG_PATTERN, TRACKED_KEYWORDS
 
-_FIXED_WIDTH = (
-    T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-    T.DateType, T.TimestampType, T.TimestampNTZType,
-)
-
-
 def first_arrivals(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per msg_id: its first arrival, with ``columns`` (default: all columns).
 
-    ``messages`` must hold msg_id and received_at. Output columns are msg_id
-    followed by the requested columns in their order.
+    ``messages`` must hold msg_id and received_at. Rows that tie on
+    received_at are copies when the feed keeps its promise; when they are not,
+    the tie goes to the row that sorts first on ``columns`` (nulls first), so
+    the choice is repeatable and every value comes from the same row. Output
+    columns are msg_id followed by the requested columns in their order.
     """
     cols = [c for c in (columns or messages.columns) if c != "msg_id"]
-    types = {f.name: f.dataType for f in messages.schema.fields}
-    if all(isinstance(types[c], _FIXED_WIDTH) for c in cols):
-        aggs = [
-            (F.min("received_at") if c == "received_at" else F.min_by(F.col(f"`{c}`"), F.col("received_at"))).alias(c)
-            for c in cols
-        ]
-        return messages.groupBy("msg_id").agg(*aggs)
-    w = Window.partitionBy("msg_id").orderBy(F.col("received_at").asc())
+    ties = [F.col(f"`{c}`").asc_nulls_first() for c in cols if c != "received_at"]
+    w = Window.partitionBy("msg_id").orderBy(F.col("received_at").asc(), *ties)
     return (
         messages.select("msg_id", *[F.col(f"`{c}`") for c in cols if c != "received_at"], "received_at")
         .withColumn("_arrival", F.row_number().over(w))
@@ -56,6 +46,21 @@ def first_arrivals(messages: DataFrame, columns: list[str] | None = None) -> Dat
     )
 
 
+def first_arrival_value(messages: DataFrame, value: str, bits: int) -> DataFrame:
+    """msg_id and the small non-negative integer ``value`` of each post's first arrival.
+
+    Arrival time and value are packed into one long, so the minimum per
+    msg_id is a hash aggregate with a map-side step (no sort), and a tie on
+    arrival time goes to the smallest value. ``value`` must fit in ``bits``
+    bits; arrival times must fit in the remaining 63 - ``bits`` bits of
+    microseconds (any date before 2262 with ``bits`` up to 3).
+    """
+    packed = F.unix_micros("received_at") * F.lit(1 << bits) + F.col(f"`{value}`").cast("long")
+    return messages.groupBy("msg_id").agg(F.min(packed).alias("_p")).select(
+        "msg_id", F.pmod(F.col("_p"), F.lit(1 << bits)).cast("int").alias(value)
+    )
+
+
 def dedupe(messages: DataFrame) -> DataFrame:
     """Every column of each post's first arrival, one row per msg_id."""
     return first_arrivals(messages).select(*messages.columns)
@@ -119,7 +124,7 @@ def _keywords_of_mask(mask: Column, keywords) -> Column:
 def keyword_matches(messages: DataFrame, keywords=TRACKED_KEYWORDS) -> DataFrame:
     """(msg_id, keyword) for each first arrival whose text contains a keyword, ignoring case."""
     masked = messages.select("msg_id", "received_at", _keyword_mask(F.col("text"), keywords).alias("_mask"))
-    first = first_arrivals(masked, ["_mask"]).where(F.col("_mask") != 0)
+    first = first_arrival_value(masked, "_mask", len(keywords)).where(F.col("_mask") != 0)
     return first.select("msg_id", F.explode(_keywords_of_mask(F.col("_mask"), keywords)).alias("keyword"))
 
 

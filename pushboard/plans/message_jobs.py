@@ -74,12 +74,21 @@ def approx_distinct_authors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # -- DuckDB statements of the same results ------------------------------------------
 
-_FIRST = """
+
+def _first(order: str, source: str = "messages") -> str:
+    """First arrival per msg_id; ties on received_at go to the row first in ``order`` (nulls first)."""
+    return f"""
 first AS (
-  SELECT * FROM messages QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY received_at) = 1
+  SELECT * FROM {source}
+  QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY received_at, {order}) = 1
 )
 """
 
+
+_ALL_COLUMNS = ", ".join(
+    f"{c} ASC NULLS FIRST" for c in ["created_at", '"user"', "text", "lang", "hashtags", "place", "reply_to_id"]
+)
+
 LATE_MESSAGES_SQL = """
 SELECT msg_id, created_at, received_at,
        CAST(floor((epoch_us(received_at) - epoch_us(created_at)) / 1000000) AS BIGINT) AS delay_s
@@ -93,19 +102,25 @@ SELECT msg_id, created_at, received_at, "user".id AS author_id, "user".screen_na
 FROM messages
 """
 
-DEDUPE_MESSAGES_SQL = "WITH " + _FIRST + "SELECT * FROM first"
+DEDUPE_MESSAGES_SQL = "WITH " + _first(_ALL_COLUMNS) + "SELECT * FROM first"
 
-EXPLODE_HASHTAGS_SQL = "WITH " + _FIRST + """
+EXPLODE_HASHTAGS_SQL = "WITH " + _first('hashtags ASC NULLS FIRST, "user".id ASC NULLS FIRST') + """
 SELECT msg_id, CAST(i - 1 AS INTEGER) AS pos, hashtags[i] AS tag, "user".id AS author_id
 FROM first, range(1, len(hashtags) + 1) AS t(i)
 """
 
-MATCH_KEYWORDS_SQL = "WITH " + _FIRST + """
-SELECT msg_id, k AS keyword FROM first, (VALUES ('outage'), ('launch'), ('storm')) AS kw(k)
-WHERE contains(lower(text), k)
+MATCH_KEYWORDS_SQL = """
+WITH masked AS (
+  SELECT msg_id, received_at,
+         coalesce(CAST(contains(lower(text), 'outage') AS INT) + 2 * CAST(contains(lower(text), 'launch') AS INT)
+                  + 4 * CAST(contains(lower(text), 'storm') AS INT), 0) AS mask
+  FROM messages
+), """ + _first("mask", "masked") + """
+SELECT msg_id, k AS keyword FROM first, (VALUES ('outage', 1), ('launch', 2), ('storm', 4)) AS kw(k, bit)
+WHERE mask & bit <> 0
 """
 
-_TAGS = _FIRST + """,
+_TAGS = _first("created_at ASC NULLS FIRST, hashtags ASC NULLS FIRST") + """,
 tags AS (
   SELECT DISTINCT msg_id, created_at, lower(t) AS tag FROM first, unnest(hashtags) AS u(t) WHERE t IS NOT NULL
 )
@@ -122,9 +137,16 @@ SELECT day, CAST(rank AS INTEGER) AS rank, tag, n_posts FROM (
 ) WHERE rank <= 10
 """
 
-AUTHOR_DAILY_ACTIVITY_SQL = "WITH " + _FIRST + """
-SELECT "user".id AS author_id, CAST(timezone('UTC', created_at) AS DATE) AS day, count(*) AS n_posts,
-       count(reply_to_id) AS n_replies, count(*) FILTER (WHERE len(hashtags) > 0) AS n_tagged,
+AUTHOR_DAILY_ACTIVITY_SQL = """
+WITH flags AS (
+  SELECT msg_id, received_at, "user".id AS author_id, created_at, reply_to_id IS NOT NULL AS is_reply,
+         coalesce(len(hashtags) > 0, false) AS is_tagged
+  FROM messages
+), """ + _first(
+    "author_id ASC NULLS FIRST, created_at ASC NULLS FIRST, is_reply ASC NULLS FIRST, is_tagged ASC NULLS FIRST", "flags"
+) + """
+SELECT author_id, CAST(timezone('UTC', created_at) AS DATE) AS day, count(*) AS n_posts,
+       count(*) FILTER (WHERE is_reply) AS n_replies, count(*) FILTER (WHERE is_tagged) AS n_tagged,
        min(created_at) AS first_post, max(created_at) AS last_post
 FROM first GROUP BY 1, 2
 """
