@@ -17,9 +17,10 @@ from typing import Iterator, Optional
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pushboard.session import ship_package
+from pushboard.session import checkpointed, ship_package
 from pushboard.sinks.push import RECEIPT_FIELDS, PushTarget, Reply, reply_error
 
 ON_ERROR = ("raise", "record")
@@ -34,24 +35,30 @@ def _receipt_schema(batches: DataFrame, carry: list[str]) -> T.StructType:
     return T.StructType(RECEIPT_FIELDS + [T.StructField(c, types[c].dataType, True) for c in carry])
 
 
-def _sender(url: str, send, timeout: float, on_error: str, carry: list[str], arrow_schema: pa.Schema):
+def _sender(
+    url: Optional[str], send, timeout: float, on_error: str, carry: list[str], arrow_schema: pa.Schema,
+    lane_cols: tuple[str, ...] = ("lane",),
+):
+    """The per-partition sending loop; ``url=None`` takes each batch's own ``url`` column."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stopped: set[int] = set()
+        stopped: set = set()
         for rb in batches:
             cols = rb.to_pydict()
             out = {f.name: [] for f in RECEIPT_FIELDS}
             out.update({c: [] for c in carry})
             for i in range(rb.num_rows):
                 lane = cols["lane"][i]
-                if lane in stopped:
+                lane_key = tuple(cols[c][i] for c in lane_cols)
+                if lane_key in stopped:
                     continue
                 body = cols["body"][i]
                 try:
-                    reply = send("POST", url, body, timeout)
+                    reply = send("POST", url if url is not None else cols["url"][i], body, timeout)
                 except Exception as exc:  # the transport failed: no status
                     reply = Reply(None, f"{type(exc).__name__}: {exc}", None, None)
                 if not reply.ok:
-                    stopped.add(lane)
+                    stopped.add(lane_key)
                     if on_error == "raise":
                         raise DeliveryError(
                             f"lane {lane} batch {cols['batch_no'][i]}: {reply_error(reply)}"
@@ -175,3 +182,50 @@ def deliver_partitions(
     ship_package(encoded.sparkSession)
     encoded.select(json_col).mapInArrow(run, schema).write.mode("errorifexists").parquet(receipts_path)
     return encoded.sparkSession.read.parquet(receipts_path)
+
+
+def redeliver(
+    batches: DataFrame,
+    target: PushTarget,
+    receipts_root: str,
+    max_rounds: int = 3,
+    max_lanes: int = 5,
+) -> DataFrame:
+    """Resend batches in rounds until each is accepted or ``max_rounds`` rounds have run.
+
+    ``batches`` holds request_id, lane, batch_no, n_rows, url and body. Each
+    round sends the batches not yet accepted, lane by lane in batch order,
+    stopping a lane at its first refusal (its later batches wait for the next
+    round), and stores that round's receipts under ``receipts_root`` with one
+    action. Returns every receipt with its round (1-based).
+    """
+    spark = batches.sparkSession
+    keys = ["request_id", "lane", "batch_no"]
+    carry = ["request_id"]
+    schema = T.StructType(RECEIPT_FIELDS + [T.StructField("request_id", T.LongType(), True)])
+    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
+    run = _sender(None, target.send, target.timeout, "record", carry, arrow_schema, ("request_id", "lane"))
+    ship_package(spark)
+    rounds = []
+    remaining = batches
+    for r in range(1, max_rounds + 1):
+        path = f"{receipts_root.rstrip('/')}/round-{r:03d}"
+        (
+            remaining.select("request_id", "lane", "batch_no", "n_rows", "url", "body")
+            .repartition(max_lanes, "request_id", "lane")
+            .sortWithinPartitions("request_id", "lane", "batch_no")
+            .mapInArrow(run, schema)
+            .write.mode("errorifexists")
+            .parquet(path)
+        )
+        receipts = spark.read.parquet(path).withColumn("round", F.lit(r))
+        rounds.append(receipts)
+        accepted = receipts.where(F.col("status").between(200, 299)).select(*keys)
+        remaining = remaining.join(accepted, keys, "left_anti")
+        remaining = checkpointed(remaining)
+        if remaining.isEmpty():
+            break
+    out = rounds[0]
+    for extra in rounds[1:]:
+        out = out.unionByName(extra)
+    return out

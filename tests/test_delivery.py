@@ -101,3 +101,23 @@ def test_format_writer_checks_options_before_any_call(spark, workdir):
     assert sent == list(range(25)) and all(len(json.loads(c["body"])["rows"]) <= 10 for c in calls)
     with pytest.raises(Exception):
         df.write.format("pushboard").option("dataset", "d").option("table", "t").mode("ignore").save()
+
+
+def test_redeliver_rounds_until_accepted_or_limit(spark, workdir):
+    from pushboard.operators.delivery import redeliver
+
+    service = SpoolService(os.path.join(workdir, "spool"), refuse="never")
+    # Batches made up for the test: lane 0 has a batch that is always refused.
+    rows = [
+        (1, 0, 0, 3, URI + "/rows", '{"rows":[1,2,3],"note":"never"}'),
+        (1, 0, 1, 2, URI + "/rows", '{"rows":[4,5]}'),
+        (1, 1, 0, 1, URI + "/rows", '{"rows":[6]}'),
+        (2, 0, 0, 1, URI + "/rows", '{"rows":[7]}'),
+    ]
+    batches = spark.createDataFrame(rows, "request_id long, lane int, batch_no int, n_rows int, url string, body string")
+    receipts = redeliver(batches, PushTarget(URI, service), os.path.join(workdir, "r"), max_rounds=3).collect()
+    got = sorted((r["round"], r["request_id"], r["lane"], r["batch_no"], r["status"]) for r in receipts)
+    assert got == [
+        (1, 1, 0, 0, 400), (1, 1, 1, 0, 200), (1, 2, 0, 0, 200),
+        (2, 1, 0, 0, 400), (3, 1, 0, 0, 400),
+    ]
