@@ -213,3 +213,35 @@ def request_paths(requests: DataFrame, workspaces: DataFrame, destinations: Data
         F.lit("/rows"),
     )
     return resolved.select("request_id", path.alias("path"))
+
+
+def delivery_plan(requests: DataFrame, default_batch_size: int = 10_000, default_max_partitions: int = 5) -> DataFrame:
+    """The delivery load each publish request asks for, before anything is sent.
+
+    Per request: the batch size and lane cap in force (defaults for nulls),
+    the lanes actually used (the cap never widens the input's partitions), the
+    fewest add-rows calls that can carry its rows, and whether its batch size
+    is usable at all.
+    """
+    size = F.coalesce(F.col("batch_size"), F.lit(default_batch_size))
+    cap = F.coalesce(F.col("max_partitions"), F.lit(default_max_partitions))
+    valid = size >= 1
+    return requests.select(
+        "request_id",
+        size.cast("int").alias("batch_size"),
+        cap.cast("int").alias("max_partitions"),
+        F.least(cap, F.col("n_partitions")).cast("int").alias("lanes"),
+        F.when(valid, F.ceil(F.col("n_rows") / size)).cast("bigint").alias("min_calls"),
+        valid.alias("batch_size_ok"),
+    )
+
+
+def request_volume_daily(requests: DataFrame) -> DataFrame:
+    """Publish calls and rows per UTC day, source and effective save mode."""
+    from pushboard.functions.datetimes import utc_date
+
+    return requests.groupBy(
+        utc_date(F.col("requested_at")).alias("day"),
+        "source",
+        effective_mode(F.col("mode"), F.col("source")).alias("mode"),
+    ).agg(F.count(F.lit(1)).alias("n_requests"), F.sum("n_rows").alias("n_rows"))

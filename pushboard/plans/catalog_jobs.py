@@ -183,3 +183,34 @@ SELECT CAST(ordinal AS INTEGER) AS ordinal, column_name, spark_type, dest_type F
   (12, 'last_seen_local', 'timestamp_ntz', 'Datetime'), (13, 'note', 'string', 'String')
 ) AS t(ordinal, column_name, spark_type, dest_type)
 """
+
+
+def delivery_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per publish request: batch size and lane cap in force, lanes used, fewest calls needed."""
+    return catalog.delivery_plan(read_table(spark, sf_dir, "write_requests"))
+
+
+def request_volume_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish calls and rows per day, source and effective save mode."""
+    return catalog.request_volume_daily(read_table(spark, sf_dir, "write_requests"))
+
+
+DELIVERY_PLAN_SQL = """
+SELECT request_id, CAST(coalesce(batch_size, 10000) AS INTEGER) AS batch_size,
+       CAST(coalesce(max_partitions, 5) AS INTEGER) AS max_partitions,
+       CAST(least(coalesce(max_partitions, 5), n_partitions) AS INTEGER) AS lanes,
+       CASE WHEN coalesce(batch_size, 10000) >= 1
+            THEN CAST(ceil(n_rows / coalesce(batch_size, 10000)) AS BIGINT) END AS min_calls,
+       coalesce(batch_size, 10000) >= 1 AS batch_size_ok
+FROM write_requests
+"""
+
+REQUEST_VOLUME_DAILY_SQL = """
+SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, source,
+       CASE WHEN mode IS NULL OR lower(mode) = 'default'
+                 THEN CASE WHEN source = 'dataframe' THEN 'errorifexists' ELSE 'append' END
+            WHEN lower(mode) = 'error' THEN 'errorifexists'
+            ELSE lower(mode) END AS mode,
+       count(*) AS n_requests, sum(n_rows) AS n_rows
+FROM write_requests GROUP BY 1, 2, 3
+"""

@@ -25,6 +25,8 @@ CASES = [
     (catalog_jobs.map_declared_types, catalog_jobs.MAP_DECLARED_TYPES_SQL),
     (catalog_jobs.schema_check, catalog_jobs.SCHEMA_CHECK_SQL),
     (catalog_jobs.describe_schema, catalog_jobs.DESCRIBE_SCHEMA_SQL),
+    (catalog_jobs.delivery_plan, catalog_jobs.DELIVERY_PLAN_SQL),
+    (catalog_jobs.request_volume_daily, catalog_jobs.REQUEST_VOLUME_DAILY_SQL),
     (message_jobs.late_messages, message_jobs.LATE_MESSAGES_SQL),
     (message_jobs.flatten_messages, message_jobs.FLATTEN_MESSAGES_SQL),
     (message_jobs.dedupe_messages, message_jobs.DEDUPE_MESSAGES_SQL),
