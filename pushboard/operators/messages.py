@@ -209,17 +209,31 @@ def ingest_delay_percentiles(messages: DataFrame, accuracy: int = 10_000) -> Dat
     ).select("hour", "n_posts", F.col("_p")[0].alias("p50_s"), F.col("_p")[1].alias("p95_s"), F.col("_p")[2].alias("p99_s"))
 
 
-def approx_distinct_authors(messages: DataFrame, keywords=TRACKED_KEYWORDS, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day and keyword: distinct posts (exact) and distinct authors (HyperLogLog++)."""
-    rows = messages.select(
+def approx_distinct_authors(messages: DataFrame, keywords=TRACKED_KEYWORDS, lg_config_k: int = 14) -> DataFrame:
+    """Per UTC day and keyword: distinct posts (exact) and distinct authors (HyperLogLog).
+
+    Rows are grouped once per (day, keyword, msg_id), each group keeping a
+    small HLL sketch of its authors; the day-level step counts those groups
+    (distinct posts, exactly) and unions their sketches. The shuffle after
+    the map-side step carries one compact sketch per post, and the result
+    needs no second scan of the text. ``lg_config_k`` 14 gives a relative
+    standard error of about 0.8%.
+    """
+    masked = messages.select(
         "msg_id",
         F.col("user.id").alias("author_id"),
         utc_date(F.col("created_at")).alias("day"),
-        F.explode(_keywords_of_mask(_keyword_mask(F.col("text"), keywords), keywords)).alias("keyword"),
+        _keyword_mask(F.col("text"), keywords).alias("_mask"),
+    ).where(F.col("_mask") != 0)
+    rows = masked.select(
+        "msg_id", "author_id", "day", F.explode(_keywords_of_mask(F.col("_mask"), keywords)).alias("keyword")
+    )
+    per_post = rows.groupBy("day", "keyword", "msg_id").agg(
+        F.hll_sketch_agg("author_id", lg_config_k).alias("_authors")
     )
-    return rows.groupBy("day", "keyword").agg(
-        F.count_distinct("msg_id").alias("n_posts"),
-        F.approx_count_distinct("author_id", rsd).alias("authors"),
+    return per_post.groupBy("day", "keyword").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.hll_sketch_estimate(F.hll_union_agg("_authors")).alias("authors"),
     )
 
 
@@ -233,9 +247,12 @@ def keyword_window_counts(
     state a stream keeps. Columns: window_start (timestamp), keyword, n_posts.
     """
     deduped = messages.withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(["msg_id"])
-    hits = deduped.select(
+    masked = deduped.select("created_at", _keyword_mask(F.col("text"), keywords).alias("_mask")).where(
+        F.col("_mask") != 0
+    )
+    hits = masked.select(
         F.window("created_at", window).alias("w"),
-        F.explode(_keywords_of_mask(_keyword_mask(F.col("text"), keywords), keywords)).alias("keyword"),
+        F.explode(_keywords_of_mask(F.col("_mask"), keywords)).alias("keyword"),
     )
     return hits.groupBy("w", "keyword").agg(F.count(F.lit(1)).alias("n_posts")).select(
         F.col("w.start").alias("window_start"), "keyword", "n_posts"
