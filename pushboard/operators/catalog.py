@@ -23,17 +23,20 @@ def first_listed_groups(workspaces: DataFrame) -> DataFrame:
     )
 
 
-def resolve_groups(requests: DataFrame, workspaces: DataFrame) -> DataFrame:
-    """request_id, group_id (null for the own workspace or no match) and error."""
+def with_groups(requests: DataFrame, workspaces: DataFrame) -> DataFrame:
+    """The requests with group_id (null for the own workspace or no match) and group_error."""
     groups = first_listed_groups(workspaces).withColumnRenamed("group_name", "_gname")
-    joined = requests.select("request_id", "group_name").join(
-        groups, F.col("group_name") == F.col("_gname"), "left"
-    )
+    joined = requests.join(groups, F.col("group_name") == F.col("_gname"), "left")
     missing = F.col("group_name").isNotNull() & F.col("_gname").isNull()
-    return joined.select(
-        "request_id",
-        "group_id",
-        F.when(missing, F.concat(F.lit("group "), F.col("group_name"), F.lit(" not found"))).alias("error"),
+    return joined.withColumn(
+        "group_error", F.when(missing, F.concat(F.lit("group "), F.col("group_name"), F.lit(" not found")))
+    ).drop("_gname")
+
+
+def resolve_groups(requests: DataFrame, workspaces: DataFrame) -> DataFrame:
+    """request_id, group_id (null for the own workspace or no match) and error."""
+    return with_groups(requests.select("request_id", "group_name"), workspaces).select(
+        "request_id", "group_id", F.col("group_error").alias("error")
     )
 
 
@@ -50,9 +53,7 @@ def resolve_destinations(requests: DataFrame, workspaces: DataFrame, destination
     Columns: the request's columns, plus group_id, group_error (the group could
     not be found), dataset_id (null when no dataset matches) and table_exists.
     """
-    groups = resolve_groups(requests, workspaces).withColumnRenamed("request_id", "_rid")
-    with_group = requests.join(groups, F.col("request_id") == F.col("_rid")).drop("_rid")
-    with_group = with_group.withColumnRenamed("error", "group_error")
+    with_group = with_groups(requests, workspaces)
     datasets = first_listed_datasets(destinations).select(
         F.col("group_id").alias("_dgid"), F.col("dataset_name").alias("_dname"), "dataset_id"
     )
@@ -88,9 +89,8 @@ def effective_mode(mode, source):
     )
 
 
-def save_mode_actions(requests: DataFrame, workspaces: DataFrame, destinations: DataFrame) -> DataFrame:
-    """request_id, action (create, append, overwrite, skip, fail) and error, first matching rule winning."""
-    resolved = resolve_destinations(requests, workspaces, destinations)
+def with_actions(resolved: DataFrame) -> DataFrame:
+    """A resolved request frame with ``action`` and ``error``, the first matching rule winning."""
     mode = effective_mode(F.col("mode"), F.col("source"))
     known = mode.isin("append", "overwrite", "errorifexists", "ignore")
     unknown = F.concat(F.lit("unknown save mode "), F.col("mode"))
@@ -112,7 +112,14 @@ def save_mode_actions(requests: DataFrame, workspaces: DataFrame, destinations:
         .when(~F.col("table_exists"), F.lit(None).cast("string"))
         .when(mode == "errorifexists", exists_error)
     )
-    return resolved.select("request_id", action.alias("action"), error.alias("error"))
+    return resolved.withColumn("action", action).withColumn("error", error)
+
+
+def save_mode_actions(requests: DataFrame, workspaces: DataFrame, destinations: DataFrame) -> DataFrame:
+    """request_id, action (create, append, overwrite, skip, fail) and error, first matching rule winning."""
+    return with_actions(resolve_destinations(requests, workspaces, destinations)).select(
+        "request_id", "action", "error"
+    )
 
 
 def declared_columns(requests: DataFrame) -> DataFrame:
@@ -142,46 +149,81 @@ def map_declared_types(requests: DataFrame) -> DataFrame:
     return declared_columns(requests).drop("repeated")
 
 
+def stored_columns(destinations: DataFrame) -> DataFrame:
+    """One row per stored table: dataset_id, table_name and its columns as an array of (name, type)."""
+    return (
+        destinations.dropDuplicates(["dataset_id", "table_name", "column_name"])
+        .groupBy("dataset_id", "table_name")
+        .agg(F.collect_list(F.struct(F.col("column_name").alias("name"), F.col("data_type").alias("type"))).alias("stored"))
+    )
+
+
 def schema_check(requests: DataFrame, workspaces: DataFrame, destinations: DataFrame) -> DataFrame:
-    """Every difference between a request's columns and its existing table's stored columns."""
+    """Every difference between a request's columns and its existing table's stored columns.
+
+    Each request meets its table's stored column list in one join against the
+    (small) catalog; the differences are then found with array functions on
+    the row itself, so requests are never shuffled by column.
+    """
     resolved = resolve_destinations(requests, workspaces, destinations).where(F.col("table_exists"))
-    targets = resolved.select("request_id", "dataset_id", "table_name")
-    stored = destinations.select(
-        F.col("dataset_id").alias("_sds"), F.col("table_name").alias("_stn"), "column_name", "data_type"
-    ).dropDuplicates(["_sds", "_stn", "column_name"])
-    stored_cols = targets.join(
-        stored, (F.col("dataset_id") == F.col("_sds")) & (F.col("table_name") == F.col("_stn"))
-    ).select("request_id", "column_name", F.col("data_type").alias("stored_type"))
-    declared = (
-        declared_columns(requests.join(targets.select("request_id"), "request_id", "left_semi"))
-        .where(~F.col("repeated"))
-        .select("request_id", "column_name", F.col("dest_type").alias("input_type"), F.lit(True).alias("_in"))
-    )
-    both = stored_cols.withColumn("_st", F.lit(True)).join(declared, ["request_id", "column_name"], "full_outer")
-    issue = (
-        F.when(F.col("_in").isNull(), F.lit("missing"))
-        .when(F.col("_st").isNull(), F.lit("extra"))
-        .when(
-            F.col("input_type").isNull() | (F.lower(F.col("input_type")) != F.lower(F.col("stored_type"))),
-            F.lit("type"),
+    rows = resolved.join(stored_columns(destinations), ["dataset_id", "table_name"])
+    names, types, stored = F.col("column_names"), F.col("column_types"), F.col("stored")
+    declared = F.transform(
+        names,
+        lambda n, i: F.struct(
+            n.alias("name"), dest_type_of_name(F.element_at(types, i + 1)).alias("type"), i.alias("pos")
+        ),
+    )
+    first = F.filter(declared, lambda d: F.array_position(names, d["name"]) == d["pos"] + 1)
+
+    def issue(name, kind, stored_type, input_type):
+        return F.struct(
+            name.alias("column_name"),
+            F.lit(kind).alias("issue"),
+            stored_type.cast("string").alias("stored_type"),
+            input_type.cast("string").alias("input_type"),
         )
+
+    missing = F.transform(
+        F.filter(stored, lambda st: ~F.exists(first, lambda d: d["name"] == st["name"])),
+        lambda st: issue(st["name"], "missing", st["type"], F.lit(None)),
     )
-    return (
-        both.select("request_id", "column_name", issue.alias("issue"), "stored_type", "input_type")
-        .where(F.col("issue").isNotNull())
+    extra = F.transform(
+        F.filter(first, lambda d: ~F.exists(stored, lambda st: st["name"] == d["name"])),
+        lambda d: issue(d["name"], "extra", F.lit(None), d["type"]),
+    )
+    retyped = F.transform(
+        F.filter(
+            first,
+            lambda d: F.exists(
+                stored,
+                lambda st: (st["name"] == d["name"])
+                & (d["type"].isNull() | (F.lower(d["type"]) != F.lower(st["type"]))),
+            ),
+        ),
+        lambda d: issue(
+            d["name"], "type", F.element_at(F.filter(stored, lambda st: st["name"] == d["name"]), 1)["type"], d["type"]
+        ),
+    )
+    return rows.select("request_id", F.inline(F.concat(missing, extra, retyped))).select(
+        "request_id", "column_name", "issue", "stored_type", "input_type"
     )
 
 
+def columns_map_cleanly(names, types):
+    """Whether every declared type maps to a destination type and no name repeats (per row, no shuffle)."""
+    all_known = F.forall(types, lambda t: dest_type_of_name(t).isNotNull())
+    no_repeats = F.size(F.array_distinct(names)) == F.size(names)
+    return all_known & no_repeats & (F.size(names) == F.size(types))
+
+
 def dataset_definitions(requests: DataFrame, workspaces: DataFrame, destinations: DataFrame) -> DataFrame:
     """The create-dataset body for every request that must create a new dataset."""
-    actions = save_mode_actions(requests, workspaces, destinations).where(F.col("action") == "create")
-    resolved = resolve_destinations(requests, workspaces, destinations).where(F.col("dataset_id").isNull())
-    clean = declared_columns(requests).groupBy("request_id").agg(
-        F.max(F.col("error").isNotNull().cast("int")).alias("_bad")
-    )
-    chosen = (
-        resolved.join(actions.select("request_id"), "request_id", "left_semi")
-        .join(clean.where(F.col("_bad") == 0).select("request_id"), "request_id", "left_semi")
+    resolved = with_actions(resolve_destinations(requests, workspaces, destinations))
+    chosen = resolved.where(
+        (F.col("action") == "create")
+        & F.col("dataset_id").isNull()
+        & columns_map_cleanly(F.col("column_names"), F.col("column_types"))
     )
     columns = F.transform(
         F.col("column_names"),
