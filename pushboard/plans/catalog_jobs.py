@@ -214,3 +214,42 @@ SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, source,
        count(*) AS n_requests, sum(n_rows) AS n_rows
 FROM write_requests GROUP BY 1, 2, 3
 """
+
+
+def _dest_sql(t: str) -> str:
+    """DuckDB: destination type of a declared type name, else NULL."""
+    lt = f"lower(trim({t}))"
+    return f"""(CASE WHEN {lt} IN ('tinyint','smallint','int','integer','bigint') THEN 'Int64'
+              WHEN {lt} IN ('float','double')
+                   OR regexp_matches({lt}, '^decimal(\\(\\s*[0-9]+\\s*(,\\s*[0-9]+\\s*)?\\))?$') THEN 'Double'
+              WHEN {lt} = 'string' OR regexp_matches({lt}, '^(var)?char\\(\\s*[0-9]+\\s*\\)$') THEN 'String'
+              WHEN {lt} = 'boolean' THEN 'Boolean'
+              WHEN {lt} IN ('date','timestamp','timestamp_ntz') THEN 'Datetime' END)"""
+
+
+DATASET_DEFINITIONS_SQL = SAVE_MODE_ACTIONS_SQL.replace(
+    "SELECT request_id,\n  CASE WHEN eff NOT IN", "SELECT *,\n  CASE WHEN eff NOT IN", 1
+).replace("FROM m\n", "FROM m\n", 1)
+DATASET_DEFINITIONS_SQL = (
+    "WITH acts AS (" + DATASET_DEFINITIONS_SQL + """)
+SELECT request_id,
+       to_json({'name': dataset_name,
+                'tables': [{'name': table_name,
+                            'columns': list_transform(range(1, len(column_names) + 1),
+                                                      lambda i: {'name': column_names[i],
+                                                            'dataType': """ + _dest_sql("column_types[i]") + """})}]}) AS body,
+       'basicFIFO' AS retention
+FROM acts
+WHERE action = 'create' AND dataset_id IS NULL
+  AND len(column_names) = len(column_types)
+  AND len(list_distinct(column_names)) = len(column_names)
+  AND list_bool_and(list_transform(column_types, lambda t: """ + _dest_sql("t") + """ IS NOT NULL))
+"""
+)
+
+REQUEST_PATHS_SQL = "WITH " + _GROUPS_SQL + """
+SELECT request_id,
+       CASE WHEN group_id IS NOT NULL THEN '/groups/' || url_encode(group_id) ELSE '' END
+       || '/datasets/' || url_encode(dataset_id) || '/tables/' || url_encode(table_name) || '/rows' AS path
+FROM full_res WHERE table_exists
+"""
