@@ -142,3 +142,71 @@ def test_json_person_lines_are_parsed_strictly():
         assert parse_person_json(bad)[0] == "rejected", bad
     for blank in ["", "   ", "\t\r\n"]:
         assert parse_person_json(blank)[0] == "blank"
+
+
+def _people(folder):
+    return pq.read_table(os.path.join(folder, "people.parquet")).to_pylist()
+
+
+def _distinct_key(v):
+    if isinstance(v, float):
+        if v != v:
+            return "NaN"
+        if v == 0:
+            return 0.0
+    return v
+
+
+def test_column_profile_matches_brute_force(spark, odd_dir):
+    from pushboard.plans import people_jobs
+
+    rows = _people(odd_dir)
+    got = {r["column_name"]: r for r in people_jobs.column_profile(spark, odd_dir).collect()}
+    assert list(got) == list(rows[0].keys())
+    for col, r in got.items():
+        values = [row[col] for row in rows]
+        present = [v for v in values if v is not None]
+        assert r["n_rows"] == len(rows)
+        assert r["n_null"] == len(values) - len(present)
+        floats = [v for v in present if isinstance(v, float)]
+        assert r["n_nonfinite"] == sum(1 for v in floats if v != v or v in (float("inf"), float("-inf")))
+        assert r["n_distinct"] == len({_distinct_key(v) for v in present}), col
+
+
+def test_load_people_json_matches_the_line_parser(spark, odd_dir):
+    from pushboard.plans import people_jobs
+
+    lines = {}
+    for r in pq.read_table(os.path.join(odd_dir, "people_json.parquet")).to_pylist():
+        lines[(r["file"], r["line_no"])] = r["doc"]
+    parsed = [parse_person_json(doc) for doc in lines.values()]
+    want = sorted(
+        tuple(map(str, (p[1], p[2], None if p[3] is None else dt.datetime(p[3].year, p[3].month, p[3].day))))
+        for p in parsed if p[0] == "ok"
+    )
+    got = sorted(tuple(map(str, r)) for r in people_jobs.load_people_json(spark, odd_dir).collect())
+    assert got == want
+    rejected = sorted(k for k, doc in lines.items() if parse_person_json(doc)[0] == "rejected")
+    got_rejected = sorted((r["file"], r["line_no"]) for r in people_jobs.reject_people_json(spark, odd_dir).collect())
+    assert got_rejected == rejected
+
+
+def test_encode_rows_matches_the_conformed_values(spark, odd_dir):
+    import json
+
+    from pushboard.plans import people_jobs
+
+    rows = {r["person_id"]: r for r in _people(odd_dir)}
+    for r in people_jobs.encode_rows(spark, odd_dir).collect():
+        obj = json.loads(r["json"])
+        src = rows[r["person_id"]]
+        assert list(obj) == list(src)
+        for k in ("height_cm", "score"):
+            v = src[k]
+            want = None if v is None or v != v or v in (float("inf"), float("-inf")) else float(v)
+            assert obj[k] == want or (want is not None and abs(obj[k] - want) <= 1e-12 * abs(want))
+        assert obj["name"] == src["name"] and obj["note"] == src["note"] and obj["visits"] == src["visits"]
+        if src["signed_up"] is not None:
+            assert obj["signed_up"] == src["signed_up"].astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+        if src["birthday"] is not None:
+            assert obj["birthday"] == f"{src['birthday'].isoformat()} 00:00:00"
