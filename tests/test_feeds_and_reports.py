@@ -138,7 +138,7 @@ def test_json_person_lines_are_parsed_strictly():
     assert parse_person_json('{"age": -9223372036854775808}')[2] == -(2**63)
     assert parse_person_json('{"birthday": "2023-02-29"}')[3] is None
     for bad in ['{"name": NaN}', "{'name': 'a'}", '{"name": "a",}', '[{"name": "a"}]', '{"a": 1} x',
-                '{"name": "trunc', "not json at all", '"text"', '﻿{"a": 1}']:
+                '{"name": "trunc', "not json at all", '"text"', '\ufeff{"a": 1}']:
         assert parse_person_json(bad)[0] == "rejected", bad
     for blank in ["", "   ", "\t\r\n"]:
         assert parse_person_json(blank)[0] == "blank"
