@@ -87,11 +87,20 @@ def reject_people_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def infer_json_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Read JSON person lines with an inferred schema, flatten what a table cannot hold, publish, read back."""
+    """Read JSON person lines with a schema Spark infers from all of them, and publish them.
+
+    Lines Spark cannot read go to the quarantine table; nested objects become
+    ``parent_child`` columns and lists their JSON text, so the table holds only
+    dashboard types.
+    """
     lines = people_files.unique_lines(read_table(spark, sf_dir, "people_json"), ["file", "line_no"])
-    inferred = flatten_nested(people_files.infer_json(spark, lines))
+    inferred = checkpointed(people_files.infer_json(spark, lines))
     target = fresh_target(spark)
-    publish(inferred, target, "People", "People", "append")
+    if "_corrupt_record" in inferred.columns:
+        bad = inferred.where(F.col("_corrupt_record").isNotNull()).select(F.col("_corrupt_record").alias("doc"))
+        publish(bad, target, "People", "People_quarantine", "append")
+        inferred = inferred.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
+    publish(flatten_nested(inferred), target, "People", "People", "append")
     return target.read(spark, "People", "People")
 
 
