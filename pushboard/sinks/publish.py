@@ -23,6 +23,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as _dt
 import decimal
+import types
 import typing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -172,7 +173,7 @@ _RECORD_TYPES = [
 
 def _spark_type_of_hint(hint) -> T.DataType:
     args = typing.get_args(hint)
-    if typing.get_origin(hint) in (typing.Union, getattr(__import__("types"), "UnionType", typing.Union)):
+    if typing.get_origin(hint) in (typing.Union, types.UnionType):
         inner = [a for a in args if a is not type(None)]
         if len(inner) == 1:
             return _spark_type_of_hint(inner[0])

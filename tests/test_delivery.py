@@ -4,7 +4,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from pushboard.functions.json_rows import encode_rows
 from pushboard.operators.batching import cut_batches

@@ -138,3 +138,32 @@ def test_keep_newest_per_group(spark):
     df = spark.createDataFrame([("a", i) for i in range(30)] + [("b", i) for i in range(3)], "g string, id long")
     kept = keep_newest_per(df, 5, "g", [F.col("id").desc()]).collect()
     assert sorted((r["g"], r["id"]) for r in kept) == [("a", i) for i in range(25, 30)] + [("b", i) for i in range(3)]
+
+
+def test_records_take_columns_from_the_type_and_append_false_replaces(spark, target):
+    import dataclasses
+    import datetime as dt
+    from decimal import Decimal
+    from typing import Optional
+
+    from pushboard.sinks.publish import publish_records, record_schema
+
+    @dataclasses.dataclass
+    class Person:
+        name: Optional[str]
+        age: Optional[int]
+        balance: Optional[Decimal]
+        birthday: Optional[dt.date]
+        seen: Optional[dt.datetime]
+
+    assert [f.name for f in record_schema(Person).fields] == ["name", "age", "balance", "birthday", "seen"]
+    people = [Person("Joe", 24, Decimal("1.50"), dt.date(2015, 1, 1), dt.datetime(2015, 1, 1, 5, 0, 0, 987000))]
+    publish_records(spark, people, Person, target, "Test", "People")
+    publish_records(spark, people, Person, target, "Test", "People")
+    assert target.read(spark, "Test", "People").count() == 2
+    publish_records(spark, people, Person, target, "Test", "People", append=False)
+    publish_records(spark, people, Person, target, "Test", "People", append=False)
+    rows = target.read(spark, "Test", "People").collect()
+    assert [tuple(r) for r in rows] == [
+        ("Joe", 24, 1.5, dt.datetime(2015, 1, 1), dt.datetime(2015, 1, 1, 5, 0, 0))
+    ]
