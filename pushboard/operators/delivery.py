@@ -3,7 +3,8 @@
 Each lane's batches are sent by one task, one call at a time and in batch
 order; the next call goes only after the previous one succeeded, and the first
 failure stops the lane. Lanes run in parallel, at most ``max_lanes`` at once,
-because the batches are hash-partitioned into that many partitions.
+because the batches are range-partitioned by lane into that many partitions
+(with as many lanes as partitions, each lane gets its own task).
 
 Sending is a side effect inside a lazy plan: every action on the result would
 send again. :func:`deliver` therefore writes the receipts with a single
@@ -104,7 +105,7 @@ def deliver(
     ship_package(batches.sparkSession)
     lanes = (
         batches.select("lane", "batch_no", "n_rows", "body", *carry)
-        .repartition(max_lanes, "lane")
+        .repartitionByRange(max_lanes, "lane")
         .sortWithinPartitions("lane", "batch_no")
     )
     lanes.mapInArrow(run, schema).write.mode("errorifexists").parquet(receipts_path)

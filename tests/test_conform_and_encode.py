@@ -124,3 +124,8 @@ def test_decode_fails_on_bad_datetime_text(spark):
     bad = spark.createDataFrame([('{"rows":[{"when":"yesterday"}]}',)], "body string")
     with pytest.raises(Exception):
         decode_bodies(bad, [("when", "Datetime")]).collect()
+
+
+def test_encoding_has_no_python(frame):
+    plan = encode_rows(frame, keep=["id"])._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "ArrowEval" not in plan
