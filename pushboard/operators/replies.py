@@ -125,3 +125,27 @@ def latency_percentiles(replies: DataFrame, accuracy: int = 10_000) -> DataFrame
             F.col("_p")[2].alias("p99_ms"),
         )
     )
+
+
+def retry_outcomes(replies: DataFrame) -> DataFrame:
+    """Per attempt number: replies, accepted replies and the share accepted.
+
+    Shows whether resending pays off: a falling share over attempts means
+    failures are persistent rather than transient.
+    """
+    u = unique_replies(replies, ["reply_id", "attempt", "status"])
+    return u.groupBy("attempt").agg(
+        F.count(F.lit(1)).alias("n_replies"),
+        F.sum(is_ok(F.col("status")).cast("long")).alias("n_ok"),
+    ).withColumn("ok_share", F.col("n_ok") / F.col("n_replies"))
+
+
+def errors_hourly(replies: DataFrame) -> DataFrame:
+    """Failed replies per UTC hour of sending and status class (``no reply`` for timeouts)."""
+    from pushboard.functions.datetimes import utc_hour
+
+    u = unique_replies(replies, ["reply_id", "sent_at", "status"]).where(~is_ok(F.col("status")))
+    cls = F.coalesce(status_class(F.col("status")), F.lit("no reply"))
+    return u.groupBy(utc_hour(F.col("sent_at")).alias("hour"), cls.alias("status_class")).agg(
+        F.count(F.lit(1)).alias("n_failed")
+    )

@@ -91,3 +91,30 @@ SELECT request_id, lane, batch_no, count(*) AS attempts,
        arg_max(error, (attempt, sent_at, reply_id)) AS last_error
 FROM c GROUP BY 1, 2, 3 HAVING NOT bool_or(ok)
 """
+
+
+def retry_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replies and the share accepted per attempt number."""
+    return rp.retry_outcomes(_replies(spark, sf_dir))
+
+
+def errors_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Failed replies per hour and status class."""
+    return rp.errors_hourly(_replies(spark, sf_dir))
+
+
+RETRY_OUTCOMES_SQL = """
+WITH u AS (SELECT DISTINCT reply_id, attempt, status FROM replies)
+SELECT attempt, count(*) AS n_replies,
+       sum(CASE WHEN status BETWEEN 200 AND 299 THEN 1 ELSE 0 END) AS n_ok,
+       sum(CASE WHEN status BETWEEN 200 AND 299 THEN 1 ELSE 0 END) / count(*) AS ok_share
+FROM u GROUP BY 1
+"""
+
+ERRORS_HOURLY_SQL = """
+WITH u AS (SELECT DISTINCT reply_id, sent_at, status FROM replies)
+SELECT date_trunc('hour', sent_at) AS hour,
+       coalesce(left(CAST(status AS VARCHAR), 1) || 'xx', 'no reply') AS status_class,
+       count(*) AS n_failed
+FROM u WHERE NOT coalesce(status BETWEEN 200 AND 299, false) GROUP BY 1, 2
+"""
