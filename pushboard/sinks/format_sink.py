@@ -29,6 +29,7 @@ from dataclasses import dataclass
 from typing import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
@@ -88,6 +89,21 @@ def wire_value(value, dtype: T.DataType):
     return value
 
 
+def wire_column(arr: pa.Array, dtype: T.DataType) -> list:
+    """One column of an Arrow batch as conformed wire values, converted column-wise."""
+    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
+        as_double = pc.cast(arr, pa.float64())
+        return pc.if_else(pc.is_finite(as_double), as_double, pa.scalar(None, pa.float64())).to_pylist()
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        if pa.types.is_date(arr.type):
+            seconds = pc.cast(pc.cast(arr, pa.date32()), pa.timestamp("s"))
+        else:
+            wall = pc.cast(arr, pa.timestamp(arr.type.unit))  # zoned values: UTC wall-clock
+            seconds = pc.cast(pc.floor_temporal(wall, unit="second"), pa.timestamp("s"))
+        return pc.strftime(seconds, format="%Y-%m-%d %H:%M:%S").to_pylist()
+    return arr.to_pylist()
+
+
 @dataclass
 class _Commit(WriterCommitMessage):
     calls: int
@@ -106,9 +122,9 @@ class PushWriter(DataSourceArrowWriter):
         names = [f.name for f in self.schema.fields]
         types = [f.dataType for f in self.schema.fields]
         for rb in batches:
-            for row in rb.to_pylist():
-                obj = {n: wire_value(row.get(n), t) for n, t in zip(names, types)}
-                yield json.dumps(obj, ensure_ascii=False, allow_nan=False)
+            columns = [wire_column(rb.column(i), t) for i, t in enumerate(types)]
+            for values in zip(*columns):
+                yield json.dumps(dict(zip(names, values)), ensure_ascii=False, allow_nan=False)
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Commit:
         from pyspark import TaskContext
