@@ -10,7 +10,8 @@ Options (keys are case-insensitive):
   function cannot be passed directly). Other options are passed through to it.
 
 Only ``append`` and ``overwrite`` are accepted (Spark refuses other modes for
-Python data sources before any call). Options are checked and the destination
+Python data sources before any call). ``writeStream.format("pushboard")``
+delivers every micro-batch the same way and never clears the table. Options are checked and the destination
 is resolved or created once, on the driver, before any row is sent. The
 writer sees the frame's rows as Arrow batches, so it conforms and encodes
 them in Python; for large frames prefer
@@ -32,7 +33,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceArrowWriter,
+    DataSourceStreamArrowWriter,
+    WriterCommitMessage,
+)
 
 from pushboard.functions.types import check_schema
 from pushboard.operators.delivery import DeliveryError, cut_stream
@@ -142,6 +148,22 @@ class PushWriter(DataSourceArrowWriter):
         return _Commit(calls, rows)
 
 
+class PushStreamWriter(DataSourceStreamArrowWriter):
+    """Delivers each micro-batch's rows like :class:`PushWriter`; nothing to commit afterwards."""
+
+    def __init__(self, batch_writer: PushWriter):
+        self.batch_writer = batch_writer
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Commit:
+        return self.batch_writer.write(iterator)
+
+    def commit(self, messages, batchId) -> None:
+        return None
+
+    def abort(self, messages, batchId) -> None:
+        return None
+
+
 class PushDataSource(DataSource):
     """Write-only data source that delivers rows to a dashboard service."""
 
@@ -171,6 +193,11 @@ class PushDataSource(DataSource):
         )
         return PushWriter(target.rows_url(did, table, gid), opts, schema, size, timeout)
 
+    def streamWriter(self, schema: T.StructType, overwrite: bool) -> PushStreamWriter:
+        """The stream form: every micro-batch is appended. Spark may call this more than
+        once for one query, so it never clears; the destination is looked up or created."""
+        return PushStreamWriter(self.writer(schema, False))
+
 
 def register(spark: SparkSession) -> None:
     """Register the ``pushboard`` format with the session.

@@ -120,3 +120,26 @@ def test_redeliver_rounds_until_accepted_or_limit(spark, workdir):
         (1, 1, 0, 0, 400), (1, 1, 1, 0, 200), (1, 2, 0, 0, 200),
         (2, 1, 0, 0, 400), (3, 1, 0, 0, 400),
     ]
+
+
+def test_stream_form_of_the_format_writer(spark, workdir):
+    register(spark)
+    source = os.path.join(workdir, "source")
+    _events(spark, 40, parts=4).write.parquet(source)
+    spool = os.path.join(workdir, "spool")
+    stream = spark.readStream.schema("event_id long, kind string, value double").option(
+        "maxFilesPerTrigger", 2
+    ).parquet(source)
+    query = (
+        stream.writeStream.format("pushboard")
+        .option("dataset", "d").option("table", "t").option("uri", URI)
+        .option("send_factory", "tests.fakes:spool_factory").option("spool", spool).option("batchSize", 7)
+        .option("checkpointLocation", os.path.join(workdir, "ckpt"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    calls = _row_calls(SpoolService(spool))
+    sent = sorted(row["event_id"] for c in calls for row in json.loads(c["body"])["rows"])
+    assert sent == list(range(40)) and all(len(json.loads(c["body"])["rows"]) <= 7 for c in calls)
+    assert not [c for c in SpoolService(spool).calls() if c["method"] == "DELETE"]
