@@ -88,16 +88,24 @@ def flatten_nested(df: DataFrame, sep: str = "_") -> DataFrame:
 
 
 def distinct_names(df: DataFrame) -> DataFrame:
-    """Rename columns whose names repeat ignoring case (``name``, ``Name``) to ``Name_2`` and so on.
+    """Rename columns whose names repeat ignoring case (``name``, ``Name``).
 
     Files written by Spark and most dashboards compare column names without
-    case, so such columns cannot be stored side by side. Renaming is by
-    position, which needs no name resolution.
+    case, so such columns cannot be stored side by side. Within each group the
+    all-lower-case name (else the first) is kept and the others get ``_2``,
+    ``_3`` and so on. Renaming is by position, which needs no name resolution.
     """
-    seen: dict[str, int] = {}
-    names = []
-    for name in df.columns:
-        k = name.lower()
-        seen[k] = seen.get(k, 0) + 1
-        names.append(name if seen[k] == 1 else f"{name}_{seen[k]}")
+    groups: dict[str, list[int]] = {}
+    for i, name in enumerate(df.columns):
+        groups.setdefault(name.lower(), []).append(i)
+    names = list(df.columns)
+    for key, idxs in groups.items():
+        if len(idxs) == 1:
+            continue
+        keep = next((i for i in idxs if df.columns[i] == key), idxs[0])
+        n = 1
+        for i in idxs:
+            if i != keep:
+                n += 1
+                names[i] = f"{df.columns[i]}_{n}"
     return df.toDF(*names) if names != df.columns else df

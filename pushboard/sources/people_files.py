@@ -140,6 +140,17 @@ def infer_json(spark: SparkSession, lines: DataFrame, doc_col: str = "doc") -> D
     """Read JSON lines with a schema Spark infers from all of them.
 
     Blank lines are skipped; lines Spark cannot read land in ``_corrupt_record``.
+    Inference lists a key twice when an object repeats it; the schema keeps one
+    field per exact name before the lines are parsed with it.
     """
     docs = lines.where(F.trim(F.col(doc_col)) != "").select(doc_col).rdd.map(lambda r: r[0])
-    return spark.read.json(docs, mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt_record")
+    inferred = spark.read.json(docs, mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt_record").schema
+    seen: set[str] = set()
+    fields = []
+    for f in inferred.fields:
+        if f.name not in seen:
+            seen.add(f.name)
+            fields.append(f)
+    return spark.read.json(
+        docs, schema=T.StructType(fields), mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt_record"
+    )
