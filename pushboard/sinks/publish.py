@@ -53,7 +53,7 @@ def normalize_mode(mode: str | None, source: str = "dataframe") -> str:
     return m
 
 
-def _align_to_stored(df: DataFrame, stored: T.StructType, table: str) -> DataFrame:
+def align_to_stored(df: DataFrame, stored: T.StructType, table: str) -> DataFrame:
     """Select the frame's columns by name in the stored order, or fail listing the differences."""
     have = {f.name: f.dataType for f in df.schema.fields}
     want = {f.name: f.dataType for f in stored.fields}
@@ -89,7 +89,7 @@ def publish(
         raise TableExistsError(f"table {table} already exists")
     if m == "ignore":
         return "skip"
-    aligned = _align_to_stored(conformed, target.schema(spark, dataset, table, group), table)
+    aligned = align_to_stored(conformed, target.schema(spark, dataset, table, group), table)
     if m == "append":
         target.append(aligned, dataset, table, group)
         return "append"
@@ -144,7 +144,7 @@ def publish_dataset(
     if m == "errorifexists" and present:
         raise TableExistsError(f"table {sorted(present)[0]} already exists")
     for name in present:
-        _align_to_stored(conformed[name], target.schema(spark, dataset, name, group), name)
+        align_to_stored(conformed[name], target.schema(spark, dataset, name, group), name)
     declare(spark, target, dataset, {n: df.schema for n, df in conformed.items()}, group)
     actions = {}
     for name, df in conformed.items():

@@ -31,8 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pushboard.operators.conform import conform
 from pushboard.operators.retention import keep_newest
-from pushboard.sinks.publish import declare, normalize_mode
-from pushboard.sinks.table_target import TableTarget, _hadoop
+from pushboard.sinks.publish import align_to_stored, declare, normalize_mode
+from pushboard.sinks.table_target import TableTarget, hadoop_path
 
 # The declared schema of the message feed.
 MESSAGES_SCHEMA = T.StructType(
@@ -110,7 +110,7 @@ class StreamPublisher:
         self.query_tag = hashlib.sha1(self.checkpoint.encode("utf-8")).hexdigest()[:16]
 
     def _is_new_checkpoint(self, spark: SparkSession) -> bool:
-        fs, p = _hadoop(spark, f"{self.checkpoint}/offsets")
+        fs, p = hadoop_path(spark, f"{self.checkpoint}/offsets")
         return not fs.exists(p)
 
     def prepare(self, sdf: DataFrame) -> None:
@@ -137,9 +137,8 @@ class StreamPublisher:
             for name, feed in self.feeds.items():
                 if self.target.batch_done(spark, self.dataset, name, tag, self.group):
                     continue
-                rows = conform(feed.rows(batch))
                 stored = self.target.schema(spark, self.dataset, name, self.group)
-                rows = rows.select([F.col(f"`{f.name}`").cast(f.dataType) for f in stored.fields])
+                rows = align_to_stored(conform(feed.rows(batch)), stored, name)
                 if feed.keep_newest is None and feed.key is None:
                     self.target.write_batch(rows, self.dataset, name, tag, self.group)
                     continue
