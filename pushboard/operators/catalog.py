@@ -287,3 +287,20 @@ def request_volume_daily(requests: DataFrame) -> DataFrame:
         "source",
         effective_mode(F.col("mode"), F.col("source")).alias("mode"),
     ).agg(F.count(F.lit(1)).alias("n_requests"), F.sum("n_rows").alias("n_rows"))
+
+
+def dataset_inventory(destinations: DataFrame) -> DataFrame:
+    """One row per stored dataset: where it lives, its tables and columns, retention and age.
+
+    Logged copies of a column row count once. Retention is the policy the
+    dataset declares (``none`` when it declares none).
+    """
+    cols = destinations.dropDuplicates(["dataset_id", "table_name", "column_name"])
+    return cols.groupBy("dataset_id").agg(
+        F.max("group_name").alias("group_name"),
+        F.max("dataset_name").alias("dataset_name"),
+        F.count_distinct("table_name").alias("n_tables"),
+        F.count(F.lit(1)).alias("n_columns"),
+        F.coalesce(F.max("retention"), F.lit("none")).alias("retention"),
+        F.min("created_at").alias("created_at"),
+    )

@@ -253,3 +253,20 @@ SELECT request_id,
        || '/datasets/' || url_encode(dataset_id) || '/tables/' || url_encode(table_name) || '/rows' AS path
 FROM full_res WHERE table_exists
 """
+
+
+def dataset_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per stored dataset: workspace, name, tables, columns, retention and creation time."""
+    return catalog.dataset_inventory(read_table(spark, sf_dir, "destinations"))
+
+
+DATASET_INVENTORY_SQL = """
+WITH cols AS (
+  SELECT * FROM destinations
+  QUALIFY row_number() OVER (PARTITION BY dataset_id, table_name, column_name ORDER BY created_at) = 1
+)
+SELECT dataset_id, max(group_name) AS group_name, max(dataset_name) AS dataset_name,
+       count(DISTINCT table_name) AS n_tables, count(*) AS n_columns,
+       coalesce(max(retention), 'none') AS retention, min(created_at) AS created_at
+FROM cols GROUP BY 1
+"""

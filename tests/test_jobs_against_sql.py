@@ -26,6 +26,7 @@ CASES = [
     (catalog_jobs.schema_check, catalog_jobs.SCHEMA_CHECK_SQL),
     (catalog_jobs.describe_schema, catalog_jobs.DESCRIBE_SCHEMA_SQL),
     (catalog_jobs.delivery_plan, catalog_jobs.DELIVERY_PLAN_SQL),
+    (catalog_jobs.dataset_inventory, catalog_jobs.DATASET_INVENTORY_SQL),
     (catalog_jobs.dataset_definitions, catalog_jobs.DATASET_DEFINITIONS_SQL),
     (catalog_jobs.request_paths, catalog_jobs.REQUEST_PATHS_SQL),
     (catalog_jobs.request_volume_daily, catalog_jobs.REQUEST_VOLUME_DAILY_SQL),
