@@ -120,8 +120,17 @@ class PushTarget:
         return self._call("POST", url, body).get("id")
 
     def clear(self, dataset_id: str, table: str, group_id: Optional[str] = None) -> None:
+        """Remove every row of a pushed table; its column list stays."""
         self._call("DELETE", self.rows_url(dataset_id, table, group_id))
 
+    def replace_columns(
+        self, dataset_id: str, table: str, columns: list[tuple[str, str]], group_id: Optional[str] = None
+    ) -> None:
+        """Replace a pushed table's column list; what happens to stored rows is up to the service."""
+        body = json.dumps({"name": table, "columns": [{"name": n, "dataType": d} for n, d in columns]})
+        url = f"{self.base(group_id)}/datasets/{segment(dataset_id)}/tables/{segment(table)}"
+        self._call("PUT", url, body)
+
     def prepare(
         self, dataset: str, tables: dict[str, list[tuple[str, str]]], mode: str = "append", group: Optional[str] = None
     ) -> tuple[Optional[str], str]:

@@ -143,3 +143,23 @@ def test_stream_form_of_the_format_writer(spark, workdir):
     sent = sorted(row["event_id"] for c in calls for row in json.loads(c["body"])["rows"])
     assert sent == list(range(40)) and all(len(json.loads(c["body"])["rows"]) <= 7 for c in calls)
     assert not [c for c in SpoolService(spool).calls() if c["method"] == "DELETE"]
+
+
+def test_catalog_calls_follow_the_rest_layout(spark, workdir):
+    service = SpoolService(os.path.join(workdir, "spool"))
+    target = PushTarget(URI, service)
+    gid, did = target.prepare("Sales", {"Orders": [("id", "Int64"), ("when", "Datetime")]}, "append")
+    target.replace_columns(did, "Orders items", [("id", "Int64")], group_id="g 1")
+    target.clear(did, "Orders")
+    calls = [(c["method"], c["url"]) for c in service.calls()]
+    assert calls == [
+        ("GET", URI + "/datasets"),
+        ("POST", URI + "/datasets?retentionPolicy=basicFIFO"),
+        ("PUT", URI + "/groups/g%201/datasets/ds-1/tables/Orders%20items"),
+        ("DELETE", URI + "/datasets/ds-1/tables/Orders/rows"),
+    ]
+    created = json.loads(service.calls()[1]["body"])
+    assert created == {
+        "name": "Sales",
+        "tables": [{"name": "Orders", "columns": [{"name": "id", "dataType": "Int64"}, {"name": "when", "dataType": "Datetime"}]}],
+    }
