@@ -188,7 +188,7 @@ class PushDataSource(DataSource):
         timeout = float(_option(opts, "timeout") or 30)
         columns = check_schema(schema)
         target = PushTarget(uri, load_send(opts), timeout)
-        gid, did = target.prepare(
+        gid, did, _ = target.prepare(
             dataset, {table: columns}, "overwrite" if overwrite else "append", _option(opts, "group")
         )
         return PushWriter(target.rows_url(did, table, gid), opts, schema, size, timeout)

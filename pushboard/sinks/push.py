@@ -133,27 +133,30 @@ class PushTarget:
 
     def prepare(
         self, dataset: str, tables: dict[str, list[tuple[str, str]]], mode: str = "append", group: Optional[str] = None
-    ) -> tuple[Optional[str], str]:
+    ) -> tuple[Optional[str], str, bool]:
         """Resolve the group and dataset once, creating the dataset if absent; apply the save mode.
 
-        Returns (group id, dataset id). Existence is judged per table: a
-        dataset that lacks one of the tables is an error, because the service
-        has no call to add a table to an existing dataset.
+        Returns (group id, dataset id, whether rows should be sent): under
+        ``ignore`` an existing table receives nothing. Existence is judged per
+        table: a dataset that lacks one of the tables is an error, because the
+        service has no call to add a table to an existing dataset.
         """
         gid = self.group_id(group)
         did = self.dataset_id(dataset, gid)
         if did is None:
-            return gid, self.create_dataset(dataset, tables, gid)
+            return gid, self.create_dataset(dataset, tables, gid), True
         present = set(self.tables(did, gid))
         missing = [t for t in tables if t not in present]
         if missing:
             raise ServiceError(f"table {missing[0]} is not declared in dataset {dataset}")
         if mode == "errorifexists":
             raise ServiceError(f"table {next(iter(tables))} already exists")
+        if mode == "ignore":
+            return gid, did, False
         if mode == "overwrite":
             for t in tables:
                 self.clear(did, t, gid)
-        return gid, did
+        return gid, did, True
 
 
 RECEIPT_FIELDS = [

@@ -17,6 +17,7 @@ from typing import Optional
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pushboard.functions.json_rows import encode_rows
 from pushboard.operators.batching import (
@@ -29,7 +30,7 @@ from pushboard.operators.batching import (
 from pushboard.operators.conform import column_list
 from pushboard.operators.delivery import deliver, deliver_partitions
 from pushboard.sinks.publish import normalize_mode
-from pushboard.sinks.push import PushTarget
+from pushboard.sinks.push import RECEIPT_FIELDS, PushTarget
 
 
 def publish_push(
@@ -54,9 +55,11 @@ def publish_push(
     m = normalize_mode(mode)
     columns = column_list(df)
     encoded = encode_rows(df, keep=[key])
-    gid, did = target.prepare(dataset, {table: columns}, m, group)
-    if m == "ignore":
-        return df.sparkSession.createDataFrame([], "lane int")
+    gid, did, send_rows = target.prepare(dataset, {table: columns}, m, group)
+    if not send_rows:
+        return df.sparkSession.createDataFrame(
+            [], T.StructType(RECEIPT_FIELDS + [T.StructField("min_key", T.LongType()), T.StructField("max_key", T.LongType())])
+        )
     batches = cut_batches(encoded, key, lanes, size)
     return deliver(
         batches, target, target.rows_url(did, table, gid), receipts_path, lanes, on_error, carry=["min_key", "max_key"]
@@ -81,9 +84,9 @@ def publish_push_partitions(
     m = normalize_mode(mode)
     columns = column_list(df)
     encoded = encode_rows(df)
-    gid, did = target.prepare(dataset, {table: columns}, m, group)
-    if m == "ignore":
-        return df.sparkSession.createDataFrame([], "lane int")
+    gid, did, send_rows = target.prepare(dataset, {table: columns}, m, group)
+    if not send_rows:
+        return df.sparkSession.createDataFrame([], T.StructType(RECEIPT_FIELDS))
     capped = cap_partitions(encoded, max_partitions, shuffle)
     return deliver_partitions(capped, target, target.rows_url(did, table, gid), receipts_path, size, on_error)
 

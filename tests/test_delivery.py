@@ -148,7 +148,7 @@ def test_stream_form_of_the_format_writer(spark, workdir):
 def test_catalog_calls_follow_the_rest_layout(spark, workdir):
     service = SpoolService(os.path.join(workdir, "spool"))
     target = PushTarget(URI, service)
-    gid, did = target.prepare("Sales", {"Orders": [("id", "Int64"), ("when", "Datetime")]}, "append")
+    gid, did, _ = target.prepare("Sales", {"Orders": [("id", "Int64"), ("when", "Datetime")]}, "append")
     target.replace_columns(did, "Orders items", [("id", "Int64")], group_id="g 1")
     target.clear(did, "Orders")
     calls = [(c["method"], c["url"]) for c in service.calls()]
