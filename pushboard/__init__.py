@@ -14,8 +14,11 @@ to happen per batch or per line.
 
 from pushboard.functions.types import DEST_TYPES, UnsupportedTypeError
 from pushboard.operators.conform import conform, describe
-from pushboard.sinks.table_target import TableTarget
 from pushboard.sinks.publish import publish, publish_dataset, publish_records, truncate
+from pushboard.sinks.push import PushTarget, Reply
+from pushboard.sinks.push_publish import publish_push, publish_push_partitions
+from pushboard.sinks.table_target import TableTarget
+from pushboard.streaming.stream_sink import StreamPublisher, TableFeed, read_file_stream
 
 __all__ = [
     "DEST_TYPES",
@@ -27,4 +30,11 @@ __all__ = [
     "publish_dataset",
     "publish_records",
     "truncate",
+    "PushTarget",
+    "Reply",
+    "publish_push",
+    "publish_push_partitions",
+    "StreamPublisher",
+    "TableFeed",
+    "read_file_stream",
 ]
