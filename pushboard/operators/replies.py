@@ -40,6 +40,13 @@ def classify(replies: DataFrame) -> DataFrame:
     return classified(replies)
 
 
+def with_outcome(receipts: DataFrame) -> DataFrame:
+    """Any frame of replies (such as delivery receipts) with ``ok`` and ``error`` added."""
+    return receipts.withColumn("ok", is_ok(F.col("status"))).withColumn(
+        "error", error_message(F.col("status"), F.col("status_text"), F.col("content_type"), F.col("body"))
+    )
+
+
 def outcomes(replies: DataFrame) -> DataFrame:
     """Replies per (ok, error)."""
     return classified(replies).groupBy("ok", "error").agg(F.count(F.lit(1)).alias("n_replies"))

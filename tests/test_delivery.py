@@ -163,3 +163,16 @@ def test_catalog_calls_follow_the_rest_layout(spark, workdir):
         "name": "Sales",
         "tables": [{"name": "Orders", "columns": [{"name": "id", "dataType": "Int64"}, {"name": "when", "dataType": "Datetime"}]}],
     }
+
+
+def test_receipts_are_classified_like_replies(spark, workdir):
+    from pushboard.operators.replies import with_outcome
+
+    service = SpoolService(os.path.join(workdir, "spool"), refuse='"event_id":4,')
+    encoded = encode_rows(_events(spark, 10), keep=["event_id"])
+    receipts = deliver(
+        cut_batches(encoded, "event_id", lanes=1, batch_size=3), PushTarget(URI, service), URI + "/rows",
+        os.path.join(workdir, "r"), max_lanes=1, on_error="record",
+    )
+    got = sorted((r["batch_no"], r["ok"], r["error"]) for r in with_outcome(receipts).collect())
+    assert got == [(0, True, None), (1, False, "bad row")]
