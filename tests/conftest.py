@@ -1,10 +1,22 @@
 import os
 import tempfile
+import zipfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
+def _zip_tests() -> str:
+    """The tests package as a zip, so Python workers started elsewhere can import its fakes."""
+    here = os.path.dirname(os.path.abspath(__file__))
+    path = os.path.join(tempfile.mkdtemp(prefix="pushboard-tests-pkg-"), "tests.zip")
+    with zipfile.ZipFile(path, "w") as zf:
+        for name in os.listdir(here):
+            if name.endswith(".py"):
+                zf.write(os.path.join(here, name), os.path.join("tests", name))
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -18,6 +30,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pushboard-tests-"))
+    session.sparkContext.addPyFile(_zip_tests())
     yield session
 
 
