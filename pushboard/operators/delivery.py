@@ -14,6 +14,7 @@ no idempotency key, so a retried task resends the batches of its lanes.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from typing import Iterator, Optional
 
 import pyarrow as pa
@@ -26,6 +27,25 @@ from pushboard.sinks.push import RECEIPT_FIELDS, PushTarget, Reply, reply_error
 
 ON_ERROR = ("raise", "record")
 
+# Request bodies reach Python in Arrow batches of at most this many bodies, so a
+# task holds a bounded number of (up to batch-size-row) bodies in memory.
+BODIES_PER_ARROW_BATCH = 64
+
+
+@contextmanager
+def _arrow_batch_records(spark, records: int):
+    """Set the Arrow batch length for the actions inside, then restore the session's value."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(records))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
 
 class DeliveryError(RuntimeError):
     pass
@@ -108,7 +128,8 @@ def deliver(
         .repartitionByRange(max_lanes, "lane")
         .sortWithinPartitions("lane", "batch_no")
     )
-    lanes.mapInArrow(run, schema).write.mode("errorifexists").parquet(receipts_path)
+    with _arrow_batch_records(batches.sparkSession, BODIES_PER_ARROW_BATCH):
+        lanes.mapInArrow(run, schema).write.mode("errorifexists").parquet(receipts_path)
     return batches.sparkSession.read.parquet(receipts_path)
 
 
@@ -211,14 +232,15 @@ def redeliver(
     remaining = batches
     for r in range(1, max_rounds + 1):
         path = f"{receipts_root.rstrip('/')}/round-{r:03d}"
-        (
-            remaining.select("request_id", "lane", "batch_no", "n_rows", "url", "body")
-            .repartition(max_lanes, "request_id", "lane")
-            .sortWithinPartitions("request_id", "lane", "batch_no")
-            .mapInArrow(run, schema)
-            .write.mode("errorifexists")
-            .parquet(path)
-        )
+        with _arrow_batch_records(spark, BODIES_PER_ARROW_BATCH):
+            (
+                remaining.select("request_id", "lane", "batch_no", "n_rows", "url", "body")
+                .repartition(max_lanes, "request_id", "lane")
+                .sortWithinPartitions("request_id", "lane", "batch_no")
+                .mapInArrow(run, schema)
+                .write.mode("errorifexists")
+                .parquet(path)
+            )
         receipts = spark.read.parquet(path).withColumn("round", F.lit(r))
         rounds.append(receipts)
         accepted = receipts.where(F.col("status").between(200, 299)).select(*keys)
