@@ -3,7 +3,7 @@
 A dataset is a named set of tables; a table is a list of typed columns. Every
 frame is first conformed to the five column types a dashboard stores (Int64,
 Double, String, Boolean, Datetime), then either stored as a Parquet table under
-``<root>/<group>/<dataset>/<table>`` (the table target) or encoded as JSON and
+``<root>/<dataset>/<table>`` (the table target; shared workspaces below ``<root>/@groups``) or encoded as JSON and
 handed in bounded, ordered batches to a caller-supplied ``send`` function on
 the executors (the push target).
 

@@ -167,3 +167,13 @@ def test_records_take_columns_from_the_type_and_append_false_replaces(spark, tar
     assert [tuple(r) for r in rows] == [
         ("Joe", 24, 1.5, dt.datetime(2015, 1, 1), dt.datetime(2015, 1, 1, 5, 0, 0))
     ]
+
+
+def test_layout_is_root_dataset_table(spark, target, workdir):
+    import os
+
+    publish(_people(spark, [1]), target, "People", "people")
+    assert os.path.isdir(os.path.join(workdir, "People", "people", "v00000001", "base"))
+    target.create_group(spark, "Ops Team")
+    publish(_people(spark, [1]), target, "People", "people", group="Ops Team")
+    assert os.path.isdir(os.path.join(workdir, "@groups", "Ops%20Team", "People", "people", "v00000001", "base"))
