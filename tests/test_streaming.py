@@ -110,3 +110,43 @@ def test_fanout_declares_both_tables_before_the_first_batch(spark, workdir):
     assert target.exists(spark, "Social", "Messages") and target.exists(spark, "Social", "Tags")
     assert target.read(spark, "Social", "Tags").columns == ["id", "tag", "author"]
     assert message_rows(schema_df).columns == ["id", "created_at", "text", "author"]
+
+
+def test_push_stream_sends_every_row_once_across_a_restart(spark, workdir):
+    import json
+
+    from pushboard.sinks.push import PushTarget
+    from pushboard.streaming.push_stream import push_stream
+    from tests.fakes import SpoolService
+
+    stage = os.path.join(workdir, "stage")
+    _write_part(spark, stage, _rows(0, 12), "a")
+    _write_part(spark, stage, _rows(12, 30), "b")
+    source = os.path.join(workdir, "source")
+    os.makedirs(source)
+    schema = spark.read.parquet(os.path.join(stage, "a")).schema
+    service = SpoolService(os.path.join(workdir, "spool"))
+    target = PushTarget("https://dashboards.invalid/v1.0", service)
+
+    def arrive(name):
+        for f in os.listdir(os.path.join(stage, name)):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(stage, name, f), os.path.join(source, f"{name}-{f}"))
+
+    def run():
+        q = push_stream(
+            read_file_stream(spark, source, schema), target, "Social", "Messages",
+            os.path.join(workdir, "receipts"), os.path.join(workdir, "ckpt"), key="msg_id", lanes=2, batch_size=5,
+        )
+        q.awaitTermination()
+
+    arrive("a")
+    run()
+    arrive("b")
+    run()
+    sent = sorted(
+        row["msg_id"]
+        for c in service.calls() if c["method"] == "POST" and c["url"].endswith("/rows")
+        for row in json.loads(c["body"])["rows"]
+    )
+    assert sent == list(range(30))
