@@ -44,14 +44,9 @@ def row_json(conformed: DataFrame) -> Column:
 
 
 def encode_rows(df: DataFrame, keep: list[str] | None = None, json_col: str = "json") -> DataFrame:
-    """Conform ``df`` and encode each row; ``keep`` names raw columns carried alongside."""
-    keep = keep or []
+    """Conform ``df`` and encode each row; ``keep`` names conformed columns carried alongside."""
     conformed = conform(df)
-    extra = [F.col(f"`{k}`").alias(f"_keep_{i}") for i, k in enumerate(keep)]
-    out = conformed.select(*extra, row_json(conformed).alias(json_col))
-    for i, k in enumerate(keep):
-        out = out.withColumnRenamed(f"_keep_{i}", k)
-    return out
+    return conformed.select(*[F.col(f"`{k}`") for k in keep or []], row_json(conformed).alias(json_col))
 
 
 def _wire_schema(columns: list[tuple[str, str]]) -> T.StructType:
