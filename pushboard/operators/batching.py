@@ -63,6 +63,8 @@ def lane_positions(
     order: list[Column],
     max_lanes: int,
     partitions: int | None = None,
+    lane_name: str = "lane",
+    pos_name: str = "pos",
 ) -> DataFrame:
     """Add ``lane`` and ``pos``, the 0-based rank of each row within its lane in ``order``.
 
@@ -75,8 +77,8 @@ def lane_positions(
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     data_cols = [F.col(f"`{c}`") for c in df.columns]
     tie = F.xxhash64(*data_cols) if data_cols else F.lit(0)
-    keyed = df.withColumn("lane", lane).withColumn("_tie", tie)
-    sort_keys = [F.col("lane"), *order, F.col("_tie")]
+    keyed = df.withColumn("_lane", lane).withColumn("_tie", tie)
+    sort_keys = [F.col("_lane"), *order, F.col("_tie")]
     ranged = checkpointed(
         keyed.repartitionByRange(n_parts, *sort_keys)
         .sortWithinPartitions(*sort_keys)
@@ -84,16 +86,17 @@ def lane_positions(
         .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     )
-    counts = ranged.groupBy("_pid", "lane").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
-    before = Window.partitionBy("lane").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy("_pid", "_lane").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
+    before = Window.partitionBy("_lane").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_pid", "lane", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+        "_pid", "_lane", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
     if n_parts + max_lanes <= 1_000_000:
         offsets = F.broadcast(offsets)
     return (
-        ranged.join(offsets, ["_pid", "lane"])
-        .withColumn("pos", F.col("_offset") + F.col("_local") - F.col("_first"))
+        ranged.join(offsets, ["_pid", "_lane"])
+        .withColumn(pos_name, F.col("_offset") + F.col("_local") - F.col("_first"))
+        .withColumnRenamed("_lane", lane_name)
         .drop("_tie", "_mid", "_pid", "_local", "_first", "_offset")
     )
 

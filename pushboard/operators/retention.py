@@ -26,8 +26,8 @@ def keep_newest(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
         raise ValueError("n must not be negative")
     if n <= TOP_N_LIMIT:
         return df.orderBy(*order).limit(n)
-    ranked = lane_positions(df, F.lit(0), order, max_lanes=1)
-    return ranked.where(F.col("pos") < n).drop("lane", "pos")
+    ranked = lane_positions(df, F.lit(0), order, max_lanes=1, lane_name="_cut_lane", pos_name="_cut_pos")
+    return ranked.where(F.col("_cut_pos") < n).drop("_cut_lane", "_cut_pos")
 
 
 def keep_newest_per(df: DataFrame, n: int, by: str, order: list[Column]) -> DataFrame:
@@ -43,7 +43,9 @@ def keep_newest_per(df: DataFrame, n: int, by: str, order: list[Column]) -> Data
     if n > limit_threshold:
         groups = df.select(by).distinct().limit(MAX_RANKED_GROUPS + 1).count()
         if groups <= MAX_RANKED_GROUPS:
-            ranked = lane_positions(df, F.col(by), order, max_lanes=groups)
-            return ranked.where(F.col("pos") < n).drop("lane", "pos")
+            ranked = lane_positions(
+                df, F.col(by), order, max_lanes=groups, lane_name="_cut_lane", pos_name="_cut_pos"
+            )
+            return ranked.where(F.col("_cut_pos") < n).drop("_cut_lane", "_cut_pos")
     w = Window.partitionBy(by).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")

@@ -177,3 +177,17 @@ def test_layout_is_root_dataset_table(spark, target, workdir):
     target.create_group(spark, "Ops Team")
     publish(_people(spark, [1]), target, "People", "people", group="Ops Team")
     assert os.path.isdir(os.path.join(workdir, "@groups", "Ops%20Team", "People", "people", "v00000001", "base"))
+
+
+def test_large_cuts_per_group_keep_user_columns(spark, monkeypatch):
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "2")
+    try:
+        df = spark.createDataFrame(
+            [("a", i, i % 3) for i in range(20)] + [("b", i, 7) for i in range(4)], "g string, id long, lane int"
+        )
+        kept = keep_newest_per(df, 5, "g", [F.col("id").desc()]).collect()
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+    assert sorted((r["g"], r["id"], r["lane"]) for r in kept) == (
+        [("a", i, i % 3) for i in range(15, 20)] + [("b", i, 7) for i in range(4)]
+    )
