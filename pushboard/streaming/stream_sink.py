@@ -108,6 +108,7 @@ class StreamPublisher:
         self.mode = normalize_mode(mode, source="stream")
         self.group = group
         self.query_tag = hashlib.sha1(self.checkpoint.encode("utf-8")).hexdigest()[:16]
+        self._stored: dict[str, T.StructType] = {}
 
     def _is_new_checkpoint(self, spark: SparkSession) -> bool:
         fs, p = hadoop_path(spark, f"{self.checkpoint}/offsets")
@@ -127,6 +128,7 @@ class StreamPublisher:
             for name, schema in schemas.items():
                 if name not in created:
                     self.target.write_version(spark.createDataFrame([], schema), self.dataset, name, self.group)
+        self._stored = {name: self.target.schema(spark, self.dataset, name, self.group) for name in schemas}
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch to every table, one after another; safe to call again for the same id."""
@@ -137,7 +139,7 @@ class StreamPublisher:
             for name, feed in self.feeds.items():
                 if self.target.batch_done(spark, self.dataset, name, tag, self.group):
                     continue
-                stored = self.target.schema(spark, self.dataset, name, self.group)
+                stored = self._stored.get(name) or self.target.schema(spark, self.dataset, name, self.group)
                 rows = align_to_stored(conform(feed.rows(batch)), stored, name)
                 if feed.keep_newest is None and feed.key is None:
                     self.target.write_batch(rows, self.dataset, name, tag, self.group)
