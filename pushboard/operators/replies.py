@@ -156,3 +156,44 @@ def errors_hourly(replies: DataFrame) -> DataFrame:
     return u.groupBy(utc_hour(F.col("sent_at")).alias("hour"), cls.alias("status_class")).agg(
         F.count(F.lit(1)).alias("n_failed")
     )
+
+
+def _first_ok_per_batch(replies: DataFrame) -> DataFrame:
+    """Each accepted batch once, with the columns of its earliest accepted reply."""
+    u = unique_replies(
+        replies, ["reply_id", *_BATCH, "dataset_id", "table_name", "n_rows", "sent_at", "status"]
+    ).where(is_ok(F.col("status")))
+    first = u.groupBy(*_BATCH).agg(
+        F.min(F.struct(_order_key().alias("k"), "dataset_id", "table_name", "n_rows")).alias("f")
+    )
+    return first.select(*_BATCH, "f.k.sent_at", "f.dataset_id", "f.table_name", "f.n_rows")
+
+
+def rows_delivered_daily(replies: DataFrame) -> DataFrame:
+    """Rows and batches delivered per UTC day of acceptance, dataset and table (each batch once)."""
+    from pushboard.functions.datetimes import utc_date
+
+    first = _first_ok_per_batch(replies)
+    return first.groupBy(utc_date(F.col("sent_at")).alias("day"), "dataset_id", "table_name").agg(
+        F.count(F.lit(1)).alias("n_batches"), F.sum("n_rows").cast("bigint").alias("n_rows")
+    )
+
+
+def lane_balance(replies: DataFrame) -> DataFrame:
+    """Per publish call and lane: batches, batches accepted, rows accepted and attempts.
+
+    Uneven lanes show a key that sends most rows through one lane, which then
+    bounds the whole delivery.
+    """
+    c = classified(replies, [*_BATCH, "n_rows", "sent_at"])
+    per_batch = c.groupBy(*_BATCH).agg(
+        F.max(F.col("ok").cast("int")).alias("_ok"),
+        F.min_by(F.col("n_rows"), F.when(F.col("ok"), _order_key())).alias("_rows"),
+        F.count(F.lit(1)).alias("_attempts"),
+    )
+    return per_batch.groupBy("request_id", "lane").agg(
+        F.count(F.lit(1)).alias("n_batches"),
+        F.sum("_ok").cast("bigint").alias("n_ok_batches"),
+        F.coalesce(F.sum(F.when(F.col("_ok") == 1, F.col("_rows"))), F.lit(0)).cast("bigint").alias("rows_delivered"),
+        F.sum("_attempts").cast("bigint").alias("n_attempts"),
+    )

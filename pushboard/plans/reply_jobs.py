@@ -118,3 +118,36 @@ SELECT date_trunc('hour', sent_at) AS hour,
        count(*) AS n_failed
 FROM u WHERE NOT coalesce(status BETWEEN 200 AND 299, false) GROUP BY 1, 2
 """
+
+
+def rows_delivered_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows and batches delivered per day, dataset and table."""
+    return rp.rows_delivered_daily(_replies(spark, sf_dir))
+
+
+def lane_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per publish call and lane: batches, accepted batches, rows delivered and attempts."""
+    return rp.lane_balance(_replies(spark, sf_dir))
+
+
+ROWS_DELIVERED_DAILY_SQL = """
+WITH u AS (SELECT DISTINCT reply_id, request_id, lane, batch_no, dataset_id, table_name, n_rows, sent_at, status
+           FROM replies WHERE status BETWEEN 200 AND 299),
+f AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY request_id, lane, batch_no
+                                                  ORDER BY sent_at, reply_id) = 1)
+SELECT CAST(timezone('UTC', sent_at) AS DATE) AS day, dataset_id, table_name, count(*) AS n_batches,
+       CAST(sum(n_rows) AS BIGINT) AS n_rows
+FROM f GROUP BY 1, 2, 3
+"""
+
+LANE_BALANCE_SQL = "WITH " + _CLASSIFIED + """,
+b AS (
+  SELECT request_id, lane, batch_no, max(ok::INT) AS ok_any,
+         arg_min(n_rows, (sent_at, reply_id)) FILTER (WHERE ok) AS ok_rows, count(*) AS attempts
+  FROM c GROUP BY 1, 2, 3
+)
+SELECT request_id, lane, count(*) AS n_batches, CAST(sum(ok_any) AS BIGINT) AS n_ok_batches,
+       CAST(coalesce(sum(ok_rows) FILTER (WHERE ok_any = 1), 0) AS BIGINT) AS rows_delivered,
+       CAST(sum(attempts) AS BIGINT) AS n_attempts
+FROM b GROUP BY 1, 2
+"""

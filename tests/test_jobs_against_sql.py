@@ -44,6 +44,8 @@ CASES = [
     (reply_jobs.duplicate_deliveries, reply_jobs.DUPLICATE_DELIVERIES_SQL),
     (reply_jobs.failed_batches_to_resend, reply_jobs.FAILED_BATCHES_TO_RESEND_SQL),
     (reply_jobs.retry_outcomes, reply_jobs.RETRY_OUTCOMES_SQL),
+    (reply_jobs.rows_delivered_daily, reply_jobs.ROWS_DELIVERED_DAILY_SQL),
+    (reply_jobs.lane_balance, reply_jobs.LANE_BALANCE_SQL),
     (reply_jobs.errors_hourly, reply_jobs.ERRORS_HOURLY_SQL),
     (people_jobs.encode_datetimes, people_jobs.ENCODE_DATETIMES_SQL),
     (people_jobs.load_people_lines, people_jobs.LOAD_PEOPLE_LINES_SQL),
