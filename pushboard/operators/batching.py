@@ -69,7 +69,9 @@ def lane_positions(
     """Add ``lane`` and ``pos``, the 0-based rank of each row within its lane in ``order``.
 
     Rows equal in every ``order`` column are ranked by a hash of the whole row,
-    so ranks are repeatable; rows equal in every column are interchangeable.
+    so ranks are repeatable; rows equal in every column are interchangeable and
+    are told apart by their input position, so that even a group of copies
+    holding a third of all rows is split across partitions.
     ``max_lanes`` bounds the number of lanes: the per-partition counts that are
     broadcast back hold at most ``partitions + max_lanes`` rows.
     """
@@ -77,8 +79,16 @@ def lane_positions(
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     data_cols = [F.col(f"`{c}`") for c in df.columns]
     tie = F.xxhash64(*data_cols) if data_cols else F.lit(0)
-    keyed = df.withColumn("_lane", lane).withColumn("_tie", tie)
-    sort_keys = [F.col("_lane"), *order, F.col("_tie")]
+    # Identical rows tie on everything above; their input position splits them so
+    # that a group of copies holding a large share of the rows still spreads over
+    # several range partitions. Which copy takes which position does not change
+    # any batch's content.
+    keyed = (
+        df.withColumn("_lane", lane)
+        .withColumn("_tie", tie)
+        .withColumn("_copy", F.monotonically_increasing_id())
+    )
+    sort_keys = [F.col("_lane"), *order, F.col("_tie"), F.col("_copy")]
     ranged = checkpointed(
         keyed.repartitionByRange(n_parts, *sort_keys)
         .sortWithinPartitions(*sort_keys)
@@ -97,7 +107,7 @@ def lane_positions(
         ranged.join(offsets, ["_pid", "_lane"])
         .withColumn(pos_name, F.col("_offset") + F.col("_local") - F.col("_first"))
         .withColumnRenamed("_lane", lane_name)
-        .drop("_tie", "_mid", "_pid", "_local", "_first", "_offset")
+        .drop("_tie", "_copy", "_mid", "_pid", "_local", "_first", "_offset")
     )
 
 

@@ -4,15 +4,16 @@ A feed delivers some posts more than once: exact repeated rows, and
 redeliveries with a later ``received_at``. Most reports count each post once,
 as its first arrival (earliest ``received_at``; rows tying there are copies).
 
-Two ways to keep the first arrival are used:
+Two ways to keep the first arrival are used, both aggregates that combine on
+the map side, so even a post repeated a great many times never reaches one
+task whole:
 
-* in general, a ``row_number`` window over ``msg_id`` ordered by
-  ``received_at`` (then by the needed columns, so that ties are settled the
-  same way every run) keeps one whole row, at the cost of one sort after the
-  shuffle;
+* in general, ``min`` over ``groupBy(msg_id)`` of a struct of (received_at,
+  the needed columns) keeps one whole row, ties settled the same way every
+  run (a sort-based aggregate, because the struct has variable width);
 * when a report needs one small integer per post (a keyword bit mask), the
-  arrival time and the value are packed into one long and ``min`` over
-  ``groupBy(msg_id)`` runs as a hash aggregate with a map-side step.
+  arrival time and the value are packed into one long and ``min`` runs as a
+  hash aggregate.
 
 Only the columns a report needs are carried into the dedupe.
 """
@@ -29,20 +30,24 @@ from pushboard.functions.text import HASHTAG_PATTERN, TRACKED_KEYWORDS
 def first_arrivals(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per msg_id: its first arrival, with ``columns`` (default: all columns).
 
-    ``messages`` must hold msg_id and received_at. Rows that tie on
-    received_at are copies when the feed keeps its promise; when they are not,
-    the tie goes to the row that sorts first on ``columns`` (nulls first), so
-    the choice is repeatable and every value comes from the same row. Output
-    columns are msg_id followed by the requested columns in their order.
+    ``messages`` must hold msg_id and received_at. The row kept is the
+    smallest by (received_at, then the requested columns, nulls first), taken
+    as ``min`` of one struct per row: rows that tie on received_at are copies
+    when the feed keeps its promise, and when they are not, the choice is
+    still repeatable and every value comes from the same row. The aggregate
+    is combined on the map side, so a post delivered a great many times is
+    reduced to one row per partition before the shuffle. Output columns are
+    msg_id followed by the requested columns in their order.
     """
     cols = [c for c in (columns or messages.columns) if c != "msg_id"]
-    ties = [F.col(f"`{c}`").asc_nulls_first() for c in cols if c != "received_at"]
-    w = Window.partitionBy("msg_id").orderBy(F.col("received_at").asc(), *ties)
-    return (
-        messages.select("msg_id", *[F.col(f"`{c}`") for c in cols if c != "received_at"], "received_at")
-        .withColumn("_arrival", F.row_number().over(w))
-        .where(F.col("_arrival") == 1)
-        .select("msg_id", *[F.col(f"`{c}`") for c in cols])
+    ties = [c for c in cols if c != "received_at"]
+    first = F.min(
+        F.struct(F.col("received_at").alias("_received_at"), *[F.col(f"`{c}`").alias(f"_c{i}") for i, c in enumerate(ties)])
+    )
+    picked = {c: F.col(f"_first._c{i}") for i, c in enumerate(ties)}
+    picked["received_at"] = F.col("_first._received_at")
+    return messages.groupBy("msg_id").agg(first.alias("_first")).select(
+        "msg_id", *[picked[c].alias(c) for c in cols]
     )
 
 

@@ -66,3 +66,11 @@ def test_cap_partitions_narrows_without_shuffle_and_never_widens(spark):
 def test_batch_size_must_be_positive(spark):
     with pytest.raises(ValueError, match="batch size must be at least 1"):
         cut_batches(encode_rows(_frame(spark, [1]), keep=["k"]), "k", 1, 0)
+
+
+def test_a_large_group_of_copies_is_split_across_partitions(spark):
+    df = spark.createDataFrame([(7, "same")] * 300 + [(i, "x") for i in range(100)], "k long, v string").repartition(4)
+    positioned = lane_positions(df, F.lit(0), [F.col("k")], max_lanes=1, partitions=4)
+    per_partition = positioned.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in per_partition) < 300
+    assert sorted(r["pos"] for r in positioned.collect()) == list(range(400))
