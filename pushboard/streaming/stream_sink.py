@@ -136,6 +136,8 @@ class StreamPublisher:
         tag = f"{self.query_tag}-{batch_id}"
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                return
             for name, feed in self.feeds.items():
                 if self.target.batch_done(spark, self.dataset, name, tag, self.group):
                     continue
