@@ -141,7 +141,10 @@ def infer_json(spark: SparkSession, lines: DataFrame, doc_col: str = "doc") -> D
 
     Blank lines are skipped; lines Spark cannot read land in ``_corrupt_record``.
     Inference lists a key twice when an object repeats it; the schema keeps one
-    field per exact name before the lines are parsed with it.
+    field per exact name before the lines are parsed with it. The lines are
+    handed to the reader as an RDD of strings because Spark's file-based JSON
+    reader refuses keys that differ only by case (``name`` and ``Name``),
+    which person files contain.
     """
     docs = lines.where(F.trim(F.col(doc_col)) != "").select(doc_col).rdd.map(lambda r: r[0])
     inferred = spark.read.json(docs, mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt_record").schema
