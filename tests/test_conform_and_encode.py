@@ -129,3 +129,17 @@ def test_decode_fails_on_bad_datetime_text(spark):
 def test_encoding_has_no_python(frame):
     plan = encode_rows(frame, keep=["id"])._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_flatten_nested_makes_frames_publishable(spark):
+    from pushboard.operators.conform import flatten_nested
+
+    df = spark.createDataFrame(
+        [(1, ("a", 2), [1, 2], {"k": 1}, "x", "y")],
+        "id long, address struct<city:string,zip:int>, tags array<int>, m map<string,int>, Name string, name string",
+    )
+    flat = flatten_nested(df)
+    assert flat.columns == ["id", "address_city", "address_zip", "tags", "m", "Name_2", "name"]
+    row = flat.first()
+    assert (row["address_city"], row["address_zip"], row["tags"], row["m"]) == ("a", 2, "[1,2]", '{"k":1}')
+    assert conform(flat).columns == flat.columns
