@@ -40,3 +40,15 @@ def test_scans_read_only_the_needed_columns(spark, sf_small):
 
 def test_top_tags_are_cut_per_partition_before_the_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in _plan(message_jobs.top_hashtags_daily(spark, sf_small))
+
+
+def test_conforming_for_a_table_target_adds_no_shuffle(spark, sf_small):
+    import os
+
+    from pushboard.functions.json_rows import encode_rows
+    from pushboard.operators.conform import conform
+
+    people = spark.read.parquet(os.path.join(sf_small, "people.parquet"))
+    for df in (conform(people), encode_rows(people, keep=["person_id"])):
+        plan = _plan(df)
+        assert "Exchange" not in plan and "Python" not in plan
