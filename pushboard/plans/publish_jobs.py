@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from pushboard.operators.conform import column_list, conform
 from pushboard.operators.evolve import evolve_table as evolve_stored_table
-from pushboard.operators.retention import keep_newest as keep_newest_rows
 from pushboard.operators.retention import keep_newest_per
 from pushboard.session import checkpointed, fresh_dir, read_table
 from pushboard.sinks.publish import (
+    apply_retention,
     publish,
     publish_dataset as publish_tables,
     publish_records as publish_typed_records,
@@ -252,9 +252,7 @@ def keep_newest(spark: SparkSession, sf_dir: str) -> DataFrame:
     events = read_table(spark, sf_dir, "events")
     target = fresh_target(spark)
     target.write_version(events, "Events", "events")
-    stored = target.read(spark, "Events", "events")
-    kept = keep_newest_rows(stored, 10_000, [F.col("ts").desc_nulls_last(), F.col("event_id").desc()])
-    target.write_version(kept, "Events", "events")
+    apply_retention(spark, target, "Events", "events", 10_000, [F.col("ts").desc_nulls_last(), F.col("event_id").desc()])
     return target.read(spark, "Events", "events")
 
 

@@ -97,6 +97,20 @@ def publish(
     return "overwrite"
 
 
+def apply_retention(
+    spark: SparkSession, target: TableTarget, dataset: str, table: str, n: int, order, group: str | None = None
+) -> None:
+    """First-in-first-out retention: rewrite the table to its newest ``n`` rows in ``order``.
+
+    The kept rows are written as a new version, so the table is never
+    rewritten in place and a failed trim leaves every row readable.
+    """
+    from pushboard.operators.retention import keep_newest
+
+    stored = target.read(spark, dataset, table, group)
+    target.write_version(keep_newest(stored, n, order), dataset, table, group)
+
+
 def truncate(spark: SparkSession, target: TableTarget, dataset: str, table: str, group: str | None = None) -> None:
     """Remove every row of a table, keeping its column list (a new, empty version)."""
     stored = target.schema(spark, dataset, table, group)

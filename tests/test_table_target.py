@@ -191,3 +191,13 @@ def test_large_cuts_per_group_keep_user_columns(spark, monkeypatch):
     assert sorted((r["g"], r["id"], r["lane"]) for r in kept) == (
         [("a", i, i % 3) for i in range(15, 20)] + [("b", i, 7) for i in range(4)]
     )
+
+
+def test_retention_rewrites_to_the_newest_rows_as_a_new_version(spark, target):
+    from pushboard.sinks.publish import apply_retention
+
+    publish(_people(spark, range(10)), target, "Test", "People")
+    before = target.versions(spark, "Test", "People")
+    apply_retention(spark, target, "Test", "People", 3, [F.col("id").desc()])
+    assert _ids(target, spark) == [7, 8, 9]
+    assert len(target.versions(spark, "Test", "People")) == len(before) + 1
