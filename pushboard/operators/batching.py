@@ -89,8 +89,11 @@ def lane_positions(
         .withColumn("_copy", F.monotonically_increasing_id())
     )
     sort_keys = [F.col("_lane"), *order, F.col("_tie"), F.col("_copy")]
+    # Without an explicit count, adaptive execution may merge small adjacent
+    # ranges; the count of shuffle partitions stays an upper bound.
+    spread = keyed.repartitionByRange(partitions, *sort_keys) if partitions else keyed.repartitionByRange(*sort_keys)
     ranged = checkpointed(
-        keyed.repartitionByRange(n_parts, *sort_keys)
+        spread
         .sortWithinPartitions(*sort_keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
