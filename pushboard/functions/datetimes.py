@@ -57,10 +57,6 @@ def utc_hour(ts: Column) -> Column:
     """A zoned timestamp cut down to the start of its UTC hour, still zoned."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
-def window_start(ts: Column, seconds: int) -> Column:
-    """Start of the fixed window of ``seconds`` (aligned to the epoch) holding a zoned timestamp."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / seconds) * seconds)
-
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, with the fraction."""
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)

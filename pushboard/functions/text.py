@@ -13,13 +13,6 @@ TRACKED_KEYWORDS = ("outage", "launch", "storm")
 HASHTAG_PATTERN = r"#([\p{L}\p{M}\p{Nd}_]+)"
 
 
-def matched_keywords(text: Column, keywords=TRACKED_KEYWORDS) -> Column:
-    """The lower-case keywords that ``text`` contains, ignoring case; empty for null text."""
-    lowered = F.lower(text)
-    hits = [F.when(lowered.contains(k.lower()), F.lit(k.lower())) for k in keywords]
-    return F.coalesce(F.filter(F.array(*hits), lambda x: x.isNotNull()), F.array().cast("array<string>"))
-
-
 def mentions_any(text: Column, keywords=TRACKED_KEYWORDS) -> Column:
     """Whether ``text`` contains any keyword, ignoring case; false for null text."""
     lowered = F.lower(text)

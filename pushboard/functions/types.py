@@ -92,12 +92,3 @@ def dest_type_of_name(type_name: Column) -> Column:
         .when(t == "boolean", F.lit(BOOLEAN))
         .when(t.isin(_DATETIME_NAMES), F.lit(DATETIME))
     )
-
-
-def canonical_dest_type(stored: Column) -> Column:
-    """Column expression: a stored type name in any case mapped to its canonical spelling."""
-    t = F.lower(F.trim(stored))
-    expr = None
-    for dest in DEST_TYPES:
-        expr = F.when(t == dest.lower(), F.lit(dest)) if expr is None else expr.when(t == dest.lower(), F.lit(dest))
-    return expr

@@ -16,7 +16,6 @@ from __future__ import annotations
 from typing import Optional
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pushboard.functions.json_rows import encode_rows
@@ -89,8 +88,3 @@ def publish_push_partitions(
         return df.sparkSession.createDataFrame([], T.StructType(RECEIPT_FIELDS))
     capped = cap_partitions(encoded, max_partitions, shuffle)
     return deliver_partitions(capped, target, target.rows_url(did, table, gid), receipts_path, size, on_error)
-
-
-def receipts_summary(receipts: DataFrame) -> DataFrame:
-    """Receipts as lane, batch_no, n_rows, min_key, max_key, status."""
-    return receipts.select("lane", "batch_no", "n_rows", "min_key", "max_key", F.col("status"))
