@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on in slices of about this many bytes, so memory does not follow the batch size.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 16 << 20
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
