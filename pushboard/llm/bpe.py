@@ -10,15 +10,21 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pushboard.llm.arrow_text import by_slices, text_bytes
+from pushboard.llm.arrow_text import by_slices, slices, text_bytes
+from pushboard.session import ship_package
+
+#: Text encoded and decoded at once in a stream of batches.
+STREAM_BYTES = 4 << 20
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -176,6 +182,29 @@ def decode(ids: Column | str, tokenizer_file: str) -> Column:
     return texts(ids)
 
 
+def encode_and_decode(frame: DataFrame, text: str, tokenizer_file: str) -> DataFrame:
+    """``frame`` with ``ids``, the token ids of ``text``, and with ``text`` as it is decoded from them.
+
+    One pass over each partition in small batches, so texts, ids and decoded
+    texts are never held for more than a few megabytes of documents at once.
+    """
+    ship_package(frame.sparkSession)
+    others = [field for field in frame.schema.fields if field.name not in (text, "ids")]
+    schema = T.StructType([*others, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField(text, T.StringType())])
+
+    def coded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for part in slices(batch.column(text), STREAM_BYTES):
+                ids = codec(tokenizer_file).encode(part)
+                rest = batch.slice(start, len(part))
+                start += len(part)
+                columns = [rest.column(field.name) for field in others]
+                yield pa.RecordBatch.from_arrays([*columns, ids.cast(pa.list_(pa.int32())), codec(tokenizer_file).decode(ids)], schema.names)
+
+    return frame.select(*(field.name for field in others), text).mapInArrow(coded, schema)
+
+
 def encode_packed(text: Column | str, tokenizer_file: str) -> Column:
     """The token ids of a text column as ``binary``: little-endian unsigned 32-bit ids, as token files store them.
 

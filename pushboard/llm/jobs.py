@@ -25,14 +25,12 @@ def tokenizer_file(name: str) -> str:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of the ids and of the decoded text."""
-    ship_package(spark)
-    file = tokenizer_file("word_bpe_49k.json")
-    documents = read_table(spark, sf_dir, "documents").select("doc_id", bpe.encode("text", file).alias("ids"))
-    return documents.select(
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return bpe.encode_and_decode(documents, "text", tokenizer_file("word_bpe_49k.json")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", file), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
