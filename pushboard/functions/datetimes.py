@@ -43,7 +43,8 @@ def to_wall_seconds(c: Column, dt: T.DataType) -> Column:
 
 def wire_text(c: Column, dt: T.DataType) -> Column:
     """A date or timestamp column as wire text ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(to_wall_seconds(c, dt), WIRE_PATTERN)
+    # A cast, unlike date_format, never takes the value through the session's time zone.
+    return to_wall_seconds(c, dt).cast("string")
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a zoned timestamp."""

@@ -18,7 +18,7 @@ from contextlib import contextmanager
 from typing import Iterator, Optional
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,7 +57,7 @@ def _receipt_schema(batches: DataFrame, carry: list[str]) -> T.StructType:
 
 
 def _sender(
-    url: Optional[str], send, timeout: float, on_error: str, carry: list[str], arrow_schema: pa.Schema,
+    url: Optional[str], send, timeout: float, carry: list[str], arrow_schema: pa.Schema,
     lane_cols: tuple[str, ...] = ("lane",),
 ):
     """The per-partition sending loop; ``url=None`` takes each batch's own ``url`` column."""
@@ -80,10 +80,6 @@ def _sender(
                     reply = Reply(None, f"{type(exc).__name__}: {exc}", None, None)
                 if not reply.ok:
                     stopped.add(lane_key)
-                    if on_error == "raise":
-                        raise DeliveryError(
-                            f"lane {lane} batch {cols['batch_no'][i]}: {reply_error(reply)}"
-                        )
                 out["lane"].append(lane)
                 out["batch_no"].append(cols["batch_no"][i])
                 out["n_rows"].append(cols["n_rows"][i])
@@ -110,9 +106,10 @@ def deliver(
 ) -> DataFrame:
     """Send every batch (lane, batch_no, n_rows, body) to ``url``; store and return the receipts.
 
-    ``on_error="raise"`` fails the job at the first refused call;
-    ``"record"`` stops only that lane and keeps the failed receipt. ``carry``
-    names batch columns copied onto the receipts.
+    A refused call stops only its lane. All receipts are stored first; then
+    ``on_error="raise"`` raises the first refusal, and ``"record"`` leaves it to
+    the caller to read it from the receipts. Each lane has its own task.
+    ``carry`` names batch columns copied onto the receipts.
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
@@ -121,16 +118,31 @@ def deliver(
     arrow_schema = pa.schema(
         [pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields]
     )
-    run = _sender(url, target.send, target.timeout, on_error, carry, arrow_schema)
+    run = _sender(url, target.send, target.timeout, carry, arrow_schema)
     ship_package(batches.sparkSession)
     lanes = (
         batches.select("lane", "batch_no", "n_rows", "body", *carry)
-        .repartitionByRange(max_lanes, "lane")
+        .repartitionById(max_lanes, F.pmod(F.coalesce("lane", F.lit(0)), F.lit(max_lanes)))
         .sortWithinPartitions("lane", "batch_no")
     )
     with _arrow_batch_records(batches.sparkSession, BODIES_PER_ARROW_BATCH):
         lanes.mapInArrow(run, schema).write.mode("errorifexists").parquet(receipts_path)
-    return batches.sparkSession.read.parquet(receipts_path)
+    return _stored_receipts(batches.sparkSession, receipts_path, on_error)
+
+
+def _stored_receipts(spark: SparkSession, receipts_path: str, on_error: str) -> DataFrame:
+    """The stored receipts; with ``on_error="raise"`` a refused call among them raises an error here.
+
+    A failing task would be retried and send its accepted batches again, so
+    tasks only record a refusal.
+    """
+    receipts = spark.read.parquet(receipts_path)
+    if on_error == "raise":
+        refused = receipts.where(~F.coalesce(F.col("status").between(200, 299), F.lit(False))).orderBy("lane", "batch_no").first()
+        if refused:
+            reply = Reply(refused["status"], refused["status_text"], refused["content_type"], refused["body"])
+            raise DeliveryError(f"lane {refused['lane']} batch {refused['batch_no']}: {reply_error(reply)}")
+    return receipts
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:
@@ -192,7 +204,7 @@ def deliver_partitions(
         raise ValueError(f"on_error must be one of {ON_ERROR}")
     schema = T.StructType(RECEIPT_FIELDS)
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
-    sender = _sender(url, target.send, target.timeout, on_error, [], arrow_schema)
+    sender = _sender(url, target.send, target.timeout, [], arrow_schema)
 
     def run(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -203,7 +215,7 @@ def deliver_partitions(
 
     ship_package(encoded.sparkSession)
     encoded.select(json_col).mapInArrow(run, schema).write.mode("errorifexists").parquet(receipts_path)
-    return encoded.sparkSession.read.parquet(receipts_path)
+    return _stored_receipts(encoded.sparkSession, receipts_path, on_error)
 
 
 def redeliver(
@@ -219,14 +231,16 @@ def redeliver(
     round sends the batches not yet accepted, lane by lane in batch order,
     stopping a lane at its first refusal (its later batches wait for the next
     round), and stores that round's receipts under ``receipts_root`` with one
-    action. Returns every receipt with its round (1-based).
+    action. Returns every receipt with its round (1-based). A batch that stayed
+    behind a refused one in every round is reported with a null status and the
+    status text ``not sent``, under the last round.
     """
     spark = batches.sparkSession
     keys = ["request_id", "lane", "batch_no"]
     carry = ["request_id"]
     schema = T.StructType(RECEIPT_FIELDS + [T.StructField("request_id", T.LongType(), True)])
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
-    run = _sender(None, target.send, target.timeout, "record", carry, arrow_schema, ("request_id", "lane"))
+    run = _sender(None, target.send, target.timeout, carry, arrow_schema, ("request_id", "lane"))
     ship_package(spark)
     rounds = []
     remaining = batches
@@ -251,4 +265,7 @@ def redeliver(
     out = rounds[0]
     for extra in rounds[1:]:
         out = out.unionByName(extra)
-    return out
+    unsent = remaining.join(out.select(*keys).distinct(), keys, "left_anti")
+    nothing = {name: F.lit(None) for name in out.columns if name not in (*keys, "n_rows")}
+    reported = unsent.select(*keys, "n_rows").withColumns(nothing | {"status_text": F.lit("not sent"), "round": F.lit(r)})
+    return out.unionByName(reported.select(*(F.col(f.name).cast(f.dataType) for f in out.schema.fields)))

@@ -2,7 +2,7 @@
 
 Kept columns are converted to their new type, new columns are null and dropped
 columns disappear. The rewrite is staged as a new table version, so a value
-that cannot be converted fails the job and the old rows stay current.
+that cannot be converted without loss fails the job and the old rows stay current.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pushboard.functions.types import STORED_SPARK_TYPE, parse_dest_type
 from pushboard.sinks.table_target import TableTarget
 
 
+_TEXT_OR_TIME = (T.StringType, T.TimestampNTZType)
+
+
 def _strict_convert(c: Column, src: T.DataType, dst: T.DataType, name: str) -> Column:
     if src == dst:
         return c
@@ -24,6 +27,8 @@ def _strict_convert(c: Column, src: T.DataType, dst: T.DataType, name: str) -> C
         converted = F.when(converted.isNotNull(), F.to_timestamp_ntz(c, F.lit(WIRE_PATTERN)))
     else:
         converted = c.try_cast(dst)
+        if not isinstance(src, _TEXT_OR_TIME) and not isinstance(dst, _TEXT_OR_TIME):
+            converted = F.when(converted.cast(src) == c, converted)  # a number that changes is not converted
     return F.when(
         c.isNotNull() & converted.isNull(),
         F.raise_error(F.concat(F.lit(f"cannot convert column {name} value "), c.cast("string"))),

@@ -127,10 +127,16 @@ def _keywords_of_mask(mask: Column, keywords) -> Column:
 
 
 def keyword_matches(messages: DataFrame, keywords=TRACKED_KEYWORDS) -> DataFrame:
-    """(msg_id, keyword) for each first arrival whose text contains a keyword, ignoring case."""
-    masked = messages.select("msg_id", "received_at", _keyword_mask(F.col("text"), keywords).alias("_mask"))
-    first = first_arrival_value(masked, "_mask", len(keywords)).where(F.col("_mask") != 0)
-    return first.select("msg_id", F.explode(_keywords_of_mask(F.col("_mask"), keywords)).alias("keyword"))
+    """(msg_id, keyword) for each first arrival whose text contains a keyword, ignoring case.
+
+    Any number of keywords: each eight share one packed minimum of the same hash aggregate.
+    """
+    groups = [keywords[i : i + 8] for i in range(0, len(keywords), 8)]
+    arrival = F.unix_micros("received_at") * F.lit(1 << 8)
+    packed = messages.select("msg_id", *((arrival + _keyword_mask(F.col("text"), group)).alias(f"_{i}") for i, group in enumerate(groups)))
+    first = packed.groupBy("msg_id").agg(*(F.min(f"_{i}").alias(f"_{i}") for i in range(len(groups))))
+    found = [_keywords_of_mask(F.pmod(F.col(f"_{i}"), F.lit(1 << 8)), group) for i, group in enumerate(groups)]
+    return first.select("msg_id", F.explode(F.concat(*found)).alias("keyword"))
 
 
 def folded_tags(hashtags: Column) -> Column:

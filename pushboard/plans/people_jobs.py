@@ -40,14 +40,9 @@ def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- comma-separated person files ------------------------------------------------------
 
 
-def _parsed_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    lines = people_files.unique_lines(read_table(spark, sf_dir, "people_lines"), ["file", "line_no"])
-    return people_files.parse_delimited(lines)
-
-
 def load_people_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Parse person lines, quarantine the bad ones, publish the rest to People.People and read it back."""
-    parsed = checkpointed(_parsed_lines(spark, sf_dir))
+    parsed = checkpointed(people_files.parse_delimited(read_table(spark, sf_dir, "people_lines")))
     target = fresh_target(spark)
     rejected = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
     publish(rejected, target, "People", "People_quarantine", "append")
@@ -58,20 +53,16 @@ def load_people_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reject_people_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The person lines that cannot be parsed, with file, line number and reason."""
-    return _parsed_lines(spark, sf_dir).where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
+    lines = people_files.unique_lines(read_table(spark, sf_dir, "people_lines"), ["file", "line_no"])
+    return people_files.parse_delimited(lines).where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
 
 
 # -- JSON-lines person files -----------------------------------------------------------
 
 
-def _parsed_json(spark: SparkSession, sf_dir: str) -> DataFrame:
-    lines = people_files.unique_lines(read_table(spark, sf_dir, "people_json"), ["file", "line_no"])
-    return people_files.parse_json_lines(lines)
-
-
 def load_people_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Parse JSON person lines strictly, quarantine unreadable ones, publish the rest and read back."""
-    parsed = checkpointed(_parsed_json(spark, sf_dir))
+    parsed = checkpointed(people_files.parse_json_lines(read_table(spark, sf_dir, "people_json")))
     target = fresh_target(spark)
     publish(
         parsed.where(F.col("status") == "rejected").select("file", "line_no", "doc"),
@@ -83,7 +74,8 @@ def load_people_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reject_people_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The JSON person lines that are not readable JSON objects."""
-    return _parsed_json(spark, sf_dir).where(F.col("status") == "rejected").select("file", "line_no", "doc")
+    lines = people_files.unique_lines(read_table(spark, sf_dir, "people_json"), ["file", "line_no"])
+    return people_files.parse_json_lines(lines).where(F.col("status") == "rejected").select("file", "line_no", "doc")
 
 
 def infer_json_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,8 +106,8 @@ SELECT person_id,
 FROM people
 """
 
+# Completed by the common table "lines": every row for a load, each physical line once for the rejects.
 _PARSED_LINES = """
-lines AS (SELECT DISTINCT file, line_no, line FROM people_lines),
 p AS (
   SELECT *, regexp_replace(line, '^\\x{FEFF}', '') AS t FROM lines
 ),
@@ -132,10 +124,10 @@ r AS (
 )
 """
 
-LOAD_PEOPLE_LINES_SQL = "WITH " + _PARSED_LINES + """
+LOAD_PEOPLE_LINES_SQL = "WITH lines AS (SELECT file, line_no, line FROM people_lines)," + _PARSED_LINES + """
 SELECT f[1] AS name, CAST(age AS BIGINT) AS age FROM r WHERE reason IS NULL
 """
 
-REJECT_PEOPLE_LINES_SQL = "WITH " + _PARSED_LINES + """
+REJECT_PEOPLE_LINES_SQL = "WITH lines AS (SELECT DISTINCT file, line_no, line FROM people_lines)," + _PARSED_LINES + """
 SELECT file, line_no, line, reason FROM r WHERE reason IS NOT NULL
 """

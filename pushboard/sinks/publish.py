@@ -178,7 +178,7 @@ _RECORD_TYPES = [
     (bool, T.BooleanType()),
     (int, T.LongType()),
     (float, T.DoubleType()),
-    (decimal.Decimal, T.DecimalType(38, 10)),
+    (decimal.Decimal, T.DoubleType()),
     (str, T.StringType()),
     (_dt.datetime, T.TimestampNTZType()),
     (_dt.date, T.DateType()),
@@ -202,7 +202,7 @@ def record_schema(record_type) -> T.StructType:
 
     ``int`` is Int64, ``float`` and ``Decimal`` are Double, ``str`` String,
     ``bool`` Boolean, and ``date`` and ``datetime`` are Datetime (wall-clock
-    values). ``Optional`` fields are allowed; every column is nullable.
+    values; those with a time zone in UTC). ``Optional`` fields are allowed; every column is nullable.
     """
     hints = typing.get_type_hints(record_type)
     if dataclasses.is_dataclass(record_type):
@@ -218,14 +218,21 @@ def records_frame(spark: SparkSession, records, record_type) -> DataFrame:
     """A frame of typed records (an RDD or a local list) with columns from the record type."""
     schema = record_schema(record_type)
     ship_package(spark)
-    if dataclasses.is_dataclass(record_type):
-        names = schema.fieldNames()
-        rows = records.map(lambda r: tuple(getattr(r, n) for n in names)) if hasattr(records, "map") else [
-            tuple(getattr(r, n) for n in names) for r in records
-        ]
-    else:
-        rows = records.map(tuple) if hasattr(records, "map") else [tuple(r) for r in records]
-    return spark.createDataFrame(rows, schema)
+    names = schema.fieldNames()
+
+    def row(record) -> tuple:
+        return tuple(_stored_value(getattr(record, name)) for name in names)
+
+    return spark.createDataFrame(records.map(row) if hasattr(records, "map") else [row(record) for record in records], schema)
+
+
+def _stored_value(value):
+    """A decimal as the nearest float and a zoned datetime in UTC; anything else as it is."""
+    if isinstance(value, decimal.Decimal):
+        return float(value)
+    if isinstance(value, _dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    return value
 
 
 def publish_records(

@@ -68,10 +68,39 @@ def _reject_constant(name):
     raise ValueError(f"not strict JSON: {name}")
 
 
+def _integer(digits: str) -> int | None:
+    """An integer, or None for one far beyond 64 bits, which Python may refuse to read."""
+    return int(digits) if len(digits) <= 20 else None
+
+
+def _read(doc: str):
+    return json.loads(doc, parse_constant=_reject_constant, parse_int=_integer)
+
+
+_JSON_PARTS = re.compile(r'"(?:[^"\\]|\\.)*"|[\[\]{}]|[^"\[\]{}]+|"', re.DOTALL)
+
+
+def _without_nested(doc: str) -> str:
+    """The document with each list or object inside the top-level one checked and replaced by null."""
+    levels: list[list[str]] = [[]]
+    for part in _JSON_PARTS.findall(doc):
+        if part in ("[", "{"):
+            levels.append([part])
+        elif part in ("]", "}") and len(levels) > 2:
+            _read("".join([*levels.pop(), part]))
+            levels[-1].append("null")
+        else:
+            levels[-1].append(part)
+    return "".join(part for level in levels for part in level)
+
+
 def _strict_object(doc: str):
     """The parsed object, or None when ``doc`` is not strict JSON with an object at the top."""
     try:
-        obj = json.loads(doc, parse_constant=_reject_constant)
+        try:
+            obj = _read(doc)
+        except RecursionError:  # nested too deeply to be read in one go
+            obj = _read(_without_nested(doc))
     except ValueError:
         return None
     return obj if isinstance(obj, dict) else None

@@ -115,13 +115,28 @@ def test_redeliver_rounds_until_accepted_or_limit(spark, workdir):
     ]
     batches = spark.createDataFrame(rows, "request_id long, lane int, batch_no int, n_rows int, url string, body string")
     receipts = redeliver(batches, PushTarget(URI, service), os.path.join(workdir, "r"), max_rounds=3).collect()
-    got = sorted((r["round"], r["request_id"], r["lane"], r["batch_no"], r["status"]) for r in receipts)
+    got = sorted((r["round"], r["request_id"], r["lane"], r["batch_no"], r["status"] or 0, r["status_text"] == "not sent") for r in receipts)
     assert got == [
-        (1, 1, 0, 0, 400), (1, 1, 1, 0, 200), (1, 2, 0, 0, 200),
-        (2, 1, 0, 0, 400), (3, 1, 0, 0, 400),
+        (1, 1, 0, 0, 400, False), (1, 1, 1, 0, 200, False), (1, 2, 0, 0, 200, False),
+        (2, 1, 0, 0, 400, False), (3, 1, 0, 0, 400, False), (3, 1, 0, 1, 0, True),
     ]
 
 
+def test_a_refusal_is_raised_after_all_receipts_are_stored(spark, workdir):
+    from pushboard.operators.delivery import DeliveryError, deliver
+
+    service = SpoolService(os.path.join(workdir, "spool"), refuse="never")
+    # Batches made up for the test: the second one of lane 0 is refused.
+    rows = [(0, 0, 1, '{"rows":[1]}'), (0, 1, 1, '{"rows":[2],"note":"never"}'), (0, 2, 1, '{"rows":[3]}'), *((1, n, 1, '{"rows":[4]}') for n in range(5))]
+    batches = spark.createDataFrame(rows, "lane int, batch_no int, n_rows int, body string")
+    path = os.path.join(workdir, "r")
+    with pytest.raises(DeliveryError, match="lane 0 batch 1"):
+        deliver(batches, PushTarget(URI, service), URI + "/rows", path, max_lanes=2)
+    stored = sorted((r["lane"], r["batch_no"], r["status"]) for r in spark.read.parquet(path).collect())
+    assert stored == [(0, 0, 200), (0, 1, 400), *((1, n, 200) for n in range(5))]
+    assert len(_row_calls(service)) == 7
+
+
 def test_stream_form_of_the_format_writer(spark, workdir):
     register(spark)
     source = os.path.join(workdir, "source")

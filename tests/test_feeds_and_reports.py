@@ -176,10 +176,9 @@ def test_column_profile_matches_brute_force(spark, odd_dir):
 def test_load_people_json_matches_the_line_parser(spark, odd_dir):
     from pushboard.plans import people_jobs
 
-    lines = {}
-    for r in pq.read_table(os.path.join(odd_dir, "people_json.parquet")).to_pylist():
-        lines[(r["file"], r["line_no"])] = r["doc"]
-    parsed = [parse_person_json(doc) for doc in lines.values()]
+    rows = pq.read_table(os.path.join(odd_dir, "people_json.parquet")).to_pylist()
+    lines = {(r["file"], r["line_no"]): r["doc"] for r in rows}
+    parsed = [parse_person_json(r["doc"]) for r in rows]  # repeated lines give repeated rows
     want = sorted(
         tuple(map(str, (p[1], p[2], None if p[3] is None else dt.datetime(p[3].year, p[3].month, p[3].day))))
         for p in parsed if p[0] == "ok"
