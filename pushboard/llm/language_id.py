@@ -49,12 +49,14 @@ def _grams(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(documents: DataFrame, rows: int = SAMPLE_ROWS) -> TextModel:
-    """Learn from ``documents`` (text, lang): up to ``rows`` of them, in the order of a hash of the text.
+    """Learn from ``documents`` (doc_id, text, lang): ``rows`` of them at most, the first by a hash of doc_id.
 
-    Bytes are counted by the executors; only the counts reach the driver.
+    Only hashes are sorted. Bytes are counted by a few tasks; only the counts reach the driver.
     """
     ship_package(documents.sparkSession)
-    sample = documents.where("lang is not null and text != ''").select("text", "lang").orderBy(F.xxhash64("text")).limit(rows)
+    labelled = documents.where("lang is not null and text != ''").select("text", "lang", F.xxhash64("doc_id").alias("_hash"))
+    last = labelled.select("_hash").orderBy("_hash").limit(rows).agg(F.max("_hash")).first()[0]
+    sample = labelled.where(F.col("_hash") <= F.lit(last)).drop("_hash").repartition(8)
 
     def counted(batches):
         for batch in batches:
@@ -135,7 +137,8 @@ def identify(pages: DataFrame, key: str, model: TextModel) -> DataFrame:
     everywhere = F.array(*(F.lit(((count or 0) + 1) / total) for count in overall))
     by_suffix = seen.groupBy("suffix").agg(_counts(names).alias("counts")).select("suffix", _smoothed("counts", everywhere).alias("of_suffix"))
     by_host = seen.groupBy("suffix", "host").agg(_counts(names).alias("counts")).join(by_suffix, "suffix")
-    prior = by_host.select("suffix", "host", _smoothed("counts", F.col("of_suffix")).alias("prior"))
+    # Stored, so that Spark can split a host with very many rows in the join below.
+    prior = checkpointed(by_host.select("suffix", "host", _smoothed("counts", F.col("of_suffix")).alias("prior")))
 
     fused = seen.join(prior, ["suffix", "host"]).withColumn("scores", F.zip_with("scores", "prior", lambda score, prior: score + F.log(prior)))
     top = F.array_max("scores")
