@@ -181,7 +181,10 @@ def link_embeddings(vectors: DataFrame, least: float) -> DataFrame:
         while links > before:
             both = lists.select("node", "near").union(lists.select("near", "node")).distinct().toDF("block", "node")
             own = lists.select(F.col("node").alias("block"), "node").distinct()
-            refined = _compare(both.unionByName(own).join(nodes.select("node", "unit"), "node"), floor)
+            # Full lists need no refining: they are enlarged to the component at the end.
+            full = lists.where(F.col("likeness") >= least).groupBy("node").count().where(F.col("count") >= LIST).select(F.col("node").alias("block"))
+            around = both.unionByName(own).join(full, "block", "left_anti")
+            refined = _compare(around.join(nodes.select("node", "unit"), "node"), floor)
             lists = checkpointed(_shortened(lists.unionByName(refined)))
             before, links = links, lists.where(F.col("likeness") >= least).count()
         roots = connected_components(lists.where(F.col("likeness") >= least).select("node", "near"))
