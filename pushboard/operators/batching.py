@@ -14,7 +14,7 @@ most ``batch_size`` rows per call. Two forms are offered:
   lane, a tiny prefix sum over those counts gives every partition its starting
   offset, and a row's position is that offset plus its index in the partition.
   A lane holding a third of all rows is therefore spread over many tasks.
-  The ranged rows are checkpointed to the shared folder before counting:
+  The ranged rows are stored in the shared folder before counting:
   Spark samples range bounds afresh for every evaluation of a plan, so the
   counts and the rows must come from one stored copy to agree.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pushboard.session import checkpointed
+from pushboard.session import staged
 
 DEFAULT_BATCH_SIZE = 10_000
 DEFAULT_MAX_PARTITIONS = 5
@@ -61,7 +61,7 @@ def lane_positions(
     df: DataFrame,
     lane: Column,
     order: list[Column],
-    max_lanes: int,
+    max_lanes: int | None,
     partitions: int | None = None,
     lane_name: str = "lane",
     pos_name: str = "pos",
@@ -72,11 +72,10 @@ def lane_positions(
     so ranks are repeatable; rows equal in every column are interchangeable and
     are told apart by their input position, so that even a group of copies
     holding a third of all rows is split across partitions.
-    ``max_lanes`` bounds the number of lanes: the per-partition counts that are
-    broadcast back hold at most ``partitions + max_lanes`` rows.
+    ``max_lanes`` bounds the number of lanes: the per-partition counts then hold
+    at most ``partitions + max_lanes`` rows and are broadcast back. Without a
+    bound (None) they are joined like any other table.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     data_cols = [F.col(f"`{c}`") for c in df.columns]
     tie = F.xxhash64(*data_cols) if data_cols else F.lit(0)
     # Identical rows tie on everything above; their input position splits them so
@@ -92,7 +91,7 @@ def lane_positions(
     # Without an explicit count, adaptive execution may merge small adjacent
     # ranges; the count of shuffle partitions stays an upper bound.
     spread = keyed.repartitionByRange(partitions, *sort_keys) if partitions else keyed.repartitionByRange(*sort_keys)
-    ranged = checkpointed(
+    ranged = staged(
         spread
         .sortWithinPartitions(*sort_keys)
         .withColumn("_mid", F.monotonically_increasing_id())
@@ -102,15 +101,16 @@ def lane_positions(
     counts = ranged.groupBy("_pid", "_lane").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     before = Window.partitionBy("_lane").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_pid", "_lane", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+        F.col("_pid").alias("_of_pid"), F.col("_lane").alias("_of_lane"), "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    if n_parts + max_lanes <= 1_000_000:
+    if max_lanes is not None:
         offsets = F.broadcast(offsets)
     return (
-        ranged.join(offsets, ["_pid", "_lane"])
+        ranged.join(offsets, (F.col("_pid") == F.col("_of_pid")) & F.col("_lane").eqNullSafe(F.col("_of_lane")))
         .withColumn(pos_name, F.col("_offset") + F.col("_local") - F.col("_first"))
         .withColumnRenamed("_lane", lane_name)
-        .drop("_tie", "_copy", "_mid", "_pid", "_local", "_first", "_offset")
+        .drop("_tie", "_copy", "_mid", "_pid", "_local", "_first", "_offset", "_of_pid", "_of_lane")
     )
 
 

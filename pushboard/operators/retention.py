@@ -2,50 +2,30 @@
 
 Spark tables have no arrival order, so the caller names the order (newest
 first) and a tie-break. Rows tying on every order column at the cut are
-interchangeable.
+interchangeable. Rows are ranked in parallel, so no task receives the newest
+rows of all others, however many rows are kept.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pushboard.operators.batching import lane_positions
 
-# Up to this many rows, ``orderBy().limit()`` plans as a per-partition top-N
-# followed by one small merge; above it, ranks are computed in parallel.
-TOP_N_LIMIT = 200_000
-# Above this many groups, the per-group cut falls back to a plain window.
-MAX_RANKED_GROUPS = 100_000
 
-
-def keep_newest(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
-    """The first ``n`` rows of ``df`` in ``order`` (all rows if fewer)."""
+def _cut(df: DataFrame, n: int, group: Column, order: list[Column], max_groups: int | None) -> DataFrame:
     if n < 0:
         raise ValueError("n must not be negative")
-    if n <= TOP_N_LIMIT:
-        return df.orderBy(*order).limit(n)
-    ranked = lane_positions(df, F.lit(0), order, max_lanes=1, lane_name="_cut_lane", pos_name="_cut_pos")
+    ranked = lane_positions(df, group, order, max_groups, lane_name="_cut_lane", pos_name="_cut_pos")
     return ranked.where(F.col("_cut_pos") < n).drop("_cut_lane", "_cut_pos")
 
 
+def keep_newest(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
+    """The first ``n`` rows of ``df`` in ``order`` (all rows if fewer)."""
+    return _cut(df, n, F.lit(0), order, 1)
+
+
 def keep_newest_per(df: DataFrame, n: int, by: str, order: list[Column]) -> DataFrame:
-    """The first ``n`` rows in ``order`` of every group of column ``by``.
-
-    For small ``n`` the rank filter lets Spark cut each group to ``n`` rows per
-    partition before the shuffle, so a group holding most rows never reaches
-    one task whole. Larger cuts rank rows by range partitioning when the number
-    of groups is small, and use an ordinary window when it is not.
-    """
-    spark = df.sparkSession
-    limit_threshold = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if n > limit_threshold:
-        groups = df.select(by).distinct().limit(MAX_RANKED_GROUPS + 1).count()
-        if groups <= MAX_RANKED_GROUPS:
-            ranked = lane_positions(
-                df, F.col(by), order, max_lanes=groups, lane_name="_cut_lane", pos_name="_cut_pos"
-            )
-            return ranked.where(F.col("_cut_pos") < n).drop("_cut_lane", "_cut_pos")
-    w = Window.partitionBy(by).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
+    """The first ``n`` rows in ``order`` of every group of column ``by``; null is a group too."""
+    return _cut(df, n, F.col(f"`{by}`"), order, None)

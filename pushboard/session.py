@@ -68,6 +68,13 @@ def checkpointed(df):
     return df.checkpoint()
 
 
+def staged(df, label: str = "staged"):
+    """``df`` as a Parquet table in the shared folder: computed once, and later reads take only the columns they need."""
+    folder = fresh_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -63,6 +63,19 @@ MESSAGES_SCHEMA = T.StructType(
 )
 
 
+# The declared schema of the event feed.
+EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]
+)
+
+
 def read_file_stream(
     spark: SparkSession, path: str, schema: T.StructType = MESSAGES_SCHEMA, max_files_per_trigger: int = 1
 ) -> DataFrame:
@@ -80,13 +93,16 @@ class TableFeed:
 
     ``rows`` maps the micro-batch to the table's rows. ``keep_newest`` with
     ``order`` trims the table after every batch; ``key`` makes each batch
-    replace the stored rows with the same key values (an upsert).
+    replace the stored rows with the same key values (an upsert). ``merge``
+    makes the table's new rows from the stored and the arriving ones, for
+    anything else.
     """
 
     rows: Callable[[DataFrame], DataFrame]
     keep_newest: Optional[int] = None
     order: list[Column] = field(default_factory=list)
     key: Optional[list[str]] = None
+    merge: Optional[Callable[[DataFrame, DataFrame], DataFrame]] = None
 
 
 class StreamPublisher:
@@ -143,13 +159,13 @@ class StreamPublisher:
                     continue
                 stored = self._stored.get(name) or self.target.schema(spark, self.dataset, name, self.group)
                 rows = align_to_stored(conform(feed.rows(batch)), stored, name)
-                if feed.keep_newest is None and feed.key is None:
+                if feed.keep_newest is None and feed.key is None and feed.merge is None:
                     self.target.write_batch(rows, self.dataset, name, tag, self.group)
                     continue
                 current = self.target.read(spark, self.dataset, name, self.group)
                 if feed.key is not None:
                     current = current.join(rows.select(*feed.key).distinct(), feed.key, "left_anti")
-                merged = current.unionByName(rows)
+                merged = feed.merge(current, rows) if feed.merge else current.unionByName(rows)
                 if feed.keep_newest is not None:
                     merged = keep_newest(merged, feed.keep_newest, feed.order)
                 self.target.write_version(merged, self.dataset, name, self.group, tag=tag)

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from pushboard.sinks.publish import publish
+from pushboard.sinks.publish import apply_retention, publish, truncate
 from pushboard.sinks.table_target import TableTarget
 from pushboard.streaming import feeds
 from pushboard.streaming.stream_sink import StreamPublisher, TableFeed, message_rows, read_file_stream
@@ -40,6 +40,20 @@ def test_replayed_batch_is_applied_once(spark, workdir):
     assert sorted(r["id"] for r in target.read(spark, "Social", "Messages").collect()) == list(range(7))
 
 
+def test_replay_after_rewrites_adds_nothing(spark, workdir):
+    target = TableTarget(os.path.join(workdir, "target"))
+    pub = StreamPublisher(target, "Social", {"Messages": TableFeed(_feed)}, os.path.join(workdir, "ckpt"))
+    batch = spark.createDataFrame(_rows(0, 5), SCHEMA_DDL)
+    pub.prepare(batch)
+    pub.apply_batch(batch, 0)
+    apply_retention(spark, target, "Social", "Messages", 10, [F.col("id")])
+    pub.apply_batch(batch, 0)
+    assert target.read(spark, "Social", "Messages").count() == 5
+    truncate(spark, target, "Social", "Messages")
+    pub.apply_batch(batch, 0)
+    assert target.read(spark, "Social", "Messages").count() == 0
+
+
 def test_retention_batch_replay_is_applied_once(spark, workdir):
     target = TableTarget(os.path.join(workdir, "target"))
     feed = TableFeed(_feed, keep_newest=3, order=[F.col("created_at").desc(), F.col("id").desc()])

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from pushboard.operators.evolve import evolve_table
 from pushboard.operators.retention import keep_newest, keep_newest_per
-from pushboard.sinks.publish import SchemaMismatchError, normalize_mode, publish, publish_dataset, truncate
-from pushboard.sinks.table_target import GroupNotFoundError, TableExistsError, TableTarget, encode_name
+from pushboard.sinks.publish import SchemaMismatchError, normalize_mode, publish, publish_dataset, publish_new_rows, truncate
+from pushboard.sinks.table_target import GroupNotFoundError, TableExistsError, TableTarget, UncommittedWriteError, encode_name
 
 
 @pytest.fixture()
@@ -122,22 +122,19 @@ def test_evolve_rewrites_and_a_bad_value_keeps_the_old_table(spark, target):
     assert sorted(tuple(r) for r in target.read(spark, "Test", "People").collect()) == rows
 
 
-def test_keep_newest_small_and_large_cuts_agree(spark, monkeypatch):
-    import pushboard.operators.retention as retention
-
+def test_keep_newest_ranks_in_parallel(spark):
     df = spark.createDataFrame([(i % 50, i) for i in range(400)] + [(None, 999)], "ts long, id long")
     order = [F.col("ts").desc_nulls_last(), F.col("id").desc()]
-    small = sorted(tuple(r) for r in keep_newest(df, 120, order).collect())
-    monkeypatch.setattr(retention, "TOP_N_LIMIT", 10)
-    large = sorted(tuple(r) for r in keep_newest(df, 120, order).collect())
+    kept = keep_newest(df, 120, order)
+    assert "TakeOrdered" not in kept._jdf.queryExecution().toString() and "SinglePartition" not in kept._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
     want = sorted(sorted(((t, i) for t, i in [(i % 50, i) for i in range(400)]), reverse=True)[:120])
-    assert small == large == want
+    assert sorted(tuple(r) for r in kept.collect()) == want
 
 
 def test_keep_newest_per_group(spark):
-    df = spark.createDataFrame([("a", i) for i in range(30)] + [("b", i) for i in range(3)], "g string, id long")
+    df = spark.createDataFrame([("a", i) for i in range(30)] + [("b", i) for i in range(3)] + [(None, 7)], "g string, id long")
     kept = keep_newest_per(df, 5, "g", [F.col("id").desc()]).collect()
-    assert sorted((r["g"], r["id"]) for r in kept) == [("a", i) for i in range(25, 30)] + [("b", i) for i in range(3)]
+    assert sorted((r["g"] or "", r["id"]) for r in kept) == [("", 7)] + [("a", i) for i in range(25, 30)] + [("b", i) for i in range(3)]
 
 
 def test_records_take_columns_from_the_type_and_append_false_replaces(spark, target):
@@ -179,15 +176,11 @@ def test_layout_is_root_dataset_table(spark, target, workdir):
     assert os.path.isdir(os.path.join(workdir, "@groups", "Ops%20Team", "People", "people", "v00000001", "base"))
 
 
-def test_large_cuts_per_group_keep_user_columns(spark, monkeypatch):
-    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "2")
-    try:
-        df = spark.createDataFrame(
-            [("a", i, i % 3) for i in range(20)] + [("b", i, 7) for i in range(4)], "g string, id long, lane int"
-        )
-        kept = keep_newest_per(df, 5, "g", [F.col("id").desc()]).collect()
-    finally:
-        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+def test_cuts_per_group_keep_user_columns(spark):
+    df = spark.createDataFrame(
+        [("a", i, i % 3) for i in range(20)] + [("b", i, 7) for i in range(4)], "g string, id long, lane int"
+    )
+    kept = keep_newest_per(df, 5, "g", [F.col("id").desc()]).collect()
     assert sorted((r["g"], r["id"], r["lane"]) for r in kept) == (
         [("a", i, i % 3) for i in range(15, 20)] + [("b", i, 7) for i in range(4)]
     )
@@ -201,3 +194,30 @@ def test_retention_rewrites_to_the_newest_rows_as_a_new_version(spark, target):
     apply_retention(spark, target, "Test", "People", 3, [F.col("id").desc()])
     assert _ids(target, spark) == [7, 8, 9]
     assert len(target.versions(spark, "Test", "People")) == len(before) + 1
+
+
+def test_many_appends_are_merged_and_keep_all_rows(spark, target, monkeypatch):
+    monkeypatch.setattr("pushboard.sinks.table_target.MOST_PARTS", 3)
+    for i in range(8):
+        publish(_people(spark, [i]), target, "Test", "People", "append")
+        assert len(target.parts(spark, "Test", "People")) <= 3
+    assert _ids(target, spark) == list(range(8))
+
+
+def test_a_write_without_success_marker_fails(spark, target):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        with pytest.raises(UncommittedWriteError, match="marksuccessfuljobs"):
+            publish(_people(spark, [1]), target, "Test", "People")
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_only_unseen_keys_are_added(spark, target):
+    first = spark.createDataFrame([(1, "a"), (None, "b")], "id long, name string")
+    again = spark.createDataFrame([(1, "changed"), (None, "changed"), (2, "c"), (2, "d")], "id long, name string")
+    for _ in range(2):
+        publish_new_rows(first, target, "Test", "People", ["id"])
+        publish_new_rows(again, target, "Test", "People", ["id"])
+    assert sorted(r["name"] for r in target.read(spark, "Test", "People").collect()) == ["a", "b", "c", "d"]
