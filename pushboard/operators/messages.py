@@ -26,6 +26,8 @@ from pyspark.sql.window import Window
 
 from pushboard.functions.datetimes import seconds_between, utc_date, utc_hour, utc_hour_ntz
 from pushboard.functions.text import HASHTAG_PATTERN, TRACKED_KEYWORDS
+from pushboard.operators.components import connected_components
+
 
 def first_arrivals(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per msg_id: its first arrival, with ``columns`` (default: all columns).
@@ -202,6 +204,31 @@ def author_daily_activity(messages: DataFrame) -> DataFrame:
     )
 
 
+def reply_threads(messages: DataFrame) -> DataFrame:
+    """Threads of two or more posts: thread_id (the smallest msg_id), posts, authors, first and last post time.
+
+    Posts and the posts they reply to belong together, at any distance. A
+    post that is only replied to holds a thread together but isn't counted.
+    Repeated rows change nothing. The counts combine on the map side, so a
+    thread with very many posts never reaches one task whole.
+    """
+    root = connected_components(messages.select("msg_id", "reply_to_id"))
+    posts = messages.select("msg_id", "created_at", F.col("user.id").alias("author_id"))
+    threaded = posts.join(root, posts["msg_id"] == root["node"], "left").withColumn("thread", F.coalesce("root", "msg_id"))
+    return (
+        threaded.groupBy("thread")
+        .agg(
+            F.min("msg_id").alias("thread_id"),
+            F.countDistinct("msg_id").alias("n_posts"),
+            F.countDistinct("author_id").alias("n_authors"),
+            F.min("created_at").alias("first_post"),
+            F.max("created_at").alias("last_post"),
+        )
+        .where("n_posts > 1")
+        .drop("thread")
+    )
+
+
 def ingest_delay_percentiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per UTC hour: posts and approximate p50, p95 and p99 of the feed delay in seconds.
 
@@ -248,6 +275,22 @@ def approx_distinct_authors(messages: DataFrame, keywords=TRACKED_KEYWORDS, lg_c
     )
 
 
+def publishing_lag(published: DataFrame) -> DataFrame:
+    """Per minute of publishing: rows, and how many seconds after their arrival they were published.
+
+    ``published`` holds received_at and published_at. The percentiles are
+    approximate and combine on the map side.
+    """
+    lag = F.timestamp_diff("SECOND", F.col("received_at"), F.col("published_at"))
+    minute = F.date_trunc("minute", "published_at").cast("timestamp_ntz")
+    return published.groupBy(minute.alias("minute")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.percentile_approx(lag, 0.5).alias("p50_lag_s"),
+        F.percentile_approx(lag, 0.95).alias("p95_lag_s"),
+        F.max(lag).alias("max_lag_s"),
+    )
+
+
 def keyword_window_counts(
     messages: DataFrame, keywords=TRACKED_KEYWORDS, window: str = "5 minutes", lateness: str = "3 days"
 ) -> DataFrame:

@@ -24,6 +24,11 @@ def flatten_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return msg.flatten(_messages(spark, sf_dir))
 
 
+def reply_threads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Posts grouped into conversation threads by their replies, one row per thread."""
+    return msg.reply_threads(_messages(spark, sf_dir))
+
+
 def dedupe_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each post once, as its first arrival, with all columns unchanged."""
     return msg.dedupe(_messages(spark, sf_dir))

@@ -22,6 +22,7 @@ from pushboard.sinks.publish import (
     apply_retention,
     publish,
     publish_dataset as publish_tables,
+    publish_new_rows as publish_unseen_rows,
     publish_records as publish_typed_records,
     truncate,
 )
@@ -215,6 +216,25 @@ def publish_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out
 
 
+# -- repeated loads ---------------------------------------------------------------------
+
+PUBLISH_NEW_ROWS_SQL = """
+SELECT * REPLACE (date_trunc('second', o_orderdate) AS o_orderdate),
+       CASE WHEN o_orderdate < TIMESTAMP '1999-01-01' THEN 1 ELSE 2 END AS load_no
+FROM orders
+"""
+
+
+def publish_new_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load early orders, then twice all orders; each load adds only orders that the table lacks."""
+    orders = read_table(spark, sf_dir, "orders")
+    target = fresh_target(spark)
+    loads = (orders.where(F.col("o_orderdate") < F.lit("1999-01-01").cast("timestamp_ntz")), orders, orders)
+    for number, offered in enumerate(loads, start=1):
+        publish_unseen_rows(offered.withColumn("load_no", F.lit(number)), target, "Sales", "orders", ["o_orderkey"])
+    return target.read(spark, "Sales", "orders").withColumn("load_no", F.col("load_no").cast("int"))
+
+
 # -- schema change and retention ------------------------------------------------------
 
 # The new column list of the people table: (name, destination type).

@@ -14,9 +14,9 @@ Python data sources before any call). ``writeStream.format("pushboard")``
 delivers every micro-batch the same way and never clears the table. Options are checked and the destination
 is resolved or created once, on the driver, before any row is sent. The
 writer sees the frame's rows as Arrow batches, so it conforms and encodes
-them in Python; for large frames prefer
-:func:`pushboard.sinks.push_publish.publish_push`, which encodes in the JVM and
-also caps the number of concurrent lanes.
+them in Python, and every task of the frame makes its calls at the same time.
+:func:`capped_writer` avoids both: it encodes in the JVM, narrows the frame to
+the number of calls the service takes at once and sets the format.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from typing import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import (
     DataSource,
@@ -40,7 +40,9 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from pushboard.functions.json_rows import encode_rows
 from pushboard.functions.types import check_schema
+from pushboard.operators.batching import DEFAULT_MAX_PARTITIONS, cap_partitions
 from pushboard.operators.delivery import DeliveryError, cut_stream
 from pushboard.session import ship_package
 from pushboard.sinks.push import PushTarget, reply_error
@@ -98,6 +100,8 @@ def wire_value(value, dtype: T.DataType):
 def wire_column(arr: pa.Array, dtype: T.DataType) -> list:
     """One column of an Arrow batch as conformed wire values, converted column-wise."""
     if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
+        if isinstance(dtype, T.DecimalType):
+            arr = pc.cast(arr, pa.string())  # text gives the nearest double
         as_double = pc.cast(arr, pa.float64())
         return pc.if_else(pc.is_finite(as_double), as_double, pa.scalar(None, pa.float64())).to_pylist()
     if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
@@ -125,6 +129,10 @@ class PushWriter(DataSourceArrowWriter):
         self.timeout = timeout
 
     def _rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+        if _option(self.options, "columns"):  # the rows are encoded already
+            for rb in batches:
+                yield from rb.column(0).to_pylist()
+            return
         names = [f.name for f in self.schema.fields]
         types = [f.dataType for f in self.schema.fields]
         for rb in batches:
@@ -186,7 +194,8 @@ class PushDataSource(DataSource):
         if not uri:
             raise ValueError("'uri' must be specified")
         timeout = float(_option(opts, "timeout") or 30)
-        columns = check_schema(schema)
+        encoded = _option(opts, "columns")
+        columns = [tuple(column) for column in json.loads(encoded)] if encoded else check_schema(schema)
         target = PushTarget(uri, load_send(opts), timeout)
         gid, did, _ = target.prepare(
             dataset, {table: columns}, "overwrite" if overwrite else "append", _option(opts, "group")
@@ -207,3 +216,13 @@ def register(spark: SparkSession) -> None:
     """
     ship_package(spark)
     spark.dataSource.register(PushDataSource)
+
+
+def capped_writer(df: DataFrame, max_partitions: int = DEFAULT_MAX_PARTITIONS) -> DataFrameWriter:
+    """A writer of the ``pushboard`` format for ``df`` that makes at most ``max_partitions`` calls at once.
+
+    Set the other options and save as usual. Rows are encoded in the JVM; a
+    frame with fewer partitions stays as it is.
+    """
+    lanes = cap_partitions(encode_rows(df), max_partitions)
+    return lanes.write.format(FORMAT_NAME).option("columns", json.dumps(check_schema(df.schema)))

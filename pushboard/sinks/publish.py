@@ -97,6 +97,24 @@ def publish(
     return "overwrite"
 
 
+def publish_new_rows(
+    df: DataFrame, target: TableTarget, dataset: str, table: str, key: list[str], group: str | None = None
+) -> str:
+    """Append the rows of ``df`` whose ``key`` the table doesn't hold yet; returns the action taken.
+
+    The table is created by its first load. Stored rows are never changed, and
+    only their key columns are read. Rows of ``df`` that share a new key are all added.
+    """
+    spark = df.sparkSession
+    target.check_group(spark, group)
+    if target.exists(spark, dataset, table, group):
+        stored = target.read(spark, dataset, table, group).select(*(F.col(f"`{name}`").alias(f"_key{i}") for i, name in enumerate(key)))
+        df = conform(df)
+        same = [F.col(f"`{name}`").eqNullSafe(F.col(f"_key{i}")) for i, name in enumerate(key)]
+        df = df.join(stored, same, "left_anti")
+    return publish(df, target, dataset, table, "append", group)
+
+
 def apply_retention(
     spark: SparkSession, target: TableTarget, dataset: str, table: str, n: int, order, group: str | None = None
 ) -> None:

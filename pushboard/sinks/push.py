@@ -33,6 +33,9 @@ class Reply:
         return self.status is not None and 200 <= self.status <= 299
 
 
+#: What the service does when a table is full: drop its oldest rows, or refuse new ones.
+RETENTION_POLICIES = ("basicFIFO", "none")
+
 Send = Callable[[str, str, Optional[str], float], Reply]
 
 
@@ -45,6 +48,17 @@ def segment(name: str) -> str:
     return quote(name, safe="-._~")
 
 
+def _object(pairs: list[tuple[str, object]]) -> dict:
+    found = dict(pairs)
+    if len(found) < len(pairs):
+        raise ValueError("repeated key")
+    return found
+
+
+def _no_number(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def reply_error(reply: Reply) -> str:
     """The user-facing error text of a failed reply (same rules as the reply reports)."""
     if reply.status is None:
@@ -52,8 +66,8 @@ def reply_error(reply: Reply) -> str:
     body = reply.body or ""
     if (reply.content_type or "").startswith("application/json") and body:
         try:
-            message = json.loads(body).get("error", {}).get("message")
-        except (ValueError, AttributeError):
+            message = json.loads(body, object_pairs_hook=_object, parse_constant=_no_number, parse_int=float)["error"]["message"]
+        except (ValueError, TypeError, LookupError, RecursionError):
             message = None
         return message if isinstance(message, str) else body
     if not body:
@@ -132,19 +146,23 @@ class PushTarget:
         self._call("PUT", url, body)
 
     def prepare(
-        self, dataset: str, tables: dict[str, list[tuple[str, str]]], mode: str = "append", group: Optional[str] = None
+        self, dataset: str, tables: dict[str, list[tuple[str, str]]], mode: str = "append", group: Optional[str] = None,
+        retention: str = "basicFIFO",
     ) -> tuple[Optional[str], str, bool]:
         """Resolve the group and dataset once, creating the dataset if absent; apply the save mode.
 
         Returns (group id, dataset id, whether rows should be sent): under
         ``ignore`` an existing table receives nothing. Existence is judged per
         table: a dataset that lacks one of the tables is an error, because the
-        service has no call to add a table to an existing dataset.
+        service has no call to add a table to an existing dataset. ``retention``
+        is the policy of a dataset created here; an existing one keeps its own.
         """
+        if retention not in RETENTION_POLICIES:
+            raise ValueError(f"retention must be one of {RETENTION_POLICIES}")
         gid = self.group_id(group)
         did = self.dataset_id(dataset, gid)
         if did is None:
-            return gid, self.create_dataset(dataset, tables, gid), True
+            return gid, self.create_dataset(dataset, tables, gid, retention), True
         present = set(self.tables(did, gid))
         missing = [t for t in tables if t not in present]
         if missing:

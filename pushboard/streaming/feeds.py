@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pushboard.functions.text import TRACKED_KEYWORDS, mentions_any
+from pushboard.operators.events import newest_status, status_rows
 from pushboard.operators.messages import keyword_window_counts
 from pushboard.sinks.table_target import TableTarget
 from pushboard.streaming.stream_sink import StreamPublisher, TableFeed, message_rows, tag_rows
@@ -71,3 +72,19 @@ def publish_keyword_counts(sdf, target: TableTarget, checkpoint: str, keywords=T
     feed = TableFeed(lambda b: b, key=["window_start", "keyword"])
     pub = StreamPublisher(target, dataset, {table: feed}, checkpoint)
     return _start(pub, counts, processing_time, mode="update")
+
+
+def publish_user_status(sdf, target: TableTarget, checkpoint: str, dataset="Live", table="UserStatus",
+                        processing_time: Optional[str] = None) -> StreamingQuery:
+    """What each user did last, one row per user, from a stream of events in any order."""
+    feed = TableFeed(status_rows, merge=lambda stored, rows: newest_status(stored.unionByName(rows)))
+    return _start(StreamPublisher(target, dataset, {table: feed}, checkpoint), sdf, processing_time)
+
+
+def publish_timed_messages(sdf, target: TableTarget, checkpoint: str, dataset="Social", table="Messages",
+                           processing_time: Optional[str] = None) -> StreamingQuery:
+    """Every message with its arrival and its publishing time, to watch how far a stream lags behind."""
+    def rows(batch: DataFrame) -> DataFrame:
+        return batch.select(F.col("msg_id").alias("id"), "text", "received_at", F.current_timestamp().alias("published_at"))
+
+    return _start(StreamPublisher(target, dataset, {table: TableFeed(rows)}, checkpoint), sdf, processing_time)

@@ -12,7 +12,7 @@ sent again in full, so delivery stays at-least-once, as the service allows.
 from __future__ import annotations
 
 import uuid
-from typing import Optional
+from typing import Callable, Optional
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +22,7 @@ from pushboard.operators.batching import cap_partitions, check_batch_size, cut_b
 from pushboard.operators.conform import column_list
 from pushboard.operators.delivery import deliver, deliver_partitions
 from pushboard.sinks.push import PushTarget
-from pushboard.sinks.table_target import hadoop_path
+from pushboard.sinks.table_target import encode_name, hadoop_path
 
 
 def _receipts_done(spark, root: str, batch_id: int) -> bool:
@@ -49,23 +49,63 @@ def push_stream(
     batch_size: int = 10_000,
     group: Optional[str] = None,
     processing_time: Optional[str] = None,
+    append: bool = True,
 ) -> StreamingQuery:
-    """Start a query that appends every micro-batch of ``sdf`` to a pushed table."""
-    size = check_batch_size(batch_size)
-    gid, did, _ = target.prepare(dataset, {table: column_list(sdf)}, "append", group)
-    url = target.rows_url(did, table, gid)
+    """Start a query that sends every micro-batch of ``sdf`` to a pushed table.
+
+    ``append=False`` clears the table once, when the checkpoint is new.
+    """
+    feeds = {table: (lambda batch: batch, receipts_root.rstrip("/"))}
+    return _start(sdf, target, dataset, feeds, checkpoint, key, lanes, batch_size, group, processing_time, append)
+
+
+def push_stream_tables(
+    sdf: DataFrame,
+    target: PushTarget,
+    dataset: str,
+    feeds: dict[str, Callable[[DataFrame], DataFrame]],
+    receipts_root: str,
+    checkpoint: str,
+    lanes: int = 5,
+    batch_size: int = 10_000,
+    group: Optional[str] = None,
+    processing_time: Optional[str] = None,
+    append: bool = True,
+) -> StreamingQuery:
+    """Start a query that feeds several tables of one dataset from a single read of ``sdf``.
+
+    ``feeds`` maps each table to the function that makes its rows from a
+    micro-batch. All tables are declared together and sent one after another.
+    ``append=False`` clears them once, when the checkpoint is new.
+    """
     root = receipts_root.rstrip("/")
+    rooted = {name: (rows, f"{root}/{encode_name(name)}") for name, rows in feeds.items()}
+    return _start(sdf, target, dataset, rooted, checkpoint, None, lanes, batch_size, group, processing_time, append)
+
+
+def _start(sdf, target, dataset, feeds, checkpoint, key, lanes, batch_size, group, processing_time, append) -> StreamingQuery:
+    size = check_batch_size(batch_size)
+    spark = sdf.sparkSession
+    empty = spark.createDataFrame([], sdf.schema)
+    fs, offsets = hadoop_path(spark, f"{checkpoint.rstrip('/')}/offsets")
+    mode = "append" if append or fs.exists(offsets) else "overwrite"
+    gid, did, _ = target.prepare(dataset, {name: column_list(rows(empty)) for name, (rows, _) in feeds.items()}, mode, group)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if _receipts_done(spark, root, batch_id):
-            return
-        path = f"{root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        if key is not None:
-            batches = cut_batches(encode_rows(batch, keep=[key]), key, lanes, size)
-            deliver(batches, target, url, path, lanes, carry=["min_key", "max_key"])
-        else:
-            deliver_partitions(cap_partitions(encode_rows(batch), lanes), target, url, path, size)
+        batch = batch.persist()
+        try:
+            for name, (rows, root) in feeds.items():
+                if _receipts_done(spark, root, batch_id):
+                    continue
+                path = f"{root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+                url = target.rows_url(did, name, gid)
+                if key is not None:
+                    batches = cut_batches(encode_rows(rows(batch), keep=[key]), key, lanes, size)
+                    deliver(batches, target, url, path, lanes, carry=["min_key", "max_key"])
+                else:
+                    deliver_partitions(cap_partitions(encode_rows(rows(batch)), lanes), target, url, path, size)
+        finally:
+            batch.unpersist()
 
     writer = sdf.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)

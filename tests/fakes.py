@@ -40,3 +40,19 @@ class SpoolService:
 
 def spool_factory(options):
     return SpoolService(options["spool"])
+
+
+class ListingService(SpoolService):
+    """Made-up service that already holds dataset ``Sales`` with table ``Orders`` in the workspace ``Finance``."""
+
+    def __call__(self, method, url, body, timeout):
+        reply = super().__call__(method, url, body, timeout)
+        if method != "GET":
+            return reply
+        listed = {
+            "/groups": [{"id": "g 1", "name": "Finance"}, {"id": "g2", "name": "Finance"}],
+            "/groups/g%201/datasets": [{"id": "d1", "name": "Sales"}, {"id": "d2", "name": "Sales"}],
+            "/groups/g%201/datasets/d1/tables": [{"name": "Orders"}],
+        }
+        found = next((rows for path, rows in listed.items() if url.endswith("/myorg" + path)), [])
+        return Reply(200, "OK", "application/json", json.dumps({"value": found}))

@@ -7,9 +7,11 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import regex
+from pyspark.sql import functions as F
 
 from pushboard.functions.replies import error_message, is_ok
 from pushboard.plans import message_jobs, reply_jobs
+from pushboard.sinks.push import Reply, reply_error
 from pushboard.sources.people_files import parse_person_json
 
 
@@ -117,7 +119,14 @@ def test_reply_errors_follow_the_rules(spark):
          '{"error":{"message":"x"}}'),
         (None, None, None, None, False, "no reply"),
         (403, "Forbidden", "text/plain", "line one\n  line two ", False, "line one\n  line two "),
+        *((400, "Bad Request", "application/json", body, False, body) for body in (
+            '{"error":{"message":"x"}} trailing', '{"error":{"message":"x"}}],[', '{"error":{"message":"x"}},1',
+            '{"error":{"message":5}}', '{"error":{"message":{"a":"x"}}}', '{"error":{"message":null}}', '["x"]', "  ",
+            '{"error":{"message":"x"},"error":{"message":"y"}}', '{"error":{"message":"x"},"n":NaN}', '{"error":"x"}',
+        )),
+        (400, "Bad Request", "application/json", ' {"n":1e999,"error":{"message":" x\\n"}} ', False, " x\n"),
     ]
+    assert [reply_error(Reply(*r[:4])) for r in replies if not r[4]] == [r[5] for r in replies if not r[4]]
     df = spark.createDataFrame(
         [r[:4] for r in replies], "status int, status_text string, content_type string, body string"
     )
@@ -209,3 +218,37 @@ def test_encode_rows_matches_the_conformed_values(spark, odd_dir):
             assert obj["signed_up"] == src["signed_up"].astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
         if src["birthday"] is not None:
             assert obj["birthday"] == f"{src['birthday'].isoformat()} 00:00:00"
+
+
+def test_threads_follow_replies_in_both_directions(spark, odd_dir):
+    import os
+
+    from pushboard.operators.messages import reply_threads
+
+    messages = spark.read.parquet(os.path.join(odd_dir, "messages.parquet"))
+    chain = [(10**6 + i, 10**6 + i + 1) for i in range(40)] + [(3, 2), (4, 2), (9, 9), (7, 8), (8, 7)]
+    made = messages.limit(1).drop("msg_id", "reply_to_id").crossJoin(spark.createDataFrame(chain, "msg_id long, reply_to_id long"))
+    every = messages.unionByName(made).select("msg_id", "reply_to_id", "user", "created_at").withColumn("author", F.col("user.id"))
+    rows = every.drop("user").collect()
+    root = {}
+
+    def find(x):
+        while root.setdefault(x, x) != x:
+            x = root[x]
+        return x
+
+    for r in rows:
+        if r["reply_to_id"] is not None:
+            a, b = find(r["msg_id"]), find(r["reply_to_id"])
+            root[max(a, b)] = min(a, b)
+    threads = {}
+    for r in rows:
+        threads.setdefault(find(r["msg_id"]), []).append(r)
+    want = {}
+    for of in threads.values():
+        posts = {r["msg_id"] for r in of}
+        if len(posts) > 1:
+            times = [r["created_at"] for r in of]
+            want[min(posts)] = (len(posts), len({r["author"] for r in of} - {None}), min(times), max(times))
+    got = {r["thread_id"]: tuple(r)[1:] for r in reply_threads(every).collect()}
+    assert got == want and got[3][0] == 2 and got[10**6][0] == 40

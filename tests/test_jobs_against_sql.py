@@ -17,6 +17,7 @@ CASES = [
     (publish_jobs.publish_records, publish_jobs.CONFORMED_PEOPLE_SQL),
     (publish_jobs.publish_dataset, publish_jobs.PUBLISH_DATASET_SQL),
     (publish_jobs.evolve_table, publish_jobs.EVOLVE_TABLE_SQL),
+    (publish_jobs.publish_new_rows, publish_jobs.PUBLISH_NEW_ROWS_SQL),
     (publish_jobs.keep_newest, publish_jobs.KEEP_NEWEST_SQL),
     (publish_jobs.keep_newest_dataset, publish_jobs.KEEP_NEWEST_DATASET_SQL),
     (catalog_jobs.resolve_groups, catalog_jobs.RESOLVE_GROUPS_SQL),
