@@ -96,7 +96,7 @@ def text_evidence(text: Column | str, model: TextModel) -> Column:
             scaled = np.array(sums).T * (np.minimum(n, INDEPENDENT) / np.maximum(n, 1))[:, None]
             return pa.array(scaled.tolist(), pa.list_(pa.float64()))
 
-        return by_slices(rows, texts, pa.list_(pa.float64()), 8 << 20)
+        return by_slices(rows, texts, pa.list_(pa.float64()), 1 << 20)
 
     return evidence.asNondeterministic()(text)
 

@@ -106,7 +106,7 @@ def _style_column(text: Column | str) -> Column:
         def rows(part: pa.Array) -> pa.Array:
             return pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * FEATURES), pa.array(style(part).ravel()))
 
-        return by_slices(rows, texts, pa.list_(pa.float32()), 4 << 20)
+        return by_slices(rows, texts, pa.list_(pa.float32()), 1 << 20)
 
     return styled(text)
 
@@ -142,6 +142,6 @@ def score(text: Column | str, model: QualityModel | None) -> Column:
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        return by_slices(lambda part: pa.array(model.score(style(part))), texts, pa.float64(), 4 << 20)
+        return by_slices(lambda part: pa.array(model.score(style(part))), texts, pa.float64(), 1 << 20)
 
     return scores.asNondeterministic()(text)
