@@ -2,7 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame, which is
 written and read again before the next one. All but the last keep the columns
-of ``documents``: doc_id, text, lang, source, n_chars.
+of ``documents`` (doc_id, text, lang, source, n_chars) and any further ones,
+whatever their names. Nulls are allowed in every column and a null text counts
+as empty. Rows that repeat a doc_id count as one document: all stay or all go,
+except that the quality classifier judges each row by its own text.
 """
 
 from __future__ import annotations
@@ -27,8 +30,7 @@ def written(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
     model = jobs.quality_model(spark, sf_dir)
-    scored = docs.withColumn("_score", quality.score("text", model))
-    return scored.where(F.col("_score") >= (jobs.GOOD_SCORE if model else 0)).drop("_score")
+    return docs.where(quality.score("text", model) >= jobs.GOOD_SCORE) if model else docs
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,10 +51,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces secrets by a mark."""
-    scanned = secrets.scan(docs)
+    own = [f"_{name}" for name in docs.columns]  # so that none is taken for a column of the scan
+    scanned = secrets.scan(docs.toDF(*own), "_text")
     limits = secrets.least_p_values(scanned)
-    hidden = secrets.redact(F.col("text"), secrets.all_spans(limits))
-    return scanned.withColumn("text", hidden).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    hidden = secrets.redact(F.col("_text"), secrets.all_spans(limits))
+    return scanned.withColumn("_text", hidden).withColumn("_n_chars", F.length("_text").cast("bigint")).select(own).toDF(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -119,7 +119,8 @@ def _recall(nodes: DataFrame, roots: DataFrame, least: float) -> float:
     near = roots.select(F.col("node").alias("near"), F.col("root").alias("near_root"))
     joined = links.join(roots, "node", "left").join(near, "near", "left")
     same = F.coalesce(F.coalesce("root", "node") == F.coalesce("near_root", "near"), F.lit(False))
-    return joined.agg(F.avg(same.cast("double"))).first()[0] or 1.0 if links.take(1) else 1.0
+    found = joined.agg(F.avg(same.cast("double"))).first()[0]
+    return 1.0 if found is None else found  # None: there are no links to find
 
 
 def _count_links(members: DataFrame, least: float) -> DataFrame:
