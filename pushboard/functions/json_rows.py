@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pushboard.functions.columns import quoted
 from pushboard.functions.datetimes import WIRE_PATTERN
 from pushboard.operators.conform import conform, schema_of_columns
 
@@ -24,29 +25,22 @@ def finite_or_null(c: Column) -> Column:
     return F.when(F.isnan(c) | c.isin(float("inf"), float("-inf")), F.lit(None).cast("double")).otherwise(c)
 
 
-def _wire_value(name: str, dt: T.DataType) -> Column:
-    c = F.col(f"`{name}`")
+def _wire_value(c: Column, dt: T.DataType) -> Column:
     if isinstance(dt, T.DoubleType):
-        c = finite_or_null(c)
-    elif isinstance(dt, T.TimestampNTZType):
-        c = F.date_format(c, WIRE_PATTERN)
-    return c.alias(name)
-
-
-def wire_struct(conformed: DataFrame) -> Column:
-    """The struct of wire values of an already conformed frame."""
-    return F.struct(*[_wire_value(f.name, f.dataType) for f in conformed.schema.fields])
-
-
-def row_json(conformed: DataFrame) -> Column:
-    """One JSON object per row of an already conformed frame."""
-    return F.to_json(wire_struct(conformed), _TO_JSON_OPTIONS)
+        return finite_or_null(c)
+    return F.date_format(c, WIRE_PATTERN) if isinstance(dt, T.TimestampNTZType) else c
 
 
 def encode_rows(df: DataFrame, keep: list[str] | None = None, json_col: str = "json") -> DataFrame:
-    """Conform ``df`` and encode each row; ``keep`` names conformed columns carried alongside."""
+    """Conform ``df`` and encode each row; ``keep`` names conformed columns carried alongside.
+
+    Columns are taken by position, so names that differ only by case (``age``, ``Age``) each get their key.
+    """
     conformed = conform(df)
-    return conformed.select(*[F.col(f"`{k}`") for k in keep or []], row_json(conformed).alias(json_col))
+    places = {f.name: f"_{i}" for i, f in enumerate(conformed.schema.fields)}
+    values = [_wire_value(F.col(places[f.name]), f.dataType).alias(f.name) for f in conformed.schema.fields]
+    kept = [F.col(places[name]).alias(name) for name in keep or []]
+    return conformed.toDF(*places.values()).select(*kept, F.to_json(F.struct(*values), _TO_JSON_OPTIONS).alias(json_col))
 
 
 def _wire_schema(columns: list[tuple[str, str]]) -> T.StructType:
@@ -73,7 +67,7 @@ def decode_bodies(batches: DataFrame, columns: list[tuple[str, str]], body_col:
     stored = schema_of_columns(columns)
     out = []
     for f in stored.fields:
-        c = F.col(f"_r.`{f.name}`")
+        c = F.col(f"_r.{quoted(f.name)}")
         if isinstance(f.dataType, T.TimestampNTZType):
             parsed_ts = F.try_to_timestamp(c, F.lit(WIRE_PATTERN)).cast(T.TimestampNTZType())
             c = F.when(

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pushboard.functions.columns import column
 from pushboard.session import staged
 
 DEFAULT_BATCH_SIZE = 10_000
@@ -76,7 +77,7 @@ def lane_positions(
     at most ``partitions + max_lanes`` rows and are broadcast back. Without a
     bound (None) they are joined like any other table.
     """
-    data_cols = [F.col(f"`{c}`") for c in df.columns]
+    data_cols = [column(c) for c in df.columns]
     tie = F.xxhash64(*data_cols) if data_cols else F.lit(0)
     # Identical rows tie on everything above; their input position splits them so
     # that a group of copies holding a large share of the rows still spreads over

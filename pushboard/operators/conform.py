@@ -15,26 +15,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pushboard.functions import types as dt
+from pushboard.functions.columns import column
 from pushboard.functions.datetimes import to_wall_seconds
 
 
-def conformed_column(name: str, spark_type: T.DataType) -> Column:
-    """The conformed value of one column, aliased to its own name."""
+def conformed_column(c: Column, spark_type: T.DataType) -> Column:
+    """The conformed value of one column."""
     dest = dt.dest_type_of(spark_type)
-    c = F.col(f"`{name}`")
     if dest is None:
         raise dt.UnsupportedTypeError(f"Unsupported type {spark_type.simpleString()}")
     if dest == dt.DATETIME:
-        out = to_wall_seconds(c, spark_type)
-    else:
-        out = c.cast(dt.STORED_SPARK_TYPE[dest])
-    return out.alias(name)
+        return to_wall_seconds(c, spark_type)
+    return c.cast(dt.STORED_SPARK_TYPE[dest])
 
 
 def conform(df: DataFrame) -> DataFrame:
     """Cast every column to its stored type; raises before any job on a bad column."""
     dt.check_schema(df.schema)
-    return df.select([conformed_column(f.name, f.dataType) for f in df.schema.fields])
+    places = [f"_{i}" for i in range(len(df.columns))]  # Spark can't tell names apart that differ only by case
+    return df.toDF(*places).select([conformed_column(F.col(at), f.dataType).alias(f.name) for at, f in zip(places, df.schema.fields)])
 
 
 def conformed_schema(schema: T.StructType) -> T.StructType:
@@ -83,7 +82,7 @@ def flatten_nested(df: DataFrame, sep: str = "_") -> DataFrame:
 
     df = distinct_names(df)
     for f in df.schema.fields:
-        visit(f.name, F.col(f"`{f.name}`"), f.dataType)
+        visit(f.name, column(f.name), f.dataType)
     return df.select(out)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pushboard.functions.columns import column
 from pushboard.functions.datetimes import WIRE_PATTERN
 from pushboard.functions.types import STORED_SPARK_TYPE, parse_dest_type
 from pushboard.sinks.table_target import TableTarget
@@ -42,7 +43,7 @@ def evolve(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     for name, dest in columns:
         dst = STORED_SPARK_TYPE[parse_dest_type(dest)]
         if name in have:
-            out.append(_strict_convert(F.col(f"`{name}`"), have[name], dst, name).cast(dst).alias(name))
+            out.append(_strict_convert(column(name), have[name], dst, name).cast(dst).alias(name))
         else:
             out.append(F.lit(None).cast(dst).alias(name))
     return df.select(out)

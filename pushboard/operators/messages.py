@@ -20,10 +20,15 @@ Only the columns a report needs are carried into the dedupe.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pushboard.functions.columns import column
 from pushboard.functions.datetimes import seconds_between, utc_date, utc_hour, utc_hour_ntz
 from pushboard.functions.text import HASHTAG_PATTERN, TRACKED_KEYWORDS
 from pushboard.operators.components import connected_components
@@ -44,7 +49,7 @@ def first_arrivals(messages: DataFrame, columns: list[str] | None = None) -> Dat
     cols = [c for c in (columns or messages.columns) if c != "msg_id"]
     ties = [c for c in cols if c != "received_at"]
     first = F.min(
-        F.struct(F.col("received_at").alias("_received_at"), *[F.col(f"`{c}`").alias(f"_c{i}") for i, c in enumerate(ties)])
+        F.struct(F.col("received_at").alias("_received_at"), *[column(c).alias(f"_c{i}") for i, c in enumerate(ties)])
     )
     picked = {c: F.col(f"_first._c{i}") for i, c in enumerate(ties)}
     picked["received_at"] = F.col("_first._received_at")
@@ -62,7 +67,7 @@ def first_arrival_value(messages: DataFrame, value: str, bits: int) -> DataFrame
     bits; arrival times must fit in the remaining 63 - ``bits`` bits of
     microseconds (any date before 2262 with ``bits`` up to 3).
     """
-    packed = F.unix_micros("received_at") * F.lit(1 << bits) + F.col(f"`{value}`").cast("long")
+    packed = F.unix_micros("received_at") * F.lit(1 << bits) + column(value).cast("long")
     return messages.groupBy("msg_id").agg(F.min(packed).alias("_p")).select(
         "msg_id", F.pmod(F.col("_p"), F.lit(1 << bits)).cast("int").alias(value)
     )
@@ -291,19 +296,45 @@ def publishing_lag(published: DataFrame) -> DataFrame:
     )
 
 
+def earliest_of_batch(posts: DataFrame) -> DataFrame:
+    """Of ``posts`` (msg_id, received_at, ...) one row per msg_id: the first arrival in the frame or micro-batch.
+
+    Works on streams without any state: each task first reduces the rows it
+    reads, so a post repeated very often is moved once per task. Ties go to the
+    smallest values of the other columns. Give narrow columns only: a task
+    holds its share of a micro-batch's different posts.
+    """
+    order = [(name, "ascending") for name in ("msg_id", "received_at", *(c for c in posts.columns if c not in ("msg_id", "received_at")))]
+
+    def earliest(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(order)
+        ids = rows["msg_id"].combine_chunks()
+        fresh = pc.fill_null(pc.not_equal(ids[1:], ids[:-1]), True)
+        return rows.filter(pa.concat_arrays([pa.array([True] * min(len(ids), 1), pa.bool_()), fresh]))
+
+    def reduced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [earliest(pa.Table.from_batches([batch])) for batch in batches]
+        if parts:
+            yield from earliest(pa.concat_tables(parts)).to_batches()
+
+    return posts.mapInArrow(reduced, posts.schema).repartition("msg_id").mapInArrow(reduced, posts.schema)
+
+
 def keyword_window_counts(
     messages: DataFrame, keywords=TRACKED_KEYWORDS, window: str = "5 minutes", lateness: str = "3 days"
 ) -> DataFrame:
     """Posts per keyword per event-time window; works on streams and on batch frames.
 
-    Each msg_id counts once (the first arrival seen); posts more than
+    Each msg_id counts once, as its first arrival; a stream takes micro-batches
+    in their order and the earliest row within each. Posts more than
     ``lateness`` behind the newest event time may be dropped, which bounds the
     state a stream keeps. Columns: window_start (timestamp), keyword, n_posts.
     """
-    deduped = messages.withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(["msg_id"])
-    masked = deduped.select("created_at", _keyword_mask(F.col("text"), keywords).alias("_mask")).where(
-        F.col("_mask") != 0
-    )
+    posts = messages.select("msg_id", "received_at", "created_at", _keyword_mask(F.col("text"), keywords).alias("_mask"))
+    first = earliest_of_batch(posts)
+    if messages.isStreaming:  # earlier micro-batches may have had the post already
+        first = first.withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(["msg_id"])
+    masked = first.where(F.col("_mask") != 0)
     hits = masked.select(
         F.window("created_at", window).alias("w"),
         F.explode(_keywords_of_mask(F.col("_mask"), keywords)).alias("keyword"),

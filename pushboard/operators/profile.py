@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pushboard.functions.columns import column
 from pushboard.functions.types import check_schema
 
 
 def _distinct_key(name: str, dt: T.DataType):
-    c = F.col(f"`{name}`")
+    c = column(name)
     if isinstance(dt, (T.FloatType, T.DoubleType)):
         # All NaNs are one value and -0.0 equals 0.0.
         return F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
@@ -26,7 +27,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     dest = dict(check_schema(df.schema))
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(df.schema.fields):
-        c = F.col(f"`{f.name}`")
+        c = column(f.name)
         aggs.append(F.count(c).alias(f"_nn{i}"))
         if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
             bad = F.isnan(c) | c.isin(float("inf"), float("-inf"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pushboard.functions.columns import column
 from pushboard.operators.batching import lane_positions
 
 
@@ -28,4 +29,4 @@ def keep_newest(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
 
 def keep_newest_per(df: DataFrame, n: int, by: str, order: list[Column]) -> DataFrame:
     """The first ``n`` rows in ``order`` of every group of column ``by``; null is a group too."""
-    return _cut(df, n, F.col(f"`{by}`"), order, None)
+    return _cut(df, n, column(by), order, None)

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pushboard.functions.columns import column
 from pushboard.operators.conform import conform
 from pushboard.session import ship_package
 from pushboard.sinks.table_target import TableExistsError, TableTarget
@@ -62,7 +63,7 @@ def align_to_stored(df: DataFrame, stored: T.StructType, table: str) -> DataFram
     issues += [f"type {n}" for n in want if n in have and have[n] != want[n]]
     if issues:
         raise SchemaMismatchError(f"columns of table {table} differ: " + ", ".join(issues))
-    return df.select([F.col(f"`{f.name}`") for f in stored.fields])
+    return df.select([column(f.name) for f in stored.fields])
 
 
 def publish(
@@ -108,9 +109,9 @@ def publish_new_rows(
     spark = df.sparkSession
     target.check_group(spark, group)
     if target.exists(spark, dataset, table, group):
-        stored = target.read(spark, dataset, table, group).select(*(F.col(f"`{name}`").alias(f"_key{i}") for i, name in enumerate(key)))
+        stored = target.read(spark, dataset, table, group).select(*(column(name).alias(f"_key{i}") for i, name in enumerate(key)))
         df = conform(df)
-        same = [F.col(f"`{name}`").eqNullSafe(F.col(f"_key{i}")) for i, name in enumerate(key)]
+        same = [column(name).eqNullSafe(F.col(f"_key{i}")) for i, name in enumerate(key)]
         df = df.join(stored, same, "left_anti")
     return publish(df, target, dataset, table, "append", group)
 

@@ -252,3 +252,17 @@ def test_threads_follow_replies_in_both_directions(spark, odd_dir):
             want[min(posts)] = (len(posts), len({r["author"] for r in of} - {None}), min(times), max(times))
     got = {r["thread_id"]: tuple(r)[1:] for r in reply_threads(every).collect()}
     assert got == want and got[3][0] == 2 and got[10**6][0] == 40
+
+
+def test_keyword_windows_count_the_earliest_arrival_of_a_batch(spark):
+    from datetime import datetime, timedelta
+
+    from pushboard.operators.messages import keyword_window_counts
+
+    posted = datetime(2026, 11, 1, 12)
+    # Made-up posts for the test: each is delivered again and again, the earliest delivery last.
+    rows = [(i % 20, posted, posted + timedelta(minutes=100 - i // 20), "storm" if i // 20 == 4 else "launch") for i in range(100)]
+    frame = spark.createDataFrame(rows, "msg_id long, created_at timestamp, received_at timestamp, text string")
+    for spread in (frame.coalesce(1), frame.repartition(7)):
+        assert [(r["keyword"], r["n_posts"]) for r in keyword_window_counts(spread).collect()] == [("storm", 20)]
+    assert keyword_window_counts(frame.limit(0)).count() == 0

@@ -32,3 +32,19 @@ def test_lines_round_trip_through_files(spark, sf_small, workdir):
     table_df = spark.read.parquet(os.path.join(sf_small, "people_lines.parquet"))
     parsed_table = parse_delimited(table_df).where(F.col("reason").isNull()).select("name", "age")
     assert sorted(parsed_files.collect()) == sorted(parsed_table.collect())
+
+
+def test_lines_of_a_file_in_many_splits_are_numbered_in_order(spark, workdir):
+    lines = {name: [f"{name} line {i}" for i in range(1, count + 1)] for name, count in (("a", 500), ("b", 3))}
+    for name, own in lines.items():
+        with open(os.path.join(workdir, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(own))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        got = read_lines(spark, workdir)
+        assert spark.read.text(workdir).rdd.getNumPartitions() > 5
+        rows = sorted((os.path.basename(r["file"]), r["line_no"], r["line"]) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == [(name, i, line) for name, own in lines.items() for i, line in enumerate(own, 1)]
