@@ -2,9 +2,11 @@
 
 NN-descent: every vector keeps a short list of near neighbours, which starts
 from random blocks and is refined by comparing the neighbours of each vector
-with one another. A list that is full of links hides further ones, so lists are
-enlarged to the whole linked component, whose members are compared in blocks.
-The recall is audited against brute force, and more blocks follow if it is low.
+with one another. A list that is full of links hides further ones, so every
+comparison also yields a tree of links that joins all it found to be linked.
+Lists are then enlarged to the whole linked component, whose members are
+compared in blocks. The recall is audited against brute force; more blocks
+follow if it is low, and an error if it stays so.
 """
 
 from __future__ import annotations
@@ -45,39 +47,71 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(values), np.float64).reshape(len(values), -1)
 
 
-def _nearest(ids: np.ndarray, units: np.ndarray, floor: float) -> Iterator[np.ndarray]:
-    """Columns (node, near, likeness) of each vector's nearest others, from blocks of rows."""
+def _tree(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and their parents in trees that join all rows that ``linked``, a square table, joins."""
+    left = linked.any(1)
+    rows, parents = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    while left.any():
+        reached = [int(left.argmax())]
+        left[reached] = False
+        for parent in reached:  # grows on the way
+            new = np.flatnonzero(linked[parent] & left)
+            left[new] = False
+            reached.extend(new.tolist())
+            rows.append(new)
+            parents.append(np.full(len(new), parent))
+    return np.concatenate(rows), np.concatenate(parents)
+
+
+def _nearest(ids: np.ndarray, units: np.ndarray, floor: float, least: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Columns (node, near, likeness, tree): each vector's nearest others, then the links of a tree."""
+    linked = np.zeros((len(ids), len(ids)), bool)
+    most = min(LIST, len(ids) - 1)
     for start in range(0, len(ids), BLOCK):
-        own, block = ids[start : start + BLOCK], units[start : start + BLOCK]
-        like = block @ block.T
-        np.fill_diagonal(like, -1)
-        most = min(LIST, len(own) - 1)
-        if most < 1:
-            continue
-        best = np.argpartition(-like, most - 1, axis=1)[:, :most]
-        rows = np.repeat(np.arange(len(own)), most)
-        found = like[rows, best.ravel()]
-        keep = (found >= floor) & (own[rows] != own[best.ravel()])
-        yield own[rows][keep], own[best.ravel()][keep], found[keep]
-
-
-def _compare(blocks: DataFrame, floor: float) -> DataFrame:
-    """Nearest others of each ``node`` among the rows that share a ``block``; ``blocks`` also has ``unit``."""
+        like = units[start : start + BLOCK] @ units.T
+        own = np.arange(start, start + len(like))
+        like[own - start, own] = -2
+        linked[own] = like >= least
+        best = np.argpartition(like, len(ids) - most, axis=1)[:, len(ids) - most :].ravel()
+        rows = np.repeat(own, most)
+        found = like[rows - start, best]
+        keep = found >= floor
+        yield ids[rows][keep], ids[best][keep], found[keep], np.zeros(keep.sum(), bool)
+    rows, parents = _tree(linked)
+    yield ids[rows], ids[parents], np.full(len(rows), least), np.ones(len(rows), bool)
+
+
+def _compare(blocks: DataFrame, floor: float, least: float) -> DataFrame:
+    """Nearest others of each ``node`` among the rows that share a ``block``, and trees of their links; ``blocks`` also has ``unit``."""
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(batches, "block"):
-            if run.num_rows > 1:
-                ids, first = np.unique(run.column("node").to_numpy(), return_index=True)
-                for columns in _nearest(ids, _matrix(run.column("unit").take(pa.array(first))), floor):
-                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["node", "near", "likeness"])
+            ids, first = np.unique(run.column("node").to_numpy(), return_index=True)
+            if len(ids) > 1:
+                for columns in _nearest(ids, _matrix(run.column("unit").take(pa.array(first))), floor, least):
+                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["node", "near", "likeness", "tree"])
 
-    return blocks.select("block", "node", "unit").repartition("block").sortWithinPartitions("block", "node").mapInArrow(compared, "node long, near long, likeness double")
+    dealt = blocks.select("block", "node", "unit").repartition("block").sortWithinPartitions("block", "node")
+    return dealt.mapInArrow(compared, "node long, near long, likeness double, tree boolean")
 
 
 def _shortened(lists: DataFrame) -> DataFrame:
-    """Each node's LIST nearest neighbours."""
-    order = Window.partitionBy("node").orderBy(F.desc("likeness"), "near")
-    return lists.distinct().withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= LIST).drop("_rank")
+    """Each node's LIST nearest neighbours, and all links of trees."""
+    order = Window.partitionBy("node", "tree").orderBy(F.desc("likeness"), "near")
+    once = lists.groupBy("node", "near", "tree").agg(F.max("likeness").alias("likeness"))
+    return once.withColumn("_rank", F.row_number().over(order)).where(F.col("tree") | (F.col("_rank") <= LIST)).drop("_rank")
+
+
+def _around(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each node, as ``block``, with the nodes in its list and those that list it.
+
+    Left out are blocks within one component: all their links are counted at the end.
+    """
+    both = lists.select("node", "near").union(lists.select("near", "node")).distinct().toDF("block", "node")
+    members = both.unionByName(lists.select(F.col("node").alias("block"), "node").distinct())
+    root = F.coalesce("root", "node")
+    mixed = members.join(roots, "node", "left").groupBy("block").agg(F.min(root).alias("first"), F.max(root).alias("last")).where("first != last")
+    return members.join(mixed.select("block"), "block", "left_semi")
 
 
 def _random_blocks(nodes: DataFrame, splits: range, bits: int) -> DataFrame:
@@ -174,23 +208,23 @@ def link_embeddings(vectors: DataFrame, least: float) -> DataFrame:
     bits = max(0, math.ceil(math.log2(max(n, 1) / (BLOCK / 2))))
     floor = 2 * least * least - 1  # twice the angle: what can lead from one end of a link to the other
 
-    lists = None
+    lists, roots = None, None
     for rounds in range(ROUNDS):
-        found = _compare(_random_blocks(nodes, range(rounds * SPLITS, (rounds + 1) * SPLITS), bits), floor)
-        lists = checkpointed(_shortened(found if lists is None else lists.unionByName(found)))
-        before, links = -1, lists.where(F.col("likeness") >= least).count()
-        while links > before:
-            both = lists.select("node", "near").union(lists.select("near", "node")).distinct().toDF("block", "node")
-            own = lists.select(F.col("node").alias("block"), "node").distinct()
-            # Full lists need no refining: they are enlarged to the component at the end.
-            full = lists.where(F.col("likeness") >= least).groupBy("node").count().where(F.col("count") >= LIST).select(F.col("node").alias("block"))
-            around = both.unionByName(own).join(full, "block", "left_anti")
-            refined = _compare(around.join(nodes.select("node", "unit"), "node"), floor)
-            lists = checkpointed(_shortened(lists.unionByName(refined)))
-            before, links = links, lists.where(F.col("likeness") >= least).count()
-        roots = connected_components(lists.where(F.col("likeness") >= least).select("node", "near"))
-        if _recall(nodes, roots, least) >= RECALL:
+        found, before = _compare(_random_blocks(nodes, range(rounds * SPLITS, (rounds + 1) * SPLITS), bits), floor, least), None
+        while True:
+            stored = checkpointed(_shortened(found if lists is None else lists.unionByName(found)))
+            lists, trees = stored.where("not tree"), stored.where("tree").select("node", "near")
+            roots = connected_components(trees if roots is None else trees.union(roots))
+            now = lists.where(F.col("likeness") >= least).count(), roots.count()
+            if now == before:
+                break
+            before = now
+            found = _compare(_around(lists, roots).join(nodes.select("node", "unit"), "node"), floor, least)
+        recall = _recall(nodes, roots, least)
+        if recall >= RECALL:
             break
+    else:
+        raise RuntimeError(f"only {recall:.1%} of the links of {AUDITED} audited vectors were found, less than {RECALL:.0%}")
 
     rooted = roots.union(roots.select("root", "root").distinct())
     members = nodes.join(rooted, "node")
