@@ -11,6 +11,7 @@ follow if it is low, and an error if it stays so.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator
 
@@ -81,6 +82,17 @@ def _nearest(ids: np.ndarray, units: np.ndarray, floor: float, least: float) ->
     yield ids[rows], ids[parents], np.full(len(rows), least), np.ones(len(rows), bool)
 
 
+def _parted(blocks: DataFrame, turn: int) -> DataFrame:
+    """``blocks`` with those of more than 2 * BLOCK vectors dealt into parts of about BLOCK, other ones in each turn.
+
+    Vectors that all point nearly the same way share most blocks; no task has to hold them together.
+    """
+    large = blocks.groupBy("block").count().where(F.col("count") > 2 * BLOCK).select("block", F.ceil(F.col("count") / BLOCK).alias("parts"))
+    part = F.pmod(F.xxhash64("node", "block", F.lit(turn)), "parts")
+    key = F.when(F.col("parts").isNull(), F.col("block")).otherwise(F.xxhash64("block", part))
+    return blocks.join(F.broadcast(large), "block", "left").withColumn("block", key).drop("parts")
+
+
 def _compare(blocks: DataFrame, floor: float, least: float) -> DataFrame:
     """Nearest others of each ``node`` among the rows that share a ``block``, and trees of their links; ``blocks`` also has ``unit``."""
 
@@ -210,8 +222,9 @@ def link_embeddings(vectors: DataFrame, least: float) -> DataFrame:
 
     lists, roots = None, None
     for rounds in range(ROUNDS):
-        found, before = _compare(_random_blocks(nodes, range(rounds * SPLITS, (rounds + 1) * SPLITS), bits), floor, least), None
-        while True:
+        blocks = _random_blocks(nodes, range(rounds * SPLITS, (rounds + 1) * SPLITS), bits)
+        found, before = _compare(_parted(blocks, rounds), floor, least), None
+        for turn in itertools.count():
             stored = checkpointed(_shortened(found if lists is None else lists.unionByName(found)))
             lists, trees = stored.where("not tree"), stored.where("tree").select("node", "near")
             roots = connected_components(trees if roots is None else trees.union(roots))
@@ -219,7 +232,8 @@ def link_embeddings(vectors: DataFrame, least: float) -> DataFrame:
             if now == before:
                 break
             before = now
-            found = _compare(_around(lists, roots).join(nodes.select("node", "unit"), "node"), floor, least)
+            around = _parted(_around(lists, roots), turn)
+            found = _compare(around.join(nodes.select("node", "unit"), "node"), floor, least)
         recall = _recall(nodes, roots, least)
         if recall >= RECALL:
             break
