@@ -24,7 +24,7 @@ from pushboard.llm.arrow_text import runs
 from pushboard.operators.components import connected_components
 from pushboard.session import checkpointed, ship_package
 
-#: Neighbours in a list; vectors compared at once; random splits into blocks for each round.
+#: Neighbours in a list; vectors compared at once; random splits into blocks at once.
 LIST, BLOCK, SPLITS = 10, 1024, 12
 #: Vectors whose links are looked up by brute force, the recall asked for, and the most rounds to reach it.
 AUDITED, RECALL, ROUNDS = 1024, 0.99, 4
@@ -138,13 +138,19 @@ def _random_blocks(nodes: DataFrame, splits: range, bits: int) -> DataFrame:
             matrix = _matrix(units.take(pa.array(rows)))
             for at, split in enumerate(splits):
                 sides = matrix @ np.random.default_rng([split, int(size)]).normal(size=(size, bits)) > 0
-                keys[rows, at] = (sides @ (1 << np.arange(bits, dtype=np.int64)) * (1 << 14) + size) * 64 + split % 64
+                keys[rows, at] = (sides @ (1 << np.arange(bits, dtype=np.int64)) * (1 << 14) + size) * (1 << 12) + split
 
         return pa.array(keys.tolist(), pa.list_(pa.int64()))
 
     return nodes.select("node", "unit", F.explode(blocks("unit")).alias("block"))
 
 
+def _splits(bits: int, least: float) -> int:
+    """How many random splits by ``bits`` planes give two vectors of cosine ``least`` a chance of RECALL to share a block, in whole SPLITS."""
+    shared = (1 - math.acos(least) / math.pi) ** bits
+    return SPLITS * math.ceil(math.log(1 - RECALL) / math.log1p(-shared) / SPLITS) if shared < 1 else SPLITS
+
+
 def _recall(nodes: DataFrame, roots: DataFrame, least: float) -> float:
     """The share of links of AUDITED vectors, found by comparing them with all, that lie within a component."""
     asked = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "unit").toArrow()
@@ -220,20 +226,24 @@ def link_embeddings(vectors: DataFrame, least: float) -> DataFrame:
     bits = max(0, math.ceil(math.log2(max(n, 1) / (BLOCK / 2))))
     floor = 2 * least * least - 1  # twice the angle: what can lead from one end of a link to the other
 
-    lists, roots = None, None
+    lists, roots, splits = None, None, _splits(bits, least)
     for rounds in range(ROUNDS):
-        blocks = _random_blocks(nodes, range(rounds * SPLITS, (rounds + 1) * SPLITS), bits)
-        found, before = _compare(_parted(blocks, rounds), floor, least), None
+        before = None
+        # SPLITS at a time, so the vectors are not copied more often at once.
+        starts = range(rounds * splits, (rounds + 1) * splits, SPLITS)
         for turn in itertools.count():
+            if turn < len(starts):
+                found = _compare(_parted(_random_blocks(nodes, range(starts[turn], starts[turn] + SPLITS), bits), turn), floor, least)
+            else:
+                around = _parted(_around(lists, roots), turn)
+                found = _compare(around.join(nodes.select("node", "unit"), "node"), floor, least)
             stored = checkpointed(_shortened(found if lists is None else lists.unionByName(found)))
             lists, trees = stored.where("not tree"), stored.where("tree").select("node", "near")
             roots = connected_components(trees if roots is None else trees.union(roots))
             now = lists.where(F.col("likeness") >= least).count(), roots.count()
-            if now == before:
+            if now == before and turn >= len(starts):
                 break
             before = now
-            around = _parted(_around(lists, roots), turn)
-            found = _compare(around.join(nodes.select("node", "unit"), "node"), floor, least)
         recall = _recall(nodes, roots, least)
         if recall >= RECALL:
             break
