@@ -34,8 +34,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose text is in no known language. Sources take the place of hosts."""
+    """Drops documents whose text is in no known language; none if no language is known. Sources take the place of hosts."""
     model = language_id.train(docs)
+    if not model.languages:
+        return docs
     rows = docs.select("doc_id", "text", F.col("lang").alias("declared"), F.lit("").alias("suffix"), F.col("source").alias("host"))
     found = language_id.identify(rows, "doc_id", model)
     rejected = found.where((F.col("language") == language_id.UNDETERMINED) & (F.col("confidence") >= SURE)).select("doc_id")

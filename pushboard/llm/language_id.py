@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pushboard.llm.arrow_text import by_slices, text_bytes
+from pushboard.llm.arrow_text import by_slices, slices, text_bytes
 from pushboard.session import checkpointed, ship_package
 
 UNDETERMINED = "und"
-#: Classes of three neighbouring bytes, labelled documents to learn from, and bytes of text that count as independent.
+#: Classes of three neighbouring bytes, labelled documents to learn each language from, and bytes of text that count as independent.
 GRAMS, SAMPLE_ROWS, INDEPENDENT = 1 << 16, 3000, 60
 #: The chance that a declared language is the right one, and the rows that a wider level counts for.
 DECLARED_RIGHT, WIDER = 0.9, 10.0
@@ -49,23 +49,25 @@ def _grams(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(documents: DataFrame, rows: int = SAMPLE_ROWS) -> TextModel:
-    """Learn from ``documents`` (doc_id, text, lang): ``rows`` of them at most, the first by a hash of doc_id.
+    """Learn every language of ``documents`` (doc_id, text, lang) from about ``rows`` of its texts, or all if it has fewer.
 
-    Only hashes are sorted. Bytes are counted by a few tasks; only the counts reach the driver.
+    Texts are drawn by a hash. Bytes are counted by language; only the counts reach the driver.
     """
     ship_package(documents.sparkSession)
-    labelled = documents.where("lang is not null and text != ''").select("text", "lang", F.xxhash64("doc_id").alias("_hash"))
-    last = labelled.select("_hash").orderBy("_hash").limit(rows).agg(F.max("_hash")).first()[0]
-    sample = labelled.where(F.col("_hash") <= F.lit(last)).drop("_hash").repartition(8)
+    labelled = documents.where("lang is not null and text != ''").select("text", "lang", (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("_draw"))
+    last = labelled.groupBy("lang").agg(F.greatest(F.lit(float(rows)) / F.count("*"), F.min("_draw")).alias("_last"))
+    sample = labelled.join(F.broadcast(last), "lang").where("_draw <= _last").select("text", "lang").repartition("lang")
 
     def counted(batches):
+        counts: dict[str, np.ndarray] = {}
         for batch in batches:
             languages = np.array(batch.column("lang").to_pylist())
             for language in np.unique(languages):
-                raw, _ = text_bytes(batch.column("text").filter(pa.array(languages == language)))
-                grams, telling = _grams(raw)
-                counts = np.bincount(grams[telling], minlength=GRAMS).astype("<i8")
-                yield pa.RecordBatch.from_arrays([pa.array([str(language)]), pa.array([counts.tobytes()])], ["lang", "counts"])
+                for part in slices(batch.column("text").filter(pa.array(languages == language)), 1 << 20):
+                    grams, telling = _grams(text_bytes(part)[0])
+                    counts[str(language)] = counts.get(str(language), 0) + np.bincount(grams[telling], minlength=GRAMS)
+        for language, count in counts.items():
+            yield pa.RecordBatch.from_arrays([pa.array([language]), pa.array([count.astype("<i8").tobytes()])], ["lang", "counts"])
 
     totals: dict[str, np.ndarray] = {}
     for row in sample.mapInArrow(counted, "lang string, counts binary").collect():

@@ -65,6 +65,17 @@ def test_one_document_of_each_group_stays(spark, corpus):
     assert kept == [7, 8, 8, 900]  # 901 is as empty as 900; repeated rows stay or go together
 
 
+def test_documents_stay_if_no_language_is_known(spark, corpus):
+    documents = spark.read.parquet(f"{corpus}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, documents, corpus).count() == documents.count()
+
+
+def test_documents_in_rare_languages_stay(spark, corpus):
+    rows = [_document(i, _prose(i, 30)) for i in range(6000)] + [_document(6000, "дерево и дом стоят рядом с рекой " * 20, "ru")]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), corpus)
+    assert kept.where("doc_id = 6000").count() == 1
+
+
 def test_empty_tables_pass_every_stage(spark, workdir):
     spark.createDataFrame([], SCHEMA).write.parquet(os.path.join(workdir, "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(os.path.join(workdir, "labels.parquet"))
