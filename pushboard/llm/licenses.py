@@ -9,6 +9,7 @@ are handled by built-in functions alone.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -39,7 +40,7 @@ OTHERS = (
 UNKNOWN = "unknown"
 #: Paragraphs taken from the texts as examples of ordinary ones, and the least share of a notice's words for a match.
 ORDINARY_ROWS, SAME_SHARE = 2000, 0.75
-#: Every notice holds one of these; a paragraph without any holds no notice.
+#: A paragraph with one of these speaks of a licence, even if it holds no notice.
 CUES = "licen[sc]e|permission|public domain|redistribution|public license"
 WORD = "[a-z0-9]+(?:[.-][a-z0-9]+)*"
 
@@ -58,6 +59,27 @@ def grams_of(text: str) -> set[str]:
     return {*words, *(f"{a} {b}" for a, b in zip(words, words[1:]))}
 
 
+def _holds_notice(text: str) -> bool:
+    """Whether a paragraph has SAME_SHARE of the grams of any notice."""
+    grams = grams_of(text)
+    return any(len(own & grams) >= SAME_SHARE * len(own) for own in (grams_of(notice) for family in NOTICES.values() for notice in family))
+
+
+def signs() -> str:
+    """A pattern that finds something in every lower-case paragraph with one of CUES or SAME_SHARE of a notice's grams.
+
+    Such a paragraph lacks few grams of the notice, so it has one of any that are
+    more than those: the ones with a cue, and as many of the longest word pairs as it takes.
+    """
+    pairs = set()
+    for grams in (grams_of(notice) for family in NOTICES.values() for notice in family):
+        cued = {gram for gram in grams if any(re.search(CUES, word) for word in gram.split())}
+        lacking = len(grams) - math.ceil(SAME_SHARE * len(grams))
+        others = sorted((gram for gram in grams - cued if " " in gram), key=lambda gram: (-len(gram), gram))
+        pairs.update(others[: max(0, lacking + 1 - len(cued))])
+    return f"{CUES}|(?<![a-z0-9])(?:{'|'.join('[^a-z0-9]+'.join(map(re.escape, pair.split())) for pair in sorted(pairs))})"
+
+
 def learn(ordinary: list[str], steps: int = 400, rate: float = 1.0, decay: float = 1e-3) -> LicenseModel:
     """Softmax regression from the notices, other sentences about licences and ``ordinary`` paragraphs.
 
@@ -69,7 +91,7 @@ def learn(ordinary: list[str], steps: int = 400, rate: float = 1.0, decay: float
     notices = [(notice, at) for at, family in enumerate(NOTICES) for notice in NOTICES[family]]
     vocabulary = sorted(set().union(*(grams_of(text) for text, _ in notices), *map(grams_of, OTHERS)))
     place = {gram: i for i, gram in enumerate(vocabulary)}
-    plain = [text for text in ordinary if not re.search(CUES, text.lower())]
+    plain = [text for text in ordinary if not re.search(CUES, text.lower()) and not _holds_notice(text)]
     examples = [*notices, *((f"{text} {plain[i % len(plain)] if plain else ''}", at) for i, (text, at) in enumerate(notices))]
     examples += [(text, len(NOTICES)) for text in (*OTHERS, *plain, "")]
     x, y = np.zeros((len(examples), len(vocabulary))), np.zeros((len(examples), len(families)))
@@ -107,6 +129,7 @@ def train(documents: DataFrame, rows: int = ORDINARY_ROWS) -> LicenseModel:
 def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     """``doc_id``, ``paragraph`` (from 0), ``family`` and ``chance`` of every paragraph that mentions a licence.
 
+    It does so by one of CUES or by most of the words of a notice.
     The family is ``unknown`` where the classifier says so or no notice of the
     predicted family matches. Whole texts are read; a null or empty text has no
     paragraph. A row for each gram and paragraph is summed before it is moved.
@@ -117,16 +140,16 @@ def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     table = [(gram, model.weights[i].tolist(), [float(gram in grams) for grams, _ in notices]) for i, gram in enumerate(model.grams)]
     weights = spark.createDataFrame(table, "gram string, weights array<double>, in_notice array<double>")
 
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")).where(F.lower("line").rlike(CUES))
-    words = lines.select("doc_id", "paragraph", F.regexp_extract_all(F.lower("line"), F.lit(WORD), F.lit(0)).alias("words"))
+    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")).where(F.lower("line").rlike(signs()))
+    words = lines.select("doc_id", "paragraph", F.lower("line").rlike(CUES).alias("cued"), F.regexp_extract_all(F.lower("line"), F.lit(WORD), F.lit(0)).alias("words"))
     n = F.size("words")
     pairs = F.zip_with(F.slice("words", F.lit(1), n - 1), F.slice("words", F.lit(2), n), lambda a, b: F.concat_ws(" ", a, b))
-    grams = words.select("doc_id", "paragraph", F.explode(F.array_distinct(F.concat("words", F.when(n > 1, pairs).otherwise(F.array().cast("array<string>"))))).alias("gram"))
-    sums = grams.join(F.broadcast(weights), "gram", "left").groupBy("doc_id", "paragraph").agg(  # as many weights as the notices have grams
+    grams = words.select("doc_id", "paragraph", "cued", F.explode(F.array_distinct(F.concat("words", F.when(n > 1, pairs).otherwise(F.array().cast("array<string>"))))).alias("gram"))
+    sums = grams.join(F.broadcast(weights), "gram", "left").groupBy("doc_id", "paragraph", "cued").agg(  # as many weights as the notices have grams
         F.array(*(F.coalesce(F.sum(F.col("weights")[i]), F.lit(0.0)) + float(model.bias[i]) for i in range(len(families)))).alias("margins"),
         F.array(*(F.coalesce(F.sum(F.col("in_notice")[i]), F.lit(0.0)) / len(grams) for i, (grams, _) in enumerate(notices))).alias("shares"),
     )
-    best = sums.withColumn("top", F.array_max("margins")).withColumns({
+    best = sums.where(F.col("cued") | (F.array_max("shares") >= SAME_SHARE)).withColumn("top", F.array_max("margins")).withColumns({
         "predicted": (F.array_position("margins", F.col("top")) - 1).cast("int"),
         "chance": 1 / F.aggregate("margins", F.lit(0.0), lambda total, margin: total + F.exp(margin - F.col("top"))),
     })
