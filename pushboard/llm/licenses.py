@@ -140,12 +140,13 @@ def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     table = [(gram, model.weights[i].tolist(), [float(gram in grams) for grams, _ in notices]) for i, gram in enumerate(model.grams)]
     weights = spark.createDataFrame(table, "gram string, weights array<double>, in_notice array<double>")
 
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")).where(F.lower("line").rlike(signs()))
-    words = lines.select("doc_id", "paragraph", F.lower("line").rlike(CUES).alias("cued"), F.regexp_extract_all(F.lower("line"), F.lit(WORD), F.lit(0)).alias("words"))
+    rows = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))  # doc_id may be null or repeated
+    lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")).where(F.lower("line").rlike(signs()))
+    words = lines.select("row", "doc_id", "paragraph", F.lower("line").rlike(CUES).alias("cued"), F.regexp_extract_all(F.lower("line"), F.lit(WORD), F.lit(0)).alias("words"))
     n = F.size("words")
     pairs = F.zip_with(F.slice("words", F.lit(1), n - 1), F.slice("words", F.lit(2), n), lambda a, b: F.concat_ws(" ", a, b))
-    grams = words.select("doc_id", "paragraph", "cued", F.explode(F.array_distinct(F.concat("words", F.when(n > 1, pairs).otherwise(F.array().cast("array<string>"))))).alias("gram"))
-    sums = grams.join(F.broadcast(weights), "gram", "left").groupBy("doc_id", "paragraph", "cued").agg(  # as many weights as the notices have grams
+    grams = words.select("row", "doc_id", "paragraph", "cued", F.explode(F.array_distinct(F.concat("words", F.when(n > 1, pairs).otherwise(F.array().cast("array<string>"))))).alias("gram"))
+    sums = grams.join(F.broadcast(weights), "gram", "left").groupBy("row", "doc_id", "paragraph", "cued").agg(  # as many weights as the notices have grams
         F.array(*(F.coalesce(F.sum(F.col("weights")[i]), F.lit(0.0)) + float(model.bias[i]) for i in range(len(families)))).alias("margins"),
         F.array(*(F.coalesce(F.sum(F.col("in_notice")[i]), F.lit(0.0)) / len(grams) for i, (grams, _) in enumerate(notices))).alias("shares"),
     )
