@@ -24,11 +24,11 @@ PRIME = (1 << 31) - 1
 BASES = (1_103_515_245, 1_664_525_013)
 #: Characters in a sketched span, spans kept per sketch, and text worked on at once.
 SPAN, BINS, CHUNK_BYTES = 16, 64, 1 << 20
-#: Lengths of the prefixes whose hashes a fingerprint holds, four for each doubling.
-MARKS = np.array(sorted({int(2 ** (step / 4)) for step in range(72)})[:64])
+#: Lengths of the prefixes whose hashes a fingerprint holds, four for each doubling, and how many of them every fingerprint has; longer texts have more.
+MARKS, COMMON = np.array(sorted({int(2 ** (step / 4)) for step in range(124)})), 64
 CLASS_SHIFT, NONE = np.uint64(40 - 6), np.uint64(1 << 63)
 CLASS_STARTS = np.arange(BINS, dtype=np.uint64) << CLASS_SHIFT
-WHOLE, LENGTH = slice(0, 8), slice(8, 12)
+WHOLE, LENGTH, SPANS = slice(0, 8), slice(8, 12), slice(12 + 2 * COMMON, 12 + 2 * COMMON + BINS)
 
 
 def _fold(x: np.ndarray) -> np.ndarray:
@@ -103,7 +103,7 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
     hashes = [hashed.span(starts, ends) for hashed in whole]
 
     n = ends - starts
-    marks = whole[0].span(starts[:, None], np.minimum(starts[:, None] + MARKS, ends[:, None])).astype(">u2")
+    marks = whole[0].span(starts[:, None], np.minimum(starts[:, None] + MARKS[:COMMON], ends[:, None])).astype(">u2")
 
     # Every span of SPAN characters; a shorter text is one span. In each of BINS classes of spans the smallest stands for the class.
     spans = _spread(whole[0].spans(SPAN)) if len(characters) >= SPAN else np.zeros(0, np.uint64)
@@ -120,12 +120,17 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
 
     parts = [hashes[0].astype(">u4"), hashes[1].astype(">u4"), n.astype(">u4"), marks, least]
     table = np.hstack([np.ascontiguousarray(part).view(np.uint8).reshape(len(n), -1) for part in parts])
-    return pa.array([row.tobytes().hex() for row in table], pa.string())
+    prints = [row.tobytes().hex() for row in table]
+    for i in np.flatnonzero(n >= MARKS[COMMON]):
+        further = MARKS[COMMON : np.searchsorted(MARKS, n[i], "right")]
+        prints[i] += whole[0].span(starts[i], starts[i] + further).astype(">u2").tobytes().hex()
+    return pa.array(prints, pa.string())
 
 
 def fingerprint(text: Column | str) -> Column:
     """A text column's fingerprints, in hex digits: 16 of whole-text hash, 8 of length, 4 for each prefix, 2 for each class of spans.
 
+    Texts of over 180,000 characters have 4 more for each longer prefix.
     Equal texts have equal fingerprints. Null counts as the empty text. Whole
     texts are hashed; a class in which a text has no span is marked ``ff``.
     """
@@ -139,13 +144,14 @@ def fingerprint(text: Column | str) -> Column:
 
 def _likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     empty = _fingerprints(pa.array([""]))[0]
+    width = SPANS.stop + 2 * (len(MARKS) - COMMON)
 
     def table(column: pa.Array) -> np.ndarray:
-        return np.frombuffer(bytes.fromhex("".join(column.fill_null(empty).to_pylist())), np.uint8).reshape(len(column), -1)
+        return np.frombuffer(bytes.fromhex("".join(text.ljust(2 * width, "0") for text in column.fill_null(empty).to_pylist())), np.uint8).reshape(-1, width)
 
     x, y = table(a), table(b)
     n = [np.ascontiguousarray(t[:, LENGTH]).view(">u4").ravel().astype(np.int64) for t in (x, y)]
-    x_marks, y_marks = (np.ascontiguousarray(t[:, 12 : 12 + 2 * len(MARKS)]).view(">u2") for t in (x, y))
+    x_marks, y_marks = (np.hstack([t[:, LENGTH.stop : SPANS.start], t[:, SPANS.stop :]]).view(">u2") for t in (x, y))
     # The longest equal prefix, by binary search over the marks that lie within both texts.
     low, high, rows = np.zeros(len(x), np.int64), np.searchsorted(MARKS, np.minimum(*n), "right"), np.arange(len(x))
     while (low < high).any():
@@ -154,7 +160,7 @@ def _likeness(a: pa.Array, b: pa.Array) -> pa.Array:
         low, high = np.where((low < high) & same, middle, low), np.where((low < high) & ~same, middle - 1, high)
     agreed = np.where(low > 0, MARKS[low - 1], 0) / np.maximum(np.maximum(*n), 1)
 
-    x_spans, y_spans = x[:, -BINS:], y[:, -BINS:]
+    x_spans, y_spans = x[:, SPANS], y[:, SPANS]
     filled = ((x_spans != 255) | (y_spans != 255)).sum(1)
     shared = ((x_spans == y_spans) & (x_spans != 255)).sum(1) / np.maximum(filled, 1)
     return pa.array(np.where((x[:, WHOLE] == y[:, WHOLE]).all(1), 1.0, np.maximum(agreed, shared)))
