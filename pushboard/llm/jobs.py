@@ -11,9 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushboard.llm import bpe, embedding_links, fingerprints, language_id, licenses, packing, quality, secrets, simhash, urls
+from pushboard.llm import bpe, embedding_links, fingerprints, language_id, licenses, packing, quality, secrets, simhash, token_files, urls
 from pushboard.llm.neighbours import with_next
-from pushboard.session import checkpointed, read_table, ship_package
+from pushboard.session import checkpointed, fresh_dir, read_table, ship_package
 
 #: Tokens in one training sequence, and the token that ends a document.
 SEQUENCE_TOKENS, END_TOKEN = 1024, 2
@@ -48,6 +48,14 @@ def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packed_pieces(read_table(spark, sf_dir, "documents"))
 
 
+def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in token files written of all texts, its length with the end id 0, and a checksum of its ids."""
+    folder = fresh_dir(spark, "tokens")
+    token_files.write_token_files(read_table(spark, sf_dir, "documents"), "doc_id", "text", tokenizer_file("byte_bpe_50k.json"), folder, 0)
+    found = token_files.read_token_files(spark, folder)
+    return found.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edit of it, and how alike they are.
 
