@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushboard.llm import bpe, embedding_links, fingerprints, language_id, licenses, packing, quality, secrets, simhash, token_files, urls
+from pushboard.llm import bpe, collocations, embedding_links, fingerprints, language_id, licenses, packing, quality, secrets, simhash, token_files, urls
 from pushboard.llm.neighbours import with_next
 from pushboard.session import checkpointed, fresh_dir, read_table, ship_package
 
@@ -142,6 +142,15 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     return licenses.find_licenses(documents, licenses.train(documents))
 
 
+#: Phrases reported for each language.
+TOP_PHRASES = 2000
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's phrases of 2 to 5 words that hold together most, among those with 100 occurrences in all documents."""
+    return collocations.find_collocations(read_table(spark, sf_dir, "documents"), "lang", "text", TOP_PHRASES)
+
+
 def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every web page's language, from its text, its markup and its address. The text model is learned from ``documents``."""
     model = language_id.train(read_table(spark, sf_dir, "documents"))

@@ -24,6 +24,8 @@ from pushboard.functions.columns import column
 from pushboard.llm.arrow_text import slices, text_bytes
 from pushboard.session import ship_package, staged
 
+#: Text whose words are counted at once.
+COUNTED_BYTES = 6 << 20
 #: A form has at least this many times the occurrences of its variant.
 FORM_TIMES = 2
 
@@ -60,7 +62,7 @@ def count_words(frame: DataFrame, text: str, shortest: int = 5, least: int = 3)
     ship_package(frame.sparkSession)
 
     def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch.column(0))):
+        for part in (part for batch in batches for part in slices(batch.column(0), COUNTED_BYTES)):
             found = pc.value_counts(word_runs(part)[0])
             yield pa.RecordBatch.from_arrays([found.field(0).cast(pa.string()), found.field(1)], ["word", "n"])
 
