@@ -126,7 +126,7 @@ def _sum_equal(paths: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 class Union:
-    """The union of automata whose paths arrive in order; gives each state that has at least ``least`` occurrences."""
+    """The union of automata whose paths arrive in order; gives each state of three words or more that has at least ``least`` occurrences."""
 
     def __init__(self, longest: int, least: int):
         self.least = least
@@ -142,7 +142,7 @@ class Union:
             totals = np.add.reduceat(np.concatenate([self.weights[depth : depth + 1], weights]), starts)
             self.weights[depth] = totals[-1]
             left = starts[:-1]
-            for at in np.flatnonzero((totals[:-1] >= self.least) & (paths[left, depth] != 0)).tolist() if depth else []:
+            for at in np.flatnonzero((totals[:-1] >= self.least) & (paths[left, depth] != 0)).tolist() if depth > 1 else []:
                 lang = langs[int(left[at]) - 1].as_py() if left[at] else self.lang
                 yield lang, paths[left[at], : depth + 1].tolist(), int(totals[at])
         self.path, self.lang = paths[-1], langs[-1].as_py()
@@ -168,17 +168,23 @@ def count_phrases(texts: DataFrame, words: DataFrame, seed: int, longest: int, l
 
     def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, codes, followed in sequences(batches):
-            found, n = np.unique(_pair(codes[:-1][followed], codes[1:][followed]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["code", "n"])
+            first, second = codes[:-1][followed], codes[1:][followed]
+            found, n = _sum_equal(np.stack([first, second], axis=1), np.ones(len(first), np.int64))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found.T.copy()), pa.array(n)], ["w0", "w1", "n"])
 
-    counted = texts.mapInArrow(pairs, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-    known_pairs = spark.sparkContext.broadcast(_bitmap(counted.where(F.col("n") >= least)))
+    @F.arrow_udf("bigint")
+    def pair_code(first: pa.Array, second: pa.Array) -> pa.Array:
+        return pa.array(_pair(first.to_numpy(), second.to_numpy()))
+
+    counted = texts.mapInArrow(pairs, "w0 bigint, w1 bigint, n bigint").groupBy("w0", "w1").agg(F.sum("n").alias("n"))
+    counted = staged(counted.where(F.col("n") >= least), "pairs")
+    known_pairs = spark.sparkContext.broadcast(_bitmap(counted.select(pair_code("w0", "w1").alias("code"))))
     places = [f"w{i}" for i in range(longest)]
 
     def paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, codes, followed in sequences(batches):
             followed[followed] = _among(_pair(codes[:-1][followed], codes[1:][followed]), known_pairs.value)
-            at = np.flatnonzero(followed)
+            at = np.flatnonzero(followed[:-1] & followed[1:])  # pairs alone are counted already
             found, going = np.zeros((len(at), longest), np.int64), np.ones(len(at), bool)
             found[:, 0] = codes[at]
             followed = np.concatenate([followed, np.zeros(longest, bool)])
@@ -204,7 +210,9 @@ def count_phrases(texts: DataFrame, words: DataFrame, seed: int, longest: int, l
     all_paths = texts.mapInArrow(paths, ", ".join(f"{name} bigint" for name in [*places, "n"]) + ", lang string")
     met = all_paths.repartition("w0", "w1").sortWithinPartitions(*places)
     phrases = met.mapInArrow(union, "lang string, phrase array<bigint>, n bigint")
-    return phrases.unionByName(frequent.select("lang", F.array("code").alias("phrase"), "n"))
+    single = frequent.select("lang", F.array("code").alias("phrase"), "n")
+    double = counted.join(frequent.select("lang", F.col("code").alias("w0")), "w0").select("lang", F.array("w0", "w1").alias("phrase"), "n")
+    return phrases.unionByName(single).unionByName(double)
 
 
 def _exact(value: Column) -> Column:
