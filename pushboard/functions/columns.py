@@ -14,3 +14,11 @@ def quoted(name: str) -> str:
 def column(name: str) -> Column:
     """The column of that name, whatever characters it holds."""
     return F.col(quoted(name))
+
+
+def unused_prefix(names: list[str]) -> str:
+    """Underscores with which none of ``names`` begins, for helper columns beside them."""
+    prefix = "_"
+    while any(name.startswith(prefix) for name in names):
+        prefix += "_"
+    return prefix

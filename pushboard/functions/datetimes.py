@@ -28,8 +28,16 @@ def utc_wall_seconds(ts: Column) -> Column:
 
 def ntz_floor_second(ntz: Column) -> Column:
     """A ``timestamp_ntz`` cut down to the whole second (never rounded up)."""
-    micros_in_second = (F.date_part(F.lit("SECOND"), ntz) * 1_000_000).cast("bigint") % 1_000_000
-    return F.timestamp_add("MICROSECOND", -micros_in_second, ntz)
+    return F.timestamp_add("MICROSECOND", -ntz_micros(ntz, 1), ntz)
+
+def ntz_micros(ntz: Column, seconds: int) -> Column:
+    """The microseconds of a ``timestamp_ntz`` since its last whole second (1) or minute (60)."""
+    return (F.date_part(F.lit("SECOND"), ntz) * 1_000_000).cast("bigint") % (seconds * 1_000_000)
+
+def ntz_unix_micros(ntz: Column) -> Column:
+    """A ``timestamp_ntz`` as microseconds since 1970 on its own clock, whatever the session's time zone."""
+    minutes = (F.unix_date(F.to_date(ntz)).cast("bigint") * 24 + F.hour(ntz)) * 60 + F.minute(ntz)
+    return minutes * 60_000_000 + ntz_micros(ntz, 60)
 
 def to_wall_seconds(c: Column, dt: T.DataType) -> Column:
     """Any date or timestamp column as ``timestamp_ntz`` at whole seconds (dates at midnight)."""
@@ -65,4 +73,4 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def utc_instant(ntz: Column) -> Column:
     """A UTC wall-clock ``timestamp_ntz`` as the zoned instant it names."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), ntz))
+    return F.timestamp_micros(ntz_unix_micros(ntz))

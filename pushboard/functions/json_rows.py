@@ -53,17 +53,19 @@ def _wire_schema(columns: list[tuple[str, str]]) -> T.StructType:
     )
 
 
-def decode_bodies(batches: DataFrame, columns: list[tuple[str, str]], body_col: str = "body") -> DataFrame:
+def decode_bodies(batches: DataFrame, columns: list[tuple[str, str]], body_col: str = "body", keep: list[str] | None = None) -> DataFrame:
     """One typed row per object of every stored body, typed by the column list.
 
-    ``columns`` is the destination column list of (name, type). Datetimes are
+    ``columns`` is the destination column list of (name, type); ``keep`` names
+    columns of ``batches`` repeated after them on each row. Datetimes are
     parsed from the wire pattern. Malformed bodies and unparsable datetimes
     fail the job rather than turning into nulls.
     """
     wire = _wire_schema(columns)
     body_schema = T.StructType([T.StructField("rows", T.ArrayType(wire, True), True)])
-    parsed = batches.select(F.from_json(F.col(body_col), body_schema, {"mode": "FAILFAST"}).alias("_b"))
-    rows = parsed.select(F.explode("_b.rows").alias("_r"))
+    kept = F.struct(*keep) if keep else F.lit(None)
+    parsed = batches.select(F.from_json(F.col(body_col), body_schema, {"mode": "FAILFAST"}).alias("_b"), kept.alias("_k"))
+    rows = parsed.select("_k", F.explode("_b.rows").alias("_r"))
     stored = schema_of_columns(columns)
     out = []
     for f in stored.fields:
@@ -75,4 +77,4 @@ def decode_bodies(batches: DataFrame, columns: list[tuple[str, str]], body_col:
                 F.raise_error(F.concat(F.lit("unparsable datetime text: "), c)),
             ).otherwise(F.to_timestamp_ntz(c, F.lit(WIRE_PATTERN)))
         out.append(c.alias(f.name))
-    return rows.select(*out)
+    return rows.select(*out, *(F.col(f"_k.{quoted(name)}") for name in keep or []))

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pushboard.functions.columns import column
+from pushboard.functions.columns import column, unused_prefix
 from pushboard.session import staged
 
 DEFAULT_BATCH_SIZE = 10_000
@@ -77,41 +77,41 @@ def lane_positions(
     at most ``partitions + max_lanes`` rows and are broadcast back. Without a
     bound (None) they are joined like any other table.
     """
+    own = unused_prefix(df.columns)
     data_cols = [column(c) for c in df.columns]
-    tie = F.xxhash64(*data_cols) if data_cols else F.lit(0)
     # Identical rows tie on everything above; their input position splits them so
     # that a group of copies holding a large share of the rows still spreads over
     # several range partitions. Which copy takes which position does not change
     # any batch's content.
-    keyed = (
-        df.withColumn("_lane", lane)
-        .withColumn("_tie", tie)
-        .withColumn("_copy", F.monotonically_increasing_id())
+    keyed = df.select(
+        *data_cols,
+        lane.alias(f"{own}lane"),
+        (F.xxhash64(*data_cols) if data_cols else F.lit(0)).alias(f"{own}tie"),
+        F.monotonically_increasing_id().alias(f"{own}copy"),
     )
-    sort_keys = [F.col("_lane"), *order, F.col("_tie"), F.col("_copy")]
+    sort_keys = [F.col(f"{own}lane"), *order, F.col(f"{own}tie"), F.col(f"{own}copy")]
     # Without an explicit count, adaptive execution may merge small adjacent
     # ranges; the count of shuffle partitions stays an upper bound.
     spread = keyed.repartitionByRange(partitions, *sort_keys) if partitions else keyed.repartitionByRange(*sort_keys)
+    mid = F.monotonically_increasing_id()
     ranged = staged(
         spread
         .sortWithinPartitions(*sort_keys)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .drop(f"{own}tie", f"{own}copy")
+        .withColumn(f"{own}pid", F.shiftright(mid, _LOCAL_BITS))
+        .withColumn(f"{own}local", mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     )
-    counts = ranged.groupBy("_pid", "_lane").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
-    before = Window.partitionBy("_lane").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        F.col("_pid").alias("_of_pid"), F.col("_lane").alias("_of_lane"), "_first",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+    counts = ranged.groupBy(F.col(f"{own}pid").alias("pid"), F.col(f"{own}lane").alias("lane")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(f"{own}local").alias("first")
     )
+    before = Window.partitionBy("lane").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")
+    offsets = counts.select(F.col("pid").alias(f"{own}of_pid"), F.col("lane").alias(f"{own}of_lane"), shift.alias(f"{own}shift"))
     if max_lanes is not None:
         offsets = F.broadcast(offsets)
-    return (
-        ranged.join(offsets, (F.col("_pid") == F.col("_of_pid")) & F.col("_lane").eqNullSafe(F.col("_of_lane")))
-        .withColumn(pos_name, F.col("_offset") + F.col("_local") - F.col("_first"))
-        .withColumnRenamed("_lane", lane_name)
-        .drop("_tie", "_copy", "_mid", "_pid", "_local", "_first", "_offset", "_of_pid", "_of_lane")
+    same = (F.col(f"{own}pid") == F.col(f"{own}of_pid")) & F.col(f"{own}lane").eqNullSafe(F.col(f"{own}of_lane"))
+    return ranged.join(offsets, same).select(
+        *data_cols, F.col(f"{own}lane").alias(lane_name), (F.col(f"{own}local") + F.col(f"{own}shift")).alias(pos_name)
     )
 
 

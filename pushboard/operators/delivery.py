@@ -51,6 +51,11 @@ class DeliveryError(RuntimeError):
     pass
 
 
+#: The body of a call around its rows, and the bytes it takes.
+_FRAME = '{{"rows":[{}]}}'
+_FRAME_BYTES = len(_FRAME.format(""))
+
+
 def _receipt_schema(batches: DataFrame, carry: list[str]) -> T.StructType:
     types = {f.name: f for f in batches.schema.fields}
     return T.StructType(RECEIPT_FIELDS + [T.StructField(c, types[c].dataType, True) for c in carry])
@@ -159,27 +164,45 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
     raise TypeError(f"receipt column type not supported: {dt.simpleString()}")
 
 
-def cut_stream(rows: Iterator[str], lane: int, batch_size: int) -> Iterator[pa.RecordBatch]:
-    """Cut a stream of encoded rows into consecutive batches, holding one batch at a time."""
+def cut_stream(rows: Iterator[str], lane: int, batch_size: int, max_bytes: Optional[int] = None) -> Iterator[pa.RecordBatch]:
+    """Cut a stream of encoded rows into consecutive batches, holding one batch at a time.
+
+    A batch holds at most ``batch_size`` rows, and its body at most ``max_bytes``
+    bytes unless a single row takes more; such a row travels alone and whole.
+    """
     pending: list[str] = []
-    batch_no = 0
+    batch_no, n_bytes = 0, _FRAME_BYTES
     for value in rows:
-        pending.append(value)
-        if len(pending) == batch_size:
+        size = len(value.encode("utf-8")) + 1  # with the comma before the next row
+        if pending and (len(pending) == batch_size or (max_bytes is not None and n_bytes + size - 1 > max_bytes)):
             yield _batch_record(lane, batch_no, pending)
-            batch_no += 1
-            pending = []
+            batch_no, n_bytes, pending = batch_no + 1, _FRAME_BYTES, []
+        pending.append(value)
+        n_bytes += size
     if pending:
         yield _batch_record(lane, batch_no, pending)
 
 
+def cut_partitions(encoded: DataFrame, batch_size: int, max_bytes: Optional[int] = None, json_col: str = "json") -> DataFrame:
+    """Batches (lane, batch_no, n_rows, body) of an encoded frame, each partition being one lane; nothing is shuffled."""
+
+    def run(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        rows = (v for rb in it for v in rb.column(0).to_pylist())
+        yield from cut_stream(rows, TaskContext.get().partitionId(), batch_size, max_bytes)
+
+    ship_package(encoded.sparkSession)
+    return encoded.select(json_col).mapInArrow(run, "lane int, batch_no int, n_rows int, body string")
+
+
 def _batch_record(lane: int, batch_no: int, rows: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(
         {
             "lane": pa.array([lane], pa.int32()),
             "batch_no": pa.array([batch_no], pa.int32()),
             "n_rows": pa.array([len(rows)], pa.int32()),
-            "body": pa.array(['{"rows":[' + ",".join(rows) + "]}"], pa.string()),
+            "body": pa.array([_FRAME.format(",".join(rows))], pa.string()),
         }
     )
 
@@ -192,13 +215,15 @@ def deliver_partitions(
     batch_size: int = 10_000,
     on_error: str = "raise",
     json_col: str = "json",
+    max_bytes: Optional[int] = None,
 ) -> DataFrame:
     """Deliver an encoded frame without a key: each partition is one lane.
 
     Cap the partitions first (:func:`pushboard.operators.batching.cap_partitions`).
     Rows are cut into batches as they stream through the task and each batch
     is sent before the next is built, so nothing is shuffled and a task holds
-    one batch at a time. Receipts are stored with one action and returned.
+    one batch at a time. ``max_bytes`` also bounds the bodies (see
+    :func:`cut_stream`). Receipts are stored with one action and returned.
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
@@ -211,7 +236,7 @@ def deliver_partitions(
 
         lane = TaskContext.get().partitionId()
         rows = (v for rb in it for v in rb.column(0).to_pylist())
-        yield from sender(cut_stream(rows, lane, batch_size))
+        yield from sender(cut_stream(rows, lane, batch_size, max_bytes))
 
     ship_package(encoded.sparkSession)
     encoded.select(json_col).mapInArrow(run, schema).write.mode("errorifexists").parquet(receipts_path)

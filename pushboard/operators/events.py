@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pushboard.functions.datetimes import ntz_floor_second, ntz_micros
+
 
 def status_rows(events: DataFrame) -> DataFrame:
-    """One row per user of ``events``: the newest by time, then by event id. Events without a user are left out.
+    """One row per user of ``events``: the newest by ``ts`` (timestamp_ntz), then by event id. Events without a user are left out.
 
     ``last_seen`` is cut to the whole second, as dashboards store it;
     ``last_seen_us`` keeps the rest, so that later events compare exactly.
     """
     return newest_status(events.where("user_id is not null").select(
         "user_id",
-        F.date_trunc("second", "ts").cast("timestamp_ntz").alias("last_seen"),
-        F.date_format("ts", "SSSSSS").cast("bigint").alias("last_seen_us"),
+        ntz_floor_second(F.col("ts")).alias("last_seen"),
+        ntz_micros(F.col("ts"), 1).alias("last_seen_us"),
         F.col("event_id").alias("last_event_id"),
         "event_type",
     ))

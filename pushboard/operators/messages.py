@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pushboard.functions.columns import column
-from pushboard.functions.datetimes import seconds_between, utc_date, utc_hour, utc_hour_ntz
+from pushboard.functions.datetimes import ntz_micros, ntz_unix_micros, seconds_between, utc_date, utc_hour, utc_hour_ntz
 from pushboard.functions.text import HASHTAG_PATTERN, TRACKED_KEYWORDS
 from pushboard.operators.components import connected_components
 
@@ -283,11 +283,12 @@ def approx_distinct_authors(messages: DataFrame, keywords=TRACKED_KEYWORDS, lg_c
 def publishing_lag(published: DataFrame) -> DataFrame:
     """Per minute of publishing: rows, and how many seconds after their arrival they were published.
 
-    ``published`` holds received_at and published_at. The percentiles are
+    ``published`` holds received_at and published_at (timestamp_ntz). The percentiles are
     approximate and combine on the map side.
     """
-    lag = F.timestamp_diff("SECOND", F.col("received_at"), F.col("published_at"))
-    minute = F.date_trunc("minute", "published_at").cast("timestamp_ntz")
+    published_at = F.col("published_at")
+    lag = F.floor((ntz_unix_micros(published_at) - ntz_unix_micros(F.col("received_at"))) / 1_000_000)
+    minute = F.timestamp_add("MICROSECOND", -ntz_micros(published_at, 60), published_at)
     return published.groupBy(minute.alias("minute")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.percentile_approx(lag, 0.5).alias("p50_lag_s"),

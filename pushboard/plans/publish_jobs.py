@@ -272,7 +272,7 @@ def keep_newest(spark: SparkSession, sf_dir: str) -> DataFrame:
     events = read_table(spark, sf_dir, "events")
     target = fresh_target(spark)
     target.write_version(events, "Events", "events")
-    apply_retention(spark, target, "Events", "events", 10_000, [F.col("ts").desc_nulls_last(), F.col("event_id").desc()])
+    apply_retention(spark, target, "Events", "events", 10_000, [F.col("ts").desc_nulls_last(), F.col("event_id").desc()], newest=F.col("ts"))
     return target.read(spark, "Events", "events")
 
 

@@ -14,7 +14,8 @@ Python data sources before any call). ``writeStream.format("pushboard")``
 delivers every micro-batch the same way and never clears the table. Options are checked and the destination
 is resolved or created once, on the driver, before any row is sent. The
 writer sees the frame's rows as Arrow batches, so it conforms and encodes
-them in Python, and every task of the frame makes its calls at the same time.
+them in Python, and every task of the frame makes its calls at the same time. A
+refused call stops its task's calls and fails the write once the other tasks are done.
 :func:`capped_writer` avoids both: it encodes in the JVM, narrows the frame to
 the number of calls the service takes at once and sets the format.
 """
@@ -116,8 +117,17 @@ def wire_column(arr: pa.Array, dtype: T.DataType) -> list:
 
 @dataclass
 class _Commit(WriterCommitMessage):
+    """What a task delivered, and the refusal that stopped it, if any."""
+
     calls: int
     rows: int
+    refusal: str | None = None
+
+
+def _raise_refusals(messages: list[WriterCommitMessage | None]) -> None:
+    refusals = [message.refusal for message in messages if message is not None and message.refusal]
+    if refusals:
+        raise DeliveryError(refusals[0])
 
 
 class PushWriter(DataSourceArrowWriter):
@@ -150,14 +160,18 @@ class PushWriter(DataSourceArrowWriter):
             body = batch.column("body")[0].as_py()
             reply = send("POST", self.url, body, self.timeout)
             if not reply.ok:
-                raise DeliveryError(f"lane {lane} batch {calls}: {reply_error(reply)}")
+                return _Commit(calls, rows, f"lane {lane} batch {calls}: {reply_error(reply)}")
             calls += 1
             rows += batch.column("n_rows")[0].as_py()
         return _Commit(calls, rows)
 
+    def commit(self, messages: list[WriterCommitMessage | None]) -> None:
+        """Fail the write if a call was refused. A task that failed itself would be tried again and repeat its accepted calls."""
+        _raise_refusals(messages)
+
 
 class PushStreamWriter(DataSourceStreamArrowWriter):
-    """Delivers each micro-batch's rows like :class:`PushWriter`; nothing to commit afterwards."""
+    """Delivers each micro-batch's rows like :class:`PushWriter`."""
 
     def __init__(self, batch_writer: PushWriter):
         self.batch_writer = batch_writer
@@ -166,7 +180,7 @@ class PushStreamWriter(DataSourceStreamArrowWriter):
         return self.batch_writer.write(iterator)
 
     def commit(self, messages, batchId) -> None:
-        return None
+        _raise_refusals(messages)
 
     def abort(self, messages, batchId) -> None:
         return None

@@ -25,8 +25,9 @@ import datetime as _dt
 import decimal
 import types
 import typing
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +43,21 @@ class SchemaMismatchError(ValueError):
     """The frame's columns differ from the stored columns of the table."""
 
 
+class Outcome(str):
+    """What a write did: ``create``, ``append``, ``overwrite`` or ``skip``; ``n_rows`` is the number of rows it wrote."""
+
+    n_rows: int = 0
+
+
+def _written(action: str, df: DataFrame, write: Callable[[DataFrame], object]) -> Outcome:
+    """Run ``write`` on ``df`` and count its rows as they pass."""
+    passing = Observation()
+    write(df.observe(passing, F.count(F.lit(1)).alias("n_rows")))
+    outcome = Outcome(action)
+    outcome.n_rows = passing.get["n_rows"]
+    return outcome
+
+
 def normalize_mode(mode: str | None, source: str = "dataframe") -> str:
     """The save mode a request means, following the rules above."""
     if mode is None or mode.lower() == "default":
@@ -73,34 +89,30 @@ def publish(
     table: str,
     mode: str | None = "errorifexists",
     group: str | None = None,
-) -> str:
-    """Publish ``df`` as ``dataset.table``; returns the action taken.
+) -> Outcome:
+    """Publish ``df`` as ``dataset.table``; returns the action taken, with the number of rows written.
 
-    The action is one of ``create``, ``append``, ``overwrite`` and ``skip``; a
-    present table under ``errorifexists`` raises :class:`TableExistsError`.
+    A present table under ``errorifexists`` raises :class:`TableExistsError`.
     """
     spark = df.sparkSession
     m = normalize_mode(mode)
     conformed = conform(df)
     target.check_group(spark, group)
     if not target.exists(spark, dataset, table, group):
-        target.write_version(conformed, dataset, table, group)
-        return "create"
+        return _written("create", conformed, lambda rows: target.write_version(rows, dataset, table, group))
     if m == "errorifexists":
         raise TableExistsError(f"table {table} already exists")
     if m == "ignore":
-        return "skip"
+        return Outcome("skip")
     aligned = align_to_stored(conformed, target.schema(spark, dataset, table, group), table)
     if m == "append":
-        target.append(aligned, dataset, table, group)
-        return "append"
-    target.write_version(aligned, dataset, table, group)
-    return "overwrite"
+        return _written("append", aligned, lambda rows: target.append(rows, dataset, table, group))
+    return _written("overwrite", aligned, lambda rows: target.write_version(rows, dataset, table, group))
 
 
 def publish_new_rows(
     df: DataFrame, target: TableTarget, dataset: str, table: str, key: list[str], group: str | None = None
-) -> str:
+) -> Outcome:
     """Append the rows of ``df`` whose ``key`` the table doesn't hold yet; returns the action taken.
 
     The table is created by its first load. Stored rows are never changed, and
@@ -117,17 +129,19 @@ def publish_new_rows(
 
 
 def apply_retention(
-    spark: SparkSession, target: TableTarget, dataset: str, table: str, n: int, order, group: str | None = None
+    spark: SparkSession, target: TableTarget, dataset: str, table: str, n: int, order, group: str | None = None, newest: Column | None = None
 ) -> None:
     """First-in-first-out retention: rewrite the table to its newest ``n`` rows in ``order``.
 
+    ``newest`` spares ranking all rows (see :func:`pushboard.operators.retention.keep_newest`).
+
     The kept rows are written as a new version, so the table is never
     rewritten in place and a failed trim leaves every row readable.
     """
     from pushboard.operators.retention import keep_newest
 
     stored = target.read(spark, dataset, table, group)
-    target.write_version(keep_newest(stored, n, order), dataset, table, group)
+    target.write_version(keep_newest(stored, n, order, newest), dataset, table, group)
 
 
 def truncate(spark: SparkSession, target: TableTarget, dataset: str, table: str, group: str | None = None) -> None:
@@ -161,7 +175,7 @@ def publish_dataset(
     dataset: str,
     mode: str | None = "errorifexists",
     group: str | None = None,
-) -> dict[str, str]:
+) -> dict[str, Outcome]:
     """Publish several tables into one dataset: validate all, declare all, then write one by one.
 
     Nothing is written when any table has an unsupported column, a repeated
@@ -182,10 +196,9 @@ def publish_dataset(
     actions = {}
     for name, df in conformed.items():
         if name not in present:
-            target.append(df, dataset, name, group)
-            actions[name] = "create"
+            actions[name] = _written("create", df, lambda rows, name=name: target.append(rows, dataset, name, group))
         elif m == "ignore":
-            actions[name] = "skip"
+            actions[name] = Outcome("skip")
         else:
             actions[name] = publish(df, target, dataset, name, m, group)
     return actions

@@ -82,8 +82,12 @@ def publish_push_partitions(
     batch_size: int = DEFAULT_BATCH_SIZE,
     on_error: str = "raise",
     shuffle: bool = False,
+    max_bytes: Optional[int] = None,
 ) -> DataFrame:
-    """Deliver ``df`` over at most ``max_partitions`` lanes without a key; returns the stored receipts."""
+    """Deliver ``df`` over at most ``max_partitions`` lanes without a key; returns the stored receipts.
+
+    A call holds at most ``batch_size`` rows and ``max_bytes`` bytes; a larger row travels alone.
+    """
     size = check_batch_size(batch_size)
     m = normalize_mode(mode)
     columns = column_list(df)
@@ -92,7 +96,7 @@ def publish_push_partitions(
     if not send_rows:
         return df.sparkSession.createDataFrame([], T.StructType(RECEIPT_FIELDS))
     capped = cap_partitions(encoded, max_partitions, shuffle)
-    return deliver_partitions(capped, target, target.rows_url(did, table, gid), receipts_path, size, on_error)
+    return deliver_partitions(capped, target, target.rows_url(did, table, gid), receipts_path, size, on_error, max_bytes=max_bytes)
 
 
 def push_dataset(

@@ -59,7 +59,7 @@ def publish_fanout(sdf, target: TableTarget, checkpoint: str, dataset="Social",
 def publish_newest_messages(sdf, target: TableTarget, checkpoint: str, n: int = 10_000, dataset="Social",
                             table="Messages", processing_time: Optional[str] = None) -> StreamingQuery:
     """Messages appended to a table that keeps only its newest ``n`` rows after every batch."""
-    feed = TableFeed(message_rows, keep_newest=n, order=[F.col("created_at").desc_nulls_last(), F.col("id").desc()])
+    feed = TableFeed(message_rows, keep_newest=n, order=[F.col("created_at").desc_nulls_last(), F.col("id").desc()], newest=F.col("created_at"))
     pub = StreamPublisher(target, dataset, {table: feed}, checkpoint)
     return _start(pub, sdf, processing_time)
 
@@ -67,9 +67,9 @@ def publish_newest_messages(sdf, target: TableTarget, checkpoint: str, n: int =
 def publish_keyword_counts(sdf, target: TableTarget, checkpoint: str, keywords=TRACKED_KEYWORDS,
                            dataset="Social", table="KeywordCounts",
                            processing_time: Optional[str] = None) -> StreamingQuery:
-    """Five-minute keyword counts; each batch upserts the windows it updated."""
+    """Five-minute keyword counts; each batch upserts the windows it updated and rewrites only their days."""
     counts = keyword_window_counts(sdf, keywords)
-    feed = TableFeed(lambda b: b, key=["window_start", "keyword"])
+    feed = TableFeed(lambda b: b, key=["window_start", "keyword"], day=F.to_date("window_start"))
     pub = StreamPublisher(target, dataset, {table: feed}, checkpoint)
     return _start(pub, counts, processing_time, mode="update")
 

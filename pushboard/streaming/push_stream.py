@@ -1,12 +1,16 @@
 """Publishing a Structured Streaming query to the push target.
 
 The destination is resolved (and created if absent) once, before the query
-starts. Every micro-batch is then encoded in the JVM, cut into batches (keyed
-and repeatable when a key is given, per partition otherwise) and delivered
-from the executors, with its receipts stored under ``receipts_root`` in a
-folder named by the micro-batch. A micro-batch whose receipts are already
-committed is not sent again when Spark replays it; one that failed half-way is
-sent again in full, so delivery stays at-least-once, as the service allows.
+starts. Every micro-batch is then encoded in the JVM and cut into batches (keyed
+when a key is given, per partition otherwise), which are stored under
+``receipts_root`` before the first call. The executors deliver the stored
+batches, and their receipts are stored beside them.
+
+A refused call fails the query once all receipts are stored. When Spark replays
+the micro-batch after a restart, the stored batches are matched with the
+receipts so far, and only those not yet accepted are sent. So an outage neither
+loses nor repeats rows. Calls of a task that dies before its receipts are stored
+are made again: the service can't tell a repeated call from a new one.
 """
 
 from __future__ import annotations
@@ -14,27 +18,42 @@ from __future__ import annotations
 import uuid
 from typing import Callable, Optional
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pushboard.functions.json_rows import encode_rows
 from pushboard.operators.batching import cap_partitions, check_batch_size, cut_batches
 from pushboard.operators.conform import column_list
-from pushboard.operators.delivery import deliver, deliver_partitions
+from pushboard.operators.delivery import cut_partitions, deliver
 from pushboard.sinks.push import PushTarget
 from pushboard.sinks.table_target import encode_name, hadoop_path
 
 
-def _receipts_done(spark, root: str, batch_id: int) -> bool:
+def _finished(spark: SparkSession, root: str, kind: str, batch_id: int) -> list[str]:
+    """The completely written folders of one kind for a micro-batch, in the order of their names."""
     fs, p = hadoop_path(spark, root)
     if not fs.exists(p):
-        return False
-    prefix = f"batch-{batch_id:012d}-"
+        return []
     Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    return any(
-        st.getPath().getName().startswith(prefix) and fs.exists(Path(st.getPath(), "_SUCCESS"))
-        for st in fs.listStatus(p)
-    )
+    found = (st.getPath() for st in fs.listStatus(p) if st.getPath().getName().startswith(f"{kind}-{batch_id:012d}-"))
+    return sorted(path.toString() for path in found if fs.exists(Path(path, "_SUCCESS")))
+
+
+def _deliver_stored(spark: SparkSession, root: str, batch_id: int, cut: Callable[[], DataFrame], target: PushTarget, url: str, lanes: int) -> None:
+    """Store the micro-batch's batches unless that is done, then send those that no receipt shows as accepted."""
+    stored = _finished(spark, root, "cut", batch_id)
+    if not stored:
+        stored = [f"{root}/cut-{batch_id:012d}-{uuid.uuid4().hex[:12]}"]
+        cut().write.parquet(stored[0])
+    batches = spark.read.parquet(stored[0])
+    receipts = _finished(spark, root, "batch", batch_id)
+    if receipts:
+        accepted = spark.read.parquet(*receipts).where(F.col("status").between(200, 299)).select("lane", "batch_no")
+        batches = batches.join(accepted, ["lane", "batch_no"], "left_anti")
+    if not batches.select("lane").isEmpty():
+        carry = [name for name in ("min_key", "max_key") if name in batches.columns]
+        deliver(batches, target, url, f"{root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}", lanes, carry=carry)
 
 
 def push_stream(
@@ -50,13 +69,15 @@ def push_stream(
     group: Optional[str] = None,
     processing_time: Optional[str] = None,
     append: bool = True,
+    max_bytes: Optional[int] = None,
 ) -> StreamingQuery:
     """Start a query that sends every micro-batch of ``sdf`` to a pushed table.
 
     ``append=False`` clears the table once, when the checkpoint is new.
+    ``max_bytes`` bounds the bodies of a query without ``key``.
     """
     feeds = {table: (lambda batch: batch, receipts_root.rstrip("/"))}
-    return _start(sdf, target, dataset, feeds, checkpoint, key, lanes, batch_size, group, processing_time, append)
+    return _start(sdf, target, dataset, feeds, checkpoint, key, lanes, batch_size, group, processing_time, append, max_bytes)
 
 
 def push_stream_tables(
@@ -71,6 +92,7 @@ def push_stream_tables(
     group: Optional[str] = None,
     processing_time: Optional[str] = None,
     append: bool = True,
+    max_bytes: Optional[int] = None,
 ) -> StreamingQuery:
     """Start a query that feeds several tables of one dataset from a single read of ``sdf``.
 
@@ -80,10 +102,10 @@ def push_stream_tables(
     """
     root = receipts_root.rstrip("/")
     rooted = {name: (rows, f"{root}/{encode_name(name)}") for name, rows in feeds.items()}
-    return _start(sdf, target, dataset, rooted, checkpoint, None, lanes, batch_size, group, processing_time, append)
+    return _start(sdf, target, dataset, rooted, checkpoint, None, lanes, batch_size, group, processing_time, append, max_bytes)
 
 
-def _start(sdf, target, dataset, feeds, checkpoint, key, lanes, batch_size, group, processing_time, append) -> StreamingQuery:
+def _start(sdf, target, dataset, feeds, checkpoint, key, lanes, batch_size, group, processing_time, append, max_bytes) -> StreamingQuery:
     size = check_batch_size(batch_size)
     spark = sdf.sparkSession
     empty = spark.createDataFrame([], sdf.schema)
@@ -95,15 +117,13 @@ def _start(sdf, target, dataset, feeds, checkpoint, key, lanes, batch_size, grou
         batch = batch.persist()
         try:
             for name, (rows, root) in feeds.items():
-                if _receipts_done(spark, root, batch_id):
-                    continue
-                path = f"{root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-                url = target.rows_url(did, name, gid)
-                if key is not None:
-                    batches = cut_batches(encode_rows(rows(batch), keep=[key]), key, lanes, size)
-                    deliver(batches, target, url, path, lanes, carry=["min_key", "max_key"])
-                else:
-                    deliver_partitions(cap_partitions(encode_rows(rows(batch)), lanes), target, url, path, size)
+
+                def cut(rows=rows) -> DataFrame:
+                    if key is not None:
+                        return cut_batches(encode_rows(rows(batch), keep=[key]), key, lanes, size)
+                    return cut_partitions(cap_partitions(encode_rows(rows(batch)), lanes), size, max_bytes)
+
+                _deliver_stored(spark, root, batch_id, cut, target, target.rows_url(did, name, gid), lanes)
         finally:
             batch.unpersist()
 

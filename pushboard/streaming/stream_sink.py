@@ -93,7 +93,9 @@ class TableFeed:
 
     ``rows`` maps the micro-batch to the table's rows. ``keep_newest`` with
     ``order`` trims the table after every batch; ``key`` makes each batch
-    replace the stored rows with the same key values (an upsert). ``merge``
+    replace the stored rows with the same key values (an upsert). ``day``, a date
+    that follows from the key, limits the rewriting to the days that a batch
+    touches, and ``newest`` the ranking to rows near the cut. ``merge``
     makes the table's new rows from the stored and the arriving ones, for
     anything else.
     """
@@ -101,7 +103,9 @@ class TableFeed:
     rows: Callable[[DataFrame], DataFrame]
     keep_newest: Optional[int] = None
     order: list[Column] = field(default_factory=list)
+    newest: Optional[Column] = None
     key: Optional[list[str]] = None
+    day: Optional[Column] = None
     merge: Optional[Callable[[DataFrame, DataFrame], DataFrame]] = None
 
 
@@ -162,13 +166,20 @@ class StreamPublisher:
                 if feed.keep_newest is None and feed.key is None and feed.merge is None:
                     self.target.write_batch(rows, self.dataset, name, tag, self.group)
                     continue
-                current = self.target.read(spark, self.dataset, name, self.group)
+                if feed.day is not None:
+                    days = [row[0] for row in rows.select(feed.day).distinct().collect()]
+                    current = self.target.read_days(spark, days, self.dataset, name, self.group)
+                else:
+                    current = self.target.read(spark, self.dataset, name, self.group)
                 if feed.key is not None:
                     current = current.join(rows.select(*feed.key).distinct(), feed.key, "left_anti")
                 merged = feed.merge(current, rows) if feed.merge else current.unionByName(rows)
                 if feed.keep_newest is not None:
-                    merged = keep_newest(merged, feed.keep_newest, feed.order)
-                self.target.write_version(merged, self.dataset, name, self.group, tag=tag)
+                    merged = keep_newest(merged, feed.keep_newest, feed.order, feed.newest)
+                if feed.day is not None:
+                    self.target.replace_days(merged, feed.day, self.dataset, name, self.group, tag=tag)
+                else:
+                    self.target.write_version(merged, self.dataset, name, self.group, tag=tag)
         finally:
             batch.unpersist()
 

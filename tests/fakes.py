@@ -38,10 +38,29 @@ class SpoolService:
         return sorted(out, key=lambda c: c["t"])
 
 
+class OutageService(SpoolService):
+    """Made-up service that refuses add-rows calls while the file ``<folder>.down`` exists, but takes the first ``before`` ones."""
+
+    def __init__(self, folder: str, before: int = 0):
+        super().__init__(folder)
+        self.before = before
+
+    def __call__(self, method, url, body, timeout):
+        if method == "POST" and url.endswith("/rows") and os.path.exists(self.folder + ".down"):
+            taken = sum(call["url"].endswith("/rows") for call in self.calls())
+            if taken >= self.before:
+                return Reply(503, "Service Unavailable", None, "")
+        return super().__call__(method, url, body, timeout)
+
+
 def spool_factory(options):
     return SpoolService(options["spool"])
 
 
+def refusing_factory(options):
+    return SpoolService(options["spool"], options["refuse"])
+
+
 class ListingService(SpoolService):
     """Made-up service that already holds dataset ``Sales`` with table ``Orders`` in the workspace ``Finance``."""
 

@@ -191,3 +191,27 @@ def test_receipts_are_classified_like_replies(spark, workdir):
     )
     got = sorted((r["batch_no"], r["ok"], r["error"]) for r in with_outcome(receipts).collect())
     assert got == [(0, True, None), (1, False, "bad row")]
+
+
+def test_calls_are_bounded_in_bytes_and_wide_rows_travel_alone(spark, workdir):
+    service = SpoolService(os.path.join(workdir, "spool"))
+    texts = ["é" * (i % 97) for i in range(3000)] + ["w" * 5000, "", None, "日" * 1000]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "id long, text string").repartition(3)
+    publish_push_partitions(
+        rows, PushTarget("https://dashboards.invalid/v1.0", service), "Library", "documents", os.path.join(workdir, "receipts"), max_bytes=2000
+    )
+    bodies = [call["body"] for call in service.calls() if call["url"].endswith("/rows")]
+    sent = [json.loads(body)["rows"] for body in bodies]
+    assert all(len(body.encode()) <= 2000 or len(rows) == 1 for body, rows in zip(bodies, sent))
+    assert sorted((row["id"], row["text"]) for rows in sent for row in rows) == sorted(enumerate(texts))
+    assert len(bodies) <= 2 * sum(len(body.encode()) for body in bodies) / 2000 + 3
+
+
+def test_a_refusal_fails_the_format_writer_without_repeating_calls(spark, workdir):
+    register(spark)
+    spool = os.path.join(workdir, "spool")
+    writer = _events(spark, 40, parts=4).write.format("pushboard").option("uri", URI).option("send_factory", "tests.fakes:refusing_factory")
+    with pytest.raises(Exception, match="bad row"):
+        writer.options(dataset="d", table="t", spool=spool, refuse='"event_id": 17,', batchSize=3).mode("append").save()
+    sent = [row["event_id"] for call in _row_calls(SpoolService(spool)) for row in json.loads(call["body"])["rows"]]
+    assert len(sent) == len(set(sent)) and 17 in sent and len(sent) > 30  # only the calls after the refused one are missing

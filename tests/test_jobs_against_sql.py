@@ -5,7 +5,7 @@ The odd tables hold nulls, repeated rows and repeated keys.
 
 import pytest
 
-from pushboard.plans import catalog_jobs, delivery_jobs, message_jobs, people_jobs, publish_jobs, reply_jobs
+from pushboard.plans import catalog_jobs, delivery_jobs, message_jobs, people_jobs, publish_jobs, reply_jobs, upkeep_jobs
 from tests.helpers import assert_same
 
 CASES = [
@@ -20,6 +20,9 @@ CASES = [
     (publish_jobs.publish_new_rows, publish_jobs.PUBLISH_NEW_ROWS_SQL),
     (publish_jobs.keep_newest, publish_jobs.KEEP_NEWEST_SQL),
     (publish_jobs.keep_newest_dataset, publish_jobs.KEEP_NEWEST_DATASET_SQL),
+    (upkeep_jobs.compact_table, upkeep_jobs.COMPACT_TABLE_SQL),
+    (upkeep_jobs.refresh_changed_days, upkeep_jobs.REFRESH_CHANGED_DAYS_SQL),
+    (upkeep_jobs.restore_tables, upkeep_jobs.RESTORE_TABLES_SQL),
     (catalog_jobs.resolve_groups, catalog_jobs.RESOLVE_GROUPS_SQL),
     (catalog_jobs.resolve_datasets, catalog_jobs.RESOLVE_DATASETS_SQL),
     (catalog_jobs.save_mode_actions, catalog_jobs.SAVE_MODE_ACTIONS_SQL),

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pushboard.sinks.publish import apply_retention, publish, truncate
@@ -164,3 +166,39 @@ def test_push_stream_sends_every_row_once_across_a_restart(spark, workdir):
         for row in json.loads(c["body"])["rows"]
     )
     assert sent == list(range(30))
+
+
+@pytest.mark.parametrize("key", [None, "msg_id"])
+@pytest.mark.parametrize("before", [0, 3])
+def test_push_stream_resumes_after_an_outage(spark, workdir, key, before):
+    import json
+
+    from pushboard.sinks.push import PushTarget
+    from pushboard.streaming.push_stream import push_stream
+    from tests.fakes import OutageService
+
+    source = os.path.join(workdir, "source")
+    _write_part(spark, workdir, _rows(0, 100), "source")
+    schema = spark.read.parquet(source).schema
+    service = OutageService(os.path.join(workdir, "spool"), before)
+    open(service.folder + ".down", "w").close()
+    os.makedirs(service.folder)
+
+    def run():
+        push_stream(
+            read_file_stream(spark, source, schema), PushTarget("https://dashboards.invalid/v1.0", service), "Social", "Messages",
+            os.path.join(workdir, "receipts"), os.path.join(workdir, "ckpt"), key=key, lanes=1, batch_size=10,
+        ).awaitTermination()
+
+    def held():
+        calls = (call for call in service.calls() if call["url"].endswith("/rows"))
+        return sorted(row["msg_id"] for call in calls for row in json.loads(call["body"])["rows"])
+
+    for _ in range(2):  # a restart during the outage fails again and loses nothing
+        with pytest.raises(StreamingQueryException):
+            run()
+        assert len(held()) == 10 * before
+    os.rename(service.folder + ".down", service.folder + ".up")
+    run()
+    run()
+    assert held() == list(range(100))

@@ -1,11 +1,13 @@
 """Save modes, staged rewrites, truncation, schema changes and retention on the table target."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from pushboard.operators.evolve import evolve_table
 from pushboard.operators.retention import keep_newest, keep_newest_per
-from pushboard.sinks.publish import SchemaMismatchError, normalize_mode, publish, publish_dataset, publish_new_rows, truncate
+from pushboard.sinks.publish import SchemaMismatchError, declare, normalize_mode, publish, publish_dataset, publish_new_rows, truncate
 from pushboard.sinks.table_target import GroupNotFoundError, TableExistsError, TableTarget, UncommittedWriteError, encode_name
 
 
@@ -221,3 +223,60 @@ def test_only_unseen_keys_are_added(spark, target):
         publish_new_rows(first, target, "Test", "People", ["id"])
         publish_new_rows(again, target, "Test", "People", ["id"])
     assert sorted(r["name"] for r in target.read(spark, "Test", "People").collect()) == ["a", "b", "c", "d"]
+
+
+def test_writes_report_their_rows(spark, target):
+    people = _people(spark, range(7))
+    assert [publish(people, target, "Test", "People", mode).n_rows for mode in ("append", "append", "overwrite", "ignore")] == [7, 7, 7, 0]
+    assert publish(people.limit(0), target, "Test", "People", "append").n_rows == 0
+    assert publish_new_rows(_people(spark, range(5, 9)), target, "Test", "People", ["id"]).n_rows == 2
+    outcomes = publish_dataset({"People": people, "More": people.limit(3)}, target, "Test", "append")
+    assert {name: (str(outcome), outcome.n_rows) for name, outcome in outcomes.items()} == {"People": ("append", 7), "More": ("create", 3)}
+
+
+def test_merging_leaves_large_parts_alone_and_loses_no_append(spark, target, monkeypatch):
+    monkeypatch.setattr("pushboard.sinks.table_target.SMALL_BYTES", 5000)
+    wide = spark.range(2000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("name"), F.lit(1).alias("age"))
+    publish(wide, target, "Test", "Wide")
+    large = target.parts(spark, "Test", "Wide")
+    for i in range(4):
+        publish(target.read(spark, "Test", "Wide").limit(1), target, "Test", "Wide", "append")
+    write = TableTarget._write
+
+    def write_meanwhile(self, df, path, by=None):
+        """Another writer appends a row while the merge is being written, and a second merge takes in the same parts."""
+        monkeypatch.setattr(TableTarget, "_write", write)
+        publish(target.read(spark, "Test", "Wide").limit(1), target, "Test", "Wide", "append")
+        target.merge_small_parts(spark, "Test", "Wide")
+        write(self, df, path, by)
+
+    monkeypatch.setattr(TableTarget, "_write", write_meanwhile)
+    assert target.merge_small_parts(spark, "Test", "Wide") == 4
+    assert target.read(spark, "Test", "Wide").count() == 2005
+    target.merge_small_parts(spark, "Test", "Wide")
+    parts = target.parts(spark, "Test", "Wide")
+    assert target.read(spark, "Test", "Wide").count() == 2005 and set(large) < set(parts) and len(parts) == 2
+    assert len(target.versions(spark, "Test", "Wide")) == 1
+
+
+def test_only_given_days_are_replaced(spark, target, monkeypatch):
+    monkeypatch.setattr("pushboard.sinks.table_target.MOST_PARTS", 3)
+    schema = "day timestamp_ntz, n long"
+    declare(spark, target, "Test", {"Daily": spark.createDataFrame([], schema).schema})
+
+    def load(*rows):
+        days = [(None if day is None else dt.datetime(2026, 11, day), n) for day, n in rows]
+        target.replace_days(spark.createDataFrame(days, schema), F.col("day"), "Test", "Daily")
+
+    def stored(frame):
+        return sorted((row["day"].day if row["day"] else 0, row["n"]) for row in frame.collect())
+
+    load((1, 1), (2, 2), (None, 3))
+    folders = set(target.parts(spark, "Test", "Daily"))
+    load((2, 20), (2, 21), (3, 30))
+    assert stored(target.read(spark, "Test", "Daily")) == [(0, 3), (1, 1), (2, 20), (2, 21), (3, 30)]
+    assert len(folders & set(target.parts(spark, "Test", "Daily"))) == 3  # the empty base and two untouched days
+    for n in range(5):
+        load((3, n))
+    assert stored(target.read(spark, "Test", "Daily")) == [(0, 3), (1, 1), (2, 20), (2, 21), (3, 4)]
+    assert stored(target.read_days(spark, [dt.date(2026, 11, 2), None, dt.date(2026, 12, 1)], "Test", "Daily")) == [(0, 3), (2, 20), (2, 21)]
