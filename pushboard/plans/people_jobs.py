@@ -86,12 +86,11 @@ def infer_json_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     dashboard types.
     """
     lines = people_files.unique_lines(read_table(spark, sf_dir, "people_json"), ["file", "line_no"])
-    inferred = checkpointed(people_files.infer_json(spark, lines))
+    inferred = checkpointed(people_files.infer_json(lines))
     target = fresh_target(spark)
-    if "_corrupt_record" in inferred.columns:
-        bad = inferred.where(F.col("_corrupt_record").isNotNull()).select(F.col("_corrupt_record").alias("doc"))
-        publish(bad, target, "People", "People_quarantine", "append")
-        inferred = inferred.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
+    bad = inferred.where(F.col("_corrupt_record").isNotNull()).select(F.col("_corrupt_record").alias("doc"))
+    publish(bad, target, "People", "People_quarantine", "append")
+    inferred = inferred.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
     publish(flatten_nested(inferred), target, "People", "People", "append")
     return target.read(spark, "People", "People")
 

@@ -19,7 +19,7 @@ import json
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -165,24 +165,34 @@ def parse_json_lines(lines: DataFrame, doc_col: str = "doc") -> DataFrame:
     return parsed.select(*lines.columns, "_p.status", "_p.name", "_p.age", "_p.birthday")
 
 
-def infer_json(spark: SparkSession, lines: DataFrame, doc_col: str = "doc") -> DataFrame:
-    """Read JSON lines with a schema Spark infers from all of them.
+#: Types that a variant may have and a JSON column can't, and what they are read as.
+_READ_AS = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING", "DECIMAL": "DOUBLE"}
+#: A quoted field name, or one of these types: no field name, as no colon follows.
+_VARIANT_PARTS = re.compile(r"`(?:[^`]|``)*`|\b(OBJECT|VARIANT|VOID|DECIMAL)\b(?:\([\d, ]+\))?(?!\s*:)")
 
-    Blank lines are skipped; lines Spark cannot read land in ``_corrupt_record``.
-    Inference lists a key twice when an object repeats it; the schema keeps one
-    field per exact name before the lines are parsed with it. The lines are
-    handed to the reader as an RDD of strings because Spark's file-based JSON
-    reader refuses keys that differ only by case (``name`` and ``Name``),
-    which person files contain.
+
+def infer_schema(lines: DataFrame, doc_col: str = "doc") -> T.StructType:
+    """The columns of the JSON objects in ``doc_col``, from all of them; keys that differ by case stay apart.
+
+    Each task merges the types that it sees, and only these results are put
+    together. Values of several types become text, numbers with a fraction
+    doubles. Lines that are no objects or repeat a key add nothing.
     """
-    docs = lines.where(F.trim(F.col(doc_col)) != "").select(doc_col).rdd.map(lambda r: r[0])
-    inferred = spark.read.json(docs, mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt_record").schema
-    seen: set[str] = set()
-    fields = []
-    for f in inferred.fields:
-        if f.name not in seen:
-            seen.add(f.name)
-            fields.append(f)
-    return spark.read.json(
-        docs, schema=T.StructType(fields), mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt_record"
-    )
+    objects = lines.where(F.ltrim(doc_col).startswith("{"))
+    found = objects.agg(F.schema_of_variant_agg(F.try_parse_json(doc_col))).first()[0]
+    if not found or not found.startswith("OBJECT<"):
+        return T.StructType()
+    return T.StructType.fromDDL(_VARIANT_PARTS.sub(lambda part: _READ_AS[part[1]] if part[1] else part[0], found))
+
+
+def infer_json(lines: DataFrame, doc_col: str = "doc") -> DataFrame:
+    """Read JSON lines with a schema inferred from all of them.
+
+    Blank lines are skipped; lines that don't begin with a whole object land in
+    ``_corrupt_record``. As everywhere in Spark, text after an object is ignored.
+    """
+    corrupt = "_corrupt_record"
+    fields = [field for field in infer_schema(lines, doc_col) if field.name != corrupt]
+    schema = T.StructType([*fields, T.StructField(corrupt, T.StringType())])
+    read = F.from_json(doc_col, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt})
+    return lines.where(F.trim(doc_col) != "").select(read.alias("line")).select("line.*")
