@@ -1,6 +1,6 @@
 """Licence notices in texts.
 
-A paragraph (a line) is classified into a licence family by logistic regression
+A paragraph (a line, with those that it is wrapped to) is classified into a licence family by logistic regression
 on its words and word pairs, with a class of its own for anything else. A
 prediction counts only if the paragraph also holds most of the words of a
 notice of that family. The classifier is small and learned on the driver; texts
@@ -14,23 +14,32 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Typical notices of each family.
 NOTICES = {
-    "apache": ("Licensed under the Apache License, Version 2.0", "under the terms of the Apache License 2.0", "SPDX-License-Identifier: Apache-2.0"),
-    "mit": ("Released under the MIT License", "Licensed under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "SPDX-License-Identifier: MIT"),
-    "gpl": ("licensed under the GNU General Public License, version 3", "under the terms of the GNU General Public License as published by the Free Software Foundation", "SPDX-License-Identifier: GPL-3.0-or-later"),
-    "lgpl": ("licensed under the GNU Lesser General Public License, version 3", "SPDX-License-Identifier: LGPL-2.1-or-later"),
-    "agpl": ("licensed under the GNU Affero General Public License, version 3", "SPDX-License-Identifier: AGPL-3.0-only"),
-    "mpl": ("subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"),
-    "bsd": ("Licensed under the BSD 3-Clause License", "Redistribution and use in source and binary forms, with or without modification, are permitted", "SPDX-License-Identifier: BSD-3-Clause"),
+    "apache": ("Licensed under the Apache License, Version 2.0", "under the terms of the Apache License 2.0"),
+    "mit": ("Released under the MIT License", "Licensed under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    "gpl": ("licensed under the GNU General Public License, version 3", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    "lgpl": ("licensed under the GNU Lesser General Public License, version 3", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    "agpl": ("licensed under the GNU Affero General Public License, version 3", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    "mpl": ("subject to the terms of the Mozilla Public License, v. 2.0",),
+    "bsd": ("Licensed under the BSD 3-Clause License", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     "cc-by": ("Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
     "cc-by-sa": ("Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "cc-by-nc": ("Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     "cc0": ("dedicated to the public domain under CC0 1.0", "released into the public domain under the CC0 1.0 Universal license"),
 }
+#: Each family's names in the lines that source files begin with.
+SPDX_NAMES = {
+    "apache": "Apache-2.0", "mit": "MIT", "gpl": "GPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0 GPL-3.0-only GPL-3.0-or-later",
+    "lgpl": "LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later", "agpl": "AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later",
+    "mpl": "MPL-2.0", "bsd": "BSD-2-Clause BSD-3-Clause", "cc-by": "CC-BY-4.0", "cc-by-sa": "CC-BY-SA-4.0", "cc-by-nc": "CC-BY-NC-4.0", "cc0": "CC0-1.0",
+}
+NOTICES = {family: (*notices, *(f"SPDX-License-Identifier: {name}" for name in SPDX_NAMES[family].split())) for family, notices in NOTICES.items()}
+#: The end of a line of over 50 characters that goes on, in the middle of a sentence, in the next one; that may begin with comment signs.
+WRAPPED = r"\n(?<=[^\n]{50}[^\n.!?:;]\n)(?=[ \t]*(?:[#*/;-]+[ \t]*)?[A-Za-z(])"
 #: Sentences that speak of licences but name none of these.
 OTHERS = (
     "All rights reserved", "See the license file for details", "He lost his driving licence", "The license was renewed by the city",
@@ -45,6 +54,11 @@ CUES = "licen[sc]e|permission|public domain|redistribution|public license"
 WORD = "[a-z0-9]+(?:[.-][a-z0-9]+)*"
 
 
+def paragraphs(text: str) -> Column:
+    """The lines of a text column; a line that was wrapped is one with those after it."""
+    return F.split(F.regexp_replace(text, WRAPPED, " "), "\n")
+
+
 @dataclass(frozen=True)
 class LicenseModel:
     """``weights`` has a row for each gram and a column for each family and the unknown class, the last one."""
@@ -121,9 +135,9 @@ def learn(ordinary: list[str], steps: int = 400, rate: float = 1.0, decay: float
 def train(documents: DataFrame, rows: int = ORDINARY_ROWS) -> LicenseModel:
     """Learn with up to ``rows`` short paragraphs of ``documents`` (doc_id, text) as ordinary ones, in the order of a hash."""
     chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(rows)
-    first = documents.join(F.broadcast(chosen), "doc_id").select(F.split("text", "\n").alias("lines"))
-    paragraphs = first.select(F.substring(F.element_at("lines", -1), 1, 500).alias("line")).where("line != ''").limit(rows)
-    return learn([row["line"] for row in paragraphs.collect()])
+    first = documents.join(F.broadcast(chosen), "doc_id").select(paragraphs("text").alias("lines"))
+    ordinary = first.select(F.substring(F.element_at("lines", -1), 1, 500).alias("line")).where("line != ''").limit(rows)
+    return learn([row["line"] for row in ordinary.collect()])
 
 
 def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
@@ -141,7 +155,7 @@ def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     weights = spark.createDataFrame(table, "gram string, weights array<double>, in_notice array<double>")
 
     rows = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))  # doc_id may be null or repeated
-    lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")).where(F.lower("line").rlike(signs()))
+    lines = rows.select("row", "doc_id", F.posexplode(paragraphs("text")).alias("paragraph", "line")).where(F.lower("line").rlike(signs()))
     words = lines.select("row", "doc_id", "paragraph", F.lower("line").rlike(CUES).alias("cued"), F.regexp_extract_all(F.lower("line"), F.lit(WORD), F.lit(0)).alias("words"))
     n = F.size("words")
     pairs = F.zip_with(F.slice("words", F.lit(1), n - 1), F.slice("words", F.lit(2), n), lambda a, b: F.concat_ws(" ", a, b))

@@ -34,6 +34,9 @@ ENCODINGS = (
 #: Where the classes of lengths begin, steps of the p-values, and the share of false discoveries allowed.
 LENGTHS, STEPS, FALSE_SHARE = (20, 24, 32, 48, 64, 128), 20, 0.1
 
+#: Matches of a text that are put together at once.
+BLOCK = 256
+
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 RUNS = "array<struct<start:int,end:int,length_class:int,p:double>>"
 
@@ -45,16 +48,27 @@ def _matches(text: Column, pattern: str, value_group: int = 2) -> Column:
     them is matched too, so positions are sums of lengths.
     """
     whole = F.lit(rf"\G(?s:(.*?))({pattern})")
+    found_type = "array<struct<start:int,end:int,value:string>>"
     parts = F.arrays_zip(*(F.regexp_extract_all(text, whole, F.lit(group)).alias(name) for group, name in ((1, "gap"), (2, "found"), (value_group, "value"))))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
 
     def add(so_far: Column, part: Column) -> Column:
         begin = so_far["at"] + F.length(part["gap"])
         end = begin + F.length(part["found"])
         return F.struct(end.alias("at"), F.concat(so_far["found"], F.array(F.struct(begin.alias("start"), end.alias("end"), part["value"].alias("value")))).alias("found"))
 
-    found = F.aggregate(parts, start, add, lambda so_far: so_far["found"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
+    def add_block(so_far: Column, block: Column) -> Column:
+        own = F.aggregate(block, F.struct(so_far["at"].alias("at"), F.array().cast(found_type).alias("found")), add)
+        return _let(own, lambda own: F.struct(own["at"].alias("at"), F.concat(so_far["found"], F.array(own["found"])).alias("found")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{found_type}>").alias("found"))
+    found = F.flatten(F.aggregate(_blocks(parts), start, add_block, lambda so_far: so_far["found"]))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(found_type))
+
+
+def _blocks(values: Column) -> Column:
+    """``values`` in arrays of BLOCK. Adding to an array copies it, so long ones are put together from blocks."""
+    last = F.greatest(F.ceil(F.size(values) / BLOCK).cast("int") - 1, F.lit(0))
+    return _let(values, lambda values: F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(values, i * BLOCK + 1, F.lit(BLOCK))))
 
 
 def base_spans(text: Column) -> Column:
@@ -183,10 +197,18 @@ def all_spans(limits: list[float]) -> Column:
     """Of scanned documents: the base spans, and the runs outside them that count as random, by start and kind."""
     least = F.array(*(F.lit(float(limit)) for limit in limits))
 
-    def outside(run: Column) -> Column:
-        return ~F.exists("base", lambda span: (span["start"] < run["end"]) & (run["start"] < span["end"]))
+    def meets(run: Column, span: Column) -> Column:
+        return (span["start"] < run["end"]) & (run["start"] < span["end"])
+
+    def bounded(spans: Column) -> Column:
+        return F.struct(F.array_min(spans)["start"].alias("start"), F.array_max(F.transform(spans, lambda span: span["end"])).alias("end"), spans.alias("spans"))
 
-    random = F.filter("runs", lambda run: (run["p"] >= F.get(least, run["length_class"])) & outside(run))
+    def outside(run: Column, blocks: Column) -> Column:
+        return ~F.exists(blocks, lambda block: F.coalesce(meets(run, block), F.lit(False)) & F.exists(block["spans"], lambda span: meets(run, span)))
+
+    random = _let(F.transform(_blocks(F.col("base")), bounded), lambda blocks: F.filter(
+        "runs", lambda run: (run["p"] >= F.get(least, run["length_class"])) & outside(run, blocks)
+    ))
     return F.sort_array(F.concat("base", _of_kind(random, "random")))
 
 
@@ -198,13 +220,24 @@ def spans_text(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with each span, or each group of overlapping ones, replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    def add_block(so_far: Column, block: Column) -> Column:
+        """Takes the block's part out of the text once, as finding a place in a long text takes long."""
+        begin = so_far["at"]
+        end = F.greatest(begin, F.coalesce(F.array_max(F.transform(block, lambda span: span["end"])), F.lit(0)))
+        return _let(F.substring(text, begin + 1, end - begin), lambda part: _let(
+            F.aggregate(block, F.struct(begin.alias("at"), F.lit("").alias("text")), lambda state, span: _replace(state, span, part, begin, mark)),
+            lambda own: F.struct(own["at"].alias("at"), F.concat(so_far["texts"], F.array(own["text"])).alias("texts")),
+        ))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("texts"))
+    replaced = F.aggregate(
+        _blocks(spans), start, add_block, lambda so_far: F.concat(F.array_join(so_far["texts"], ""), F.substring(text, so_far["at"] + 1, F.length(text)))
+    )
+    return F.when(F.size(spans) > 0, replaced).otherwise(text)
 
-    def add(so_far: Column, span: Column) -> Column:
-        between = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])
-        fresh = F.concat(so_far["text"], between, F.lit(mark))
-        longer = F.when(span["start"] < so_far["at"], so_far["text"]).otherwise(fresh)
-        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), longer.alias("text"))
 
-    replaced = F.aggregate(spans, start, add, lambda so_far: F.concat(so_far["text"], F.substring(text, so_far["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, replaced).otherwise(text)
+def _replace(so_far: Column, span: Column, part: Column, begin: Column, mark: str) -> Column:
+    """``part`` begins at place ``begin`` of the text. A span that overlaps the one before gets no mark of its own."""
+    between = F.substring(part, so_far["at"] - begin + 1, span["start"] - so_far["at"])
+    longer = F.when(span["start"] < so_far["at"], so_far["text"]).otherwise(F.concat(so_far["text"], between, F.lit(mark)))
+    return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), longer.alias("text"))
