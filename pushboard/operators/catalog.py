@@ -149,6 +149,50 @@ def map_declared_types(requests: DataFrame) -> DataFrame:
     return declared_columns(requests).drop("repeated")
 
 
+def has_unusable_column(names, types):
+    """Whether a declared column has no destination type or repeats an earlier name (per row, no shuffle)."""
+    unknown = F.exists(F.transform(names, lambda _, i: dest_type_of_name(F.get(types, i)).isNull()), lambda is_unknown: is_unknown)
+    given = F.array_compact(names)
+    return unknown | (F.size(F.array_distinct(given)) < F.size(given))
+
+
+def replay_requests(requests: DataFrame, workspaces: DataFrame, destinations: DataFrame) -> DataFrame:
+    """What every table named by a request would hold after all requests, in order of requested_at and request_id.
+
+    Tables start without rows. A request with an unusable column fails whatever
+    its mode; the others do what their save mode says, and a table that an earlier
+    request created is present. Requests whose workspace isn't found name no table.
+
+    A table's fate follows from two of its requests: the first valid one, which
+    creates it if it is absent, and the last overwrite, before which no row
+    counts. So two aggregates do instead of a pass in order, and a table that
+    draws very many requests never reaches one task whole.
+    """
+    resolved = resolve_destinations(requests, workspaces, destinations).where(F.col("group_error").isNull())
+    mode = effective_mode(F.col("mode"), F.col("source"))
+    known = mode.isin("append", "overwrite", "errorifexists", "ignore")
+    usable = known & F.coalesce(F.col("batch_size") >= 1, F.lit(True)) & ~has_unusable_column(F.col("column_names"), F.col("column_types"))
+    table = ["group_id", "dataset_name", "table_name"]
+    calls = resolved.select(
+        *table, "table_exists", "n_rows", mode.alias("mode"), usable.alias("usable"), F.struct("requested_at", "request_id").alias("turn")
+    )
+    turns = calls.groupBy(*table).agg(
+        F.min(F.when(F.col("usable") & ~F.col("table_exists"), F.col("turn"))).alias("created"),
+        F.max(F.when(F.col("usable") & (F.col("mode") == "overwrite"), F.col("turn"))).alias("cleared"),
+    )
+    turns = turns.select(F.struct(*table).alias("_table"), "created", "cleared")
+    creates = F.col("turn").eqNullSafe(F.col("created"))
+    writes = F.col("usable") & (creates | F.col("mode").isin("append", "overwrite"))
+    counts = writes & (F.col("cleared").isNull() | (F.col("turn") >= F.col("cleared")))
+    fails = ~F.col("usable") | ((F.col("mode") == "errorifexists") & ~creates)
+    return calls.join(turns, F.struct(*table).eqNullSafe(F.col("_table"))).groupBy(*table).agg(
+        F.max(F.col("table_exists") | F.col("created").isNotNull()).alias("present"),
+        F.sum(F.when(counts, F.col("n_rows")).otherwise(0)).cast("long").alias("n_rows"),
+        F.count_if(writes).alias("n_written"),
+        F.count_if(fails).alias("n_failed"),
+    )
+
+
 def stored_columns(destinations: DataFrame) -> DataFrame:
     """One row per stored table: dataset_id, table_name and its columns as an array of (name, type)."""
     return (

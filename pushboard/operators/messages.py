@@ -32,6 +32,8 @@ from pushboard.functions.columns import column
 from pushboard.functions.datetimes import ntz_micros, ntz_unix_micros, seconds_between, utc_date, utc_hour, utc_hour_ntz
 from pushboard.functions.text import HASHTAG_PATTERN, TRACKED_KEYWORDS
 from pushboard.operators.components import connected_components
+from pushboard.operators.ranking import link_scores
+from pushboard.session import checkpointed
 
 
 def first_arrivals(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -234,6 +236,26 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     )
 
 
+def rank_authors(messages: DataFrame) -> DataFrame:
+    """author_id, n_replies and score of every author: replies drawn, those from highly scored authors counting for more.
+
+    A reply counts once for each other author of the post it answers. Replies
+    to oneself or to unknown posts don't count, and repeated rows change
+    nothing. Rows are made distinct on the map side before the join, so a post
+    or reply that was delivered very often is moved once per task.
+    """
+    rows = messages.select("msg_id", "reply_to_id", F.col("user.id").alias("author_id")).where("author_id is not null")
+    posts = rows.select(F.col("msg_id").alias("reply_to_id"), F.col("author_id").alias("target")).distinct()
+    replies = rows.where("reply_to_id is not null").select("msg_id", "reply_to_id", F.col("author_id").alias("source")).distinct()
+    answered = replies.join(posts, "reply_to_id").where("source != target").select("msg_id", "source", "target").distinct()
+    links = checkpointed(answered.groupBy("source", "target").agg(F.count("*").alias("weight")))
+    drawn = links.groupBy("target").agg(F.sum("weight").alias("n_replies"))
+    scores = link_scores(rows.select("author_id").distinct(), links)
+    return scores.join(drawn, F.col("node") == F.col("target"), "left").select(
+        F.col("node").alias("author_id"), F.coalesce("n_replies", F.lit(0)).cast("long").alias("n_replies"), "score"
+    )
+
+
 def ingest_delay_percentiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per UTC hour: posts and approximate p50, p95 and p99 of the feed delay in seconds.
 

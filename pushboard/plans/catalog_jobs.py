@@ -60,6 +60,11 @@ def request_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     return catalog.request_paths(*_inputs(spark, sf_dir))
 
 
+def replay_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every dashboard table would hold after all logged requests, played through in time order."""
+    return catalog.replay_requests(*_inputs(spark, sf_dir))
+
+
 def describe_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dashboard column list the people table would be published with."""
     people = read_table(spark, sf_dir, "people")
@@ -270,3 +275,42 @@ SELECT dataset_id, max(group_name) AS group_name, max(dataset_name) AS dataset_n
        coalesce(max(retention), 'none') AS retention, min(created_at) AS created_at
 FROM cols GROUP BY 1
 """
+
+REPLAY_REQUESTS_SQL = "WITH " + _GROUPS_SQL + "," + _DECLARED_SQL + """,
+unusable AS (SELECT DISTINCT request_id FROM declared WHERE dest_type IS NULL OR repeated),
+calls AS (
+  SELECT *, CASE WHEN mode IS NULL OR lower(mode) = 'default'
+                      THEN CASE WHEN source = 'dataframe' THEN 'errorifexists' ELSE 'append' END
+                 WHEN lower(mode) = 'error' THEN 'errorifexists'
+                 ELSE lower(mode) END AS eff
+  FROM full_res WHERE group_error IS NULL
+),
+valid AS (
+  SELECT *, eff IN ('append','overwrite','errorifexists','ignore') AND coalesce(batch_size, 1) >= 1
+            AND request_id NOT IN (SELECT request_id FROM unusable) AS ok
+  FROM calls
+),
+states AS (
+  SELECT *, table_exists OR coalesce(sum(CAST(ok AS INTEGER)) OVER (
+              PARTITION BY group_id, dataset_name, table_name ORDER BY requested_at, request_id
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) > 0 AS there
+  FROM valid
+),
+acts AS (
+  SELECT *, CASE WHEN NOT ok THEN 'fail' WHEN NOT there THEN 'create' WHEN eff = 'errorifexists' THEN 'fail'
+                 WHEN eff = 'ignore' THEN 'skip' ELSE eff END AS action
+  FROM states
+),
+eras AS (
+  SELECT *, sum(CAST(action = 'overwrite' AS INTEGER)) OVER (
+              PARTITION BY group_id, dataset_name, table_name ORDER BY requested_at DESC, request_id DESC
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS later_overwrites
+  FROM acts
+)
+SELECT group_id, dataset_name, table_name, bool_or(table_exists OR action = 'create') AS present,
+       CAST(coalesce(sum(n_rows) FILTER (WHERE action IN ('create','append','overwrite')
+                                         AND coalesce(later_overwrites, 0) = 0), 0) AS BIGINT) AS n_rows,
+       count(*) FILTER (WHERE action IN ('create','append','overwrite')) AS n_written,
+       count(*) FILTER (WHERE action = 'fail') AS n_failed
+FROM eras GROUP BY 1, 2, 3
+"""

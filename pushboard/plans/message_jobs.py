@@ -29,6 +29,11 @@ def reply_threads(spark: SparkSession, sf_dir: str) -> DataFrame:
     return msg.reply_threads(_messages(spark, sf_dir))
 
 
+def rank_authors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every author with the replies drawn and a score that weighs them by who replied."""
+    return msg.rank_authors(_messages(spark, sf_dir))
+
+
 def dedupe_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each post once, as its first arrival, with all columns unchanged."""
     return msg.dedupe(_messages(spark, sf_dir))

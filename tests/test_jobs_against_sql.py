@@ -28,6 +28,7 @@ CASES = [
     (catalog_jobs.save_mode_actions, catalog_jobs.SAVE_MODE_ACTIONS_SQL),
     (catalog_jobs.map_declared_types, catalog_jobs.MAP_DECLARED_TYPES_SQL),
     (catalog_jobs.schema_check, catalog_jobs.SCHEMA_CHECK_SQL),
+    (catalog_jobs.replay_requests, catalog_jobs.REPLAY_REQUESTS_SQL),
     (catalog_jobs.describe_schema, catalog_jobs.DESCRIBE_SCHEMA_SQL),
     (catalog_jobs.delivery_plan, catalog_jobs.DELIVERY_PLAN_SQL),
     (catalog_jobs.dataset_inventory, catalog_jobs.DATASET_INVENTORY_SQL),
