@@ -3,10 +3,9 @@
 A fingerprint's bits are the majority bits of the hashes of a text's word
 shingles, so similar texts differ in few bits. Pairs within a small distance
 are found through an inverted index on byte positions: if at most ``d`` bits
-differ, at least ``8 - d`` of the eight bytes are equal in place. The index has
-one posting list for each choice of that many positions and their bytes. In a
-list the equal bytes of each pair are counted, and pairs that reach the minimum
-are verified bit by bit.
+differ, at least ``8 - d`` of the eight bytes are equal in place. The posting
+lists are keyed by one byte less than that. In a list the equal bytes of each
+pair are counted, and pairs that reach the minimum are verified bit by bit.
 """
 
 from __future__ import annotations
@@ -78,37 +77,72 @@ def link_run(prints: np.ndarray, most_bits: int) -> list[tuple[int, int]]:
     return links
 
 
-def fingerprint_links(prints: DataFrame, most_bits: int) -> DataFrame:
+def posting_lists(least: int) -> list[int]:
+    """Byte masks such that two fingerprints with ``least`` equal bytes agree under at least one of them.
+
+    Each mask covers one byte less than ``least``, so far fewer of them do than
+    there are choices of ``least`` bytes. The one that serves most choices is taken first.
+    """
+    unserved, masks = [set(choice) for choice in combinations(range(8), least)], []
+    while unserved:
+        best = max(combinations(range(8), least - 1), key=lambda places: sum(choice.issuperset(places) for choice in unserved))
+        unserved = [choice for choice in unserved if not choice.issuperset(best)]
+        masks.append(sum(0xFF << 8 * at for at in best))
+    return masks
+
+
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def fingerprint_links(prints: DataFrame, most_bits: int, longest: int = 4096) -> DataFrame:
     """Links ``a``, ``b`` between different fingerprints (a column ``print`` without repeats).
 
     Two fingerprints within ``most_bits`` (at most 6) bits are connected by links, directly or through others.
+    A posting list of more than ``longest`` fingerprints is split by each further
+    byte, for its pairs need one more equal byte; the parts go to tasks of their own.
     """
     spark = prints.sparkSession
     ship_package(spark)
-    masks = [sum(0xFF << 8 * at for at in places) for places in combinations(range(8), 8 - most_bits)]
-    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
-    keys = F.array(*[F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(mask))) for i, mask in enumerate(signed)])
+    masks = posting_lists(8 - most_bits)
+    wider = [[_signed(mask | 0xFF << 8 * at) for at in range(8) if not mask >> 8 * at & 1] for mask in masks]
+    # The last six bits of a key tell its list.
+    keys = [F.xxhash64(F.col("print").bitwiseAND(F.lit(_signed(mask)))).bitwiseAND(F.lit(-64)) + i for i, mask in enumerate(masks)]
+    found = checkpointed(_compared(prints.select("print", F.explode(F.array(*keys)).alias("key")), most_bits, longest))
+
+    further = F.array(*[F.array(*map(F.lit, of_list)) for of_list in wider])[F.col("key").bitwiseAND(F.lit(63)).cast("int")]
+    split = F.transform(further, lambda mask: F.xxhash64(mask, F.col("print").bitwiseAND(mask)))
+    parts = found.where("b is null").select(F.col("a").alias("print"), "key").select("print", F.explode(split).alias("key")).distinct()
+    return found.where("b is not null").select("a", "b").union(_compared(parts, most_bits, None).select("a", "b")).distinct()
+
+
+def _compared(index: DataFrame, most_bits: int, longest: int | None) -> DataFrame:
+    """Links ``a``, ``b`` within the lists of ``index`` (print, key); members of lists over ``longest`` come back as ``a`` and ``key``."""
 
-    def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, values, too_long = np.zeros(0, np.int64), np.zeros(0, np.uint64), None
         for batch in batches_or_end(batches):
-            last = batch is None
-            if not last:
+            if batch is not None:
                 keys = np.concatenate([keys, batch.column("key").to_numpy()])
                 values = np.concatenate([values, batch.column("print").to_numpy().view(np.uint64)])
             cuts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]]) if len(keys) else np.zeros(1, np.int64)
-            if not last:
-                cuts = cuts[:-1]  # the last list may go on in the next batch
-            shared = np.flatnonzero(np.diff(cuts) > 1)
-            links = [link for i in shared for link in link_run(values[cuts[i] : cuts[i + 1]], most_bits)]
+            sizes, links, done = np.diff(cuts), [], cuts[-1]
+            for i in np.flatnonzero((sizes > 1) | (keys[cuts[:-1]] == too_long)).tolist():
+                members, key = values[cuts[i] : cuts[i + 1]], keys[cuts[i]]
+                if key == too_long or (longest and len(members) > longest):
+                    too_long = key  # also for those of its members that the next batch brings
+                    ids, of_list = pa.array(members.view(np.int64)), pa.array(np.full(len(members), key))
+                    yield pa.RecordBatch.from_arrays([ids, pa.nulls(len(members), pa.int64()), of_list], ["a", "b", "key"])
+                elif i < len(sizes) - 1 or batch is None:
+                    links += link_run(members, most_bits)
+            if batch is not None and len(sizes) and keys[-1] != too_long:
+                done = cuts[-2]  # the last list may go on in the next batch
             if links:
-                found = np.array(links, np.uint64).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
-            if len(cuts):
-                keys, values = keys[cuts[-1] :], values[cuts[-1] :]
+                ends = np.array(links, np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1]), pa.nulls(len(ends), pa.int64())], ["a", "b", "key"])
+            keys, values = keys[done:], values[done:]
 
-    index = prints.select("print", F.explode(keys).alias("key")).repartition("key").sortWithinPartitions("key")
-    return index.mapInArrow(linked, "a long, b long").distinct()
+    return index.repartition("key").sortWithinPartitions("key").mapInArrow(compared, "a long, b long, key long")
 
 
 def batches_or_end(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
