@@ -215,13 +215,17 @@ def link_embeddings(vectors: DataFrame, least: float) -> DataFrame:
     ``component_id`` is the smallest vec_id that links lead to, the vector's own
     included. Vectors that are null, empty, zero or hold null or non-finite
     parts link with nothing, and neither do vectors of different sizes. Equal
-    vectors are looked up once and counted for each copy.
+    vectors are looked up once and counted for each copy. Rows that repeat a
+    vec_id or have none are vectors like others; a component's id is null only
+    if all its vec_ids are.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     unit = F.arrow_udf(unit_vectors, "binary")
     rows = checkpointed(vectors.select("vec_id", unit("embedding").alias("unit")))
-    nodes = checkpointed(rows.where("unit is not null").groupBy("unit").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    # Each different vector gets a number of its own: a vec_id may be null or repeat. Stored, so that it stays the same.
+    different = rows.where("unit is not null").groupBy("unit").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    nodes = checkpointed(different.withColumn("node", F.monotonically_increasing_id()))
     n = nodes.count()
     bits = max(0, math.ceil(math.log2(max(n, 1) / (BLOCK / 2))))
     floor = 2 * least * least - 1  # twice the angle: what can lead from one end of a link to the other
@@ -251,8 +255,11 @@ def link_embeddings(vectors: DataFrame, least: float) -> DataFrame:
         raise RuntimeError(f"only {recall:.1%} of the links of {AUDITED} audited vectors were found, less than {RECALL:.0%}")
 
     rooted = roots.union(roots.select("root", "root").distinct())
-    members = nodes.join(rooted, "node")
-    counted = nodes.join(_count_links(members, least), "node", "left").join(rooted, "node", "left")
-    of_unit = counted.select("unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("component_id"))
-    linked = rows.where("unit is not null").join(of_unit, "unit").select("vec_id", "n_links", "component_id")
-    return linked.unionByName(rows.where("unit is null").select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id")))
+    members = checkpointed(nodes.join(rooted, "node"))
+    smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    linked = members.select("unit", "node", "copies", "root").join(_count_links(members, least), "node").join(smallest, "root")
+    alone = nodes.join(rooted, "node", "left_anti").withColumn("links", F.lit(0)).withColumnRenamed("first_id", "component_id")
+    n_links = (F.col("links") + F.col("copies") - 1).alias("n_links")
+    of_unit = linked.select("unit", n_links, "component_id").union(alone.select("unit", n_links, "component_id"))
+    usable = rows.where("unit is not null").join(of_unit, "unit").select("vec_id", "n_links", "component_id")
+    return usable.unionByName(rows.where("unit is null").select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id")))

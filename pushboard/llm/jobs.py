@@ -121,7 +121,7 @@ NEAR_COSINE = 0.95
 def near_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every embedding's number of links, its component of near duplicates, and whether it is the one to keep."""
     linked = embedding_links.link_embeddings(read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding"), NEAR_COSINE)
-    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
