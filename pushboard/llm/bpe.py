@@ -208,10 +208,10 @@ def encode_and_decode(frame: DataFrame, text: str, tokenizer_file: str) -> DataF
 def encode_packed(text: Column | str, tokenizer_file: str) -> Column:
     """The token ids of a text column as ``binary``: little-endian unsigned 32-bit ids, as token files store them.
 
-    A null or empty text gives an empty value.
+    A null or empty text gives an empty value. A batch is encoded in small slices, so a task holds
+    the fragments of a few megabytes of text only.
     """
 
-    @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
         ids = codec(tokenizer_file).encode(texts)
         flat = np.ascontiguousarray(ids.flatten().to_numpy(), "<u4")
@@ -219,4 +219,8 @@ def encode_packed(text: Column | str, tokenizer_file: str) -> Column:
         values = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer((ends - ends[0]) * 4), pa.py_buffer(flat)])
         return values.cast(pa.binary())
 
-    return packed.asNondeterministic()(text)
+    @F.arrow_udf("binary")
+    def packed_by_slices(texts: pa.Array) -> pa.Array:
+        return by_slices(packed, texts, pa.binary(), STREAM_BYTES)
+
+    return packed_by_slices.asNondeterministic()(text)
