@@ -7,7 +7,8 @@ a half of a word of its own length, or one letter shorter, can lie; the two
 meet where half and part are equal. Many words share a half, such as a common
 ending. The edit lies in the other half, where the same argument holds again:
 one half of that half must be equal too. Each meeting is then verified. All
-steps are Spark joins and aggregates.
+steps are Spark joins and aggregates. The joins sort and merge: both sides hold
+a vocabulary, or several rows for each of its words, which no machine gets whole.
 """
 
 from __future__ import annotations
@@ -103,7 +104,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     short = words.select(F.col("word").alias("short"), F.explode(F.array(*_meetings(size, size))).alias("key"))
     long = words.select(F.col("word").alias("long"), F.explode(F.array(*_meetings(size, size), *_meetings(size, size - 1))).alias("key"))
     longer = F.length("long") - F.length("short")
-    met = short.join(long, "key").where((longer == 1) | ((longer == 0) & (F.col("short") < F.col("long"))))
+    met = short.join(long.hint("merge"), "key").where((longer == 1) | ((longer == 0) & (F.col("short") < F.col("long"))))
     return met.where(F.levenshtein("short", "long", 1) == 1).select("short", "long").distinct()
 
 
@@ -119,15 +120,15 @@ def group_variants(counted: DataFrame) -> DataFrame:
     both = near_pairs(counted).select(F.inline(pair))
     of_near = counted.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
-    found = both.join(of_near, "near").groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best)
+    found = both.join(of_near.hint("merge"), "near").groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best)
     form_n = -F.col("best.less")
     is_form = form_n >= FORM_TIMES * F.col("n")
-    formed = counted.join(found, "word", "left").select(
+    formed = counted.join(found.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(is_form, F.col("best.near")).alias("form"), F.when(is_form, form_n).alias("form_n"),
     )
     formed = staged(formed, "forms")
-    return formed.join(_roots(formed.where("form is not null")), "word", "left").select(
+    return formed.join(_roots(formed.where("form is not null")).hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
 
@@ -141,7 +142,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     reached = forms.select("word", F.col("form").alias("root"))
     while True:
         onward = reached.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        step = reached.join(onward, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved"))
+        step = reached.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved"))
         step = staged(step, "roots")
         reached = step.select("word", "root")
         if step.where("moved").isEmpty():

@@ -64,3 +64,9 @@ def test_words_are_counted_over_whole_texts(spark):
 def test_no_words_give_no_variants(spark):
     nothing = spark.range(0).select(F.lit(None).cast("string").alias("text"))
     assert spelling.group_variants(spelling.count_words(nothing, "text")).collect() == []
+
+
+def test_no_vocabulary_is_broadcast(spark):
+    words = spark.createDataFrame([("action", 9), ("actions", 4)], "word string, n long")
+    for frame in (spelling.near_pairs(words), spelling.group_variants(words)):
+        assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
