@@ -16,8 +16,8 @@ is resolved or created once, on the driver, before any row is sent. The
 writer sees the frame's rows as Arrow batches, so it conforms and encodes
 them in Python, and every task of the frame makes its calls at the same time. A
 refused call stops its task's calls and fails the write once the other tasks are done.
-:func:`capped_writer` avoids both: it encodes in the JVM, narrows the frame to
-the number of calls the service takes at once and sets the format.
+:func:`capped_writer` avoids both: it encodes in the JVM and sends the rows in
+passes, over as many tasks as the service takes calls at once.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from typing import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import (
     DataSource,
@@ -45,10 +45,14 @@ from pushboard.functions.json_rows import encode_rows
 from pushboard.functions.types import check_schema
 from pushboard.operators.batching import DEFAULT_MAX_PARTITIONS, cap_partitions
 from pushboard.operators.delivery import DeliveryError, cut_stream
-from pushboard.session import ship_package
+from pushboard.session import fresh_dir, ship_package
 from pushboard.sinks.push import PushTarget, reply_error
+from pushboard.sinks.table_target import hadoop_path
 
 FORMAT_NAME = "pushboard"
+#: Rows in a stored file, and about the bytes of such files that a task of a capped writer sends.
+FILE_ROWS = 100_000
+LANE_BYTES = 128 << 20
 
 
 def _option(options: dict, key: str):
@@ -232,11 +236,63 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(PushDataSource)
 
 
-def capped_writer(df: DataFrame, max_partitions: int = DEFAULT_MAX_PARTITIONS) -> DataFrameWriter:
+class CappedWriter:
+    """Writes a frame in the ``pushboard`` format over a few partitions at a time; made by :func:`capped_writer`."""
+
+    def __init__(self, df: DataFrame, max_partitions: int):
+        if max_partitions < 1:
+            raise ValueError("max_partitions must be at least 1")
+        self._df = df
+        self._max_partitions = max_partitions
+        self._options = {"columns": json.dumps(check_schema(df.schema))}
+        self._mode = "errorifexists"
+
+    def option(self, key: str, value) -> CappedWriter:
+        self._options[key] = value
+        return self
+
+    def options(self, **options) -> CappedWriter:
+        self._options |= options
+        return self
+
+    def mode(self, mode: str) -> CappedWriter:
+        self._mode = mode
+        return self
+
+    def save(self) -> None:
+        """Store the encoded rows, then send them pass by pass; a refused call fails its pass and none follows."""
+        spark = self._df.sparkSession
+        folder = fresh_dir(spark, "rows")
+        encode_rows(self._df).write.option("maxRecordsPerFile", FILE_ROWS).parquet(folder)
+        fs, path = hadoop_path(spark, folder)
+        files = sorted((st.getPath().getName(), st.getLen()) for st in fs.listStatus(path) if st.getPath().getName().startswith("part-"))
+        lanes = min(self._max_partitions, len({name.split("-")[1] for name, _ in files}))
+        mode = self._mode
+        for names in _passes(files, lanes * LANE_BYTES):
+            rows = spark.read.schema("json string").parquet(*(f"{folder}/{name}" for name in names))
+            cap_partitions(rows, lanes).write.format(FORMAT_NAME).options(**self._options).mode(mode).save()
+            mode = "append"  # the table is cleared once
+
+
+def _passes(files: list[tuple[str, int]], most: int) -> Iterator[list[str]]:
+    """The files' names in order, in groups of at most ``most`` bytes or one file."""
+    names: list[str] = []
+    size = 0
+    for name, n_bytes in files:
+        if names and size + n_bytes > most:
+            yield names
+            names, size = [], 0
+        names.append(name)
+        size += n_bytes
+    yield names
+
+
+def capped_writer(df: DataFrame, max_partitions: int = DEFAULT_MAX_PARTITIONS) -> CappedWriter:
     """A writer of the ``pushboard`` format for ``df`` that makes at most ``max_partitions`` calls at once.
 
-    Set the other options and save as usual. Rows are encoded in the JVM; a
-    frame with fewer partitions stays as it is.
+    Set the other options and save as usual. Rows are encoded in the JVM by all
+    tasks of the frame and stored in the shared folder. They are sent from
+    there in passes, so that few calls at once don't mean that few tasks read
+    the whole frame. A frame with fewer partitions is sent over as many.
     """
-    lanes = cap_partitions(encode_rows(df), max_partitions)
-    return lanes.write.format(FORMAT_NAME).option("columns", json.dumps(check_schema(df.schema)))
+    return CappedWriter(df, max_partitions)

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from pushboard.sinks import format_sink
 from pushboard.sinks.format_sink import capped_writer, register
 from pushboard.sinks.push import PushTarget, ServiceError
 from pushboard.sinks.push_publish import publish_push_partitions, push_dataset
@@ -69,3 +70,16 @@ def test_written_decimals_are_the_nearest_doubles(spark, workdir, capped):
     calls = [c for c in service.calls() if c["url"].endswith("/rows")]
     rows = {row["id"]: row["amount"] for c in calls for row in json.loads(c["body"])["rows"]}
     assert rows == {i: float(a) for i, a in enumerate(amounts)} and (len(calls) == 2) == capped
+
+
+def test_a_capped_writer_sends_a_large_frame_in_passes_and_clears_once(spark, workdir, monkeypatch):
+    monkeypatch.setattr(format_sink, "FILE_ROWS", 10)
+    monkeypatch.setattr(format_sink, "LANE_BYTES", 1)
+    service = SpoolService(os.path.join(workdir, "spool"))
+    register(spark)
+    writer = capped_writer(spark.range(0, 95, 1, 3), 2)
+    writer.options(dataset="Sales", table="New", uri=URI, send_factory="tests.fakes:spool_factory", spool=service.folder).mode("overwrite").save()
+    calls = service.calls()
+    sent = [[row["id"] for row in json.loads(c["body"])["rows"]] for c in calls if c["method"] == "POST" and c["url"].endswith("/rows")]
+    assert sorted(i for ids in sent for i in ids) == list(range(95)) and max(map(len, sent)) == 10
+    assert sum(c["method"] == "DELETE" for c in calls) <= 1
