@@ -14,7 +14,6 @@ no idempotency key, so a retried task resends the batches of its lanes.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from typing import Iterator, Optional
 
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pushboard.session import checkpointed, ship_package
+from pushboard.session import checkpointed, session_setting, ship_package
 from pushboard.sinks.push import RECEIPT_FIELDS, PushTarget, Reply, reply_error
 
 ON_ERROR = ("raise", "record")
@@ -32,19 +31,9 @@ ON_ERROR = ("raise", "record")
 BODIES_PER_ARROW_BATCH = 64
 
 
-@contextmanager
 def _arrow_batch_records(spark, records: int):
     """Set the Arrow batch length for the actions inside, then restore the session's value."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, str(records))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    return session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(records))
 
 
 class DeliveryError(RuntimeError):

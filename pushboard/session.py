@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,6 +63,20 @@ def read_table(spark: SparkSession, sf_dir: str, name: str):
     return spark.read.parquet(table_path(sf_dir, name))
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Set a configuration value for what starts inside, then restore the session's own."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def checkpointed(df):
     """``df`` materialised in the shared folder with its lineage cut (survives lost executors)."""
     shared_dir(df.sparkSession)

@@ -19,11 +19,11 @@ from pushboard.functions.text import TRACKED_KEYWORDS, mentions_any
 from pushboard.operators.events import newest_status, status_rows
 from pushboard.operators.messages import keyword_window_counts
 from pushboard.sinks.table_target import TableTarget
-from pushboard.streaming.stream_sink import StreamPublisher, TableFeed, message_rows, tag_rows
+from pushboard.streaming.stream_sink import StreamPublisher, TableFeed, message_rows, state_partitions, tag_rows
 
 
-def _start(publisher: StreamPublisher, sdf: DataFrame, processing_time: Optional[str], mode: str = "append"):
-    return publisher.start(sdf, processing_time=processing_time, output_mode=mode)
+def _start(publisher: StreamPublisher, sdf: DataFrame, processing_time: Optional[str], mode: str = "append", partitions: Optional[int] = None):
+    return publisher.start(sdf, processing_time=processing_time, output_mode=mode, partitions=partitions)
 
 
 def publish_messages(sdf, target: TableTarget, checkpoint: str, dataset="Social", table="Messages",
@@ -71,7 +71,7 @@ def publish_keyword_counts(sdf, target: TableTarget, checkpoint: str, keywords=T
     counts = keyword_window_counts(sdf, keywords)
     feed = TableFeed(lambda b: b, key=["window_start", "keyword"], day=F.to_date("window_start"))
     pub = StreamPublisher(target, dataset, {table: feed}, checkpoint)
-    return _start(pub, counts, processing_time, mode="update")
+    return _start(pub, counts, processing_time, mode="update", partitions=state_partitions(sdf.sparkSession))
 
 
 def publish_user_status(sdf, target: TableTarget, checkpoint: str, dataset="Live", table="UserStatus",

@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pushboard.operators.conform import conform
 from pushboard.operators.retention import keep_newest
+from pushboard.session import session_setting
 from pushboard.sinks.publish import align_to_stored, declare, normalize_mode
 from pushboard.sinks.table_target import TableTarget, hadoop_path
 
@@ -184,8 +185,12 @@ class StreamPublisher:
             batch.unpersist()
 
     def start(self, sdf: DataFrame, available_now: bool = True, processing_time: Optional[str] = None,
-              output_mode: str = "append") -> StreamingQuery:
-        """Prepare the tables, then start the query with its checkpoint."""
+              output_mode: str = "append", partitions: Optional[int] = None) -> StreamingQuery:
+        """Prepare the tables, then start the query with its checkpoint.
+
+        ``partitions`` is the number of partitions that a new query shuffles
+        into and keeps its state in; by default the session's. A restarted query keeps its own.
+        """
         self.prepare(sdf)
         writer = (
             sdf.writeStream.foreachBatch(self.apply_batch)
@@ -195,7 +200,19 @@ class StreamPublisher:
         writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
             availableNow=available_now
         )
-        return writer.start()
+        if partitions is None:
+            return writer.start()
+        with session_setting(sdf.sparkSession, "spark.sql.shuffle.partitions", str(partitions)):
+            return writer.start()
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for a query with small state: two per core, but no more than the session shuffles into.
+
+    Every micro-batch loads and stores the state of each partition, however few
+    rows arrive, so the session's usual number can cost more time than the rows.
+    """
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(16, 2 * spark.sparkContext.defaultParallelism))
 
 
 # -- feeds of the message stream ----------------------------------------------------

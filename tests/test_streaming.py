@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from pushboard.session import session_setting
 from pushboard.sinks.publish import apply_retention, publish, truncate
 from pushboard.sinks.table_target import TableTarget
 from pushboard.streaming import feeds
@@ -202,3 +203,16 @@ def test_push_stream_resumes_after_an_outage(spark, workdir, key, before):
     run()
     run()
     assert held() == list(range(100))
+
+
+def test_keyword_counts_keep_their_state_in_few_partitions(spark, workdir):
+    source, checkpoint = os.path.join(workdir, "source"), os.path.join(workdir, "ckpt")
+    _write_part(spark, source, _rows(0, 20), "a")
+    target = TableTarget(os.path.join(workdir, "target"))
+    stream = read_file_stream(spark, os.path.join(source, "*"), spark.createDataFrame([], SCHEMA_DDL).schema)
+    with session_setting(spark, "spark.sql.shuffle.partitions", "200"):
+        feeds.publish_keyword_counts(stream, target, checkpoint, keywords=("post",)).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    assert sum(row["n_posts"] for row in target.read(spark, "Social", "KeywordCounts").collect()) == 20
+    stored = [name for name in os.listdir(os.path.join(checkpoint, "state", "0")) if name.isdigit()]
+    assert len(stored) == max(16, 2 * spark.sparkContext.defaultParallelism)
